@@ -18,6 +18,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from finspark.session import ship_package
+
 _MOMENT_SCHEMA = T.StructType([
     T.StructField("i", T.IntegerType()), T.StructField("j", T.IntegerType()),
     T.StructField("n", T.LongType()), T.StructField("sa", T.DoubleType()),
@@ -57,6 +59,7 @@ def pairwise_moments(df: DataFrame, names: list[str], centre: bool = True) -> Da
     """``(i, j, n, sa, sb, saa, sbb, sab)`` summed over the whole table, for
     column indexes ``i, j`` into ``names`` (values shifted by their means
     when ``centre``)."""
+    ship_package(df.sparkSession)
     data = df.select(*[F.col(c).cast("double").alias(c) for c in names])
     if centre:
         means = data.agg(*[F.avg(c).alias(c) for c in names]).first()

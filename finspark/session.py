@@ -61,3 +61,27 @@ def work_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder under the shared checkpoint folder for one job run."""
     base = ensure_checkpoint_dir(spark)
     return os.path.join(base, "work", f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make ``finspark`` importable in Python workers (once per context).
+
+    Grouped pandas functions are pickled by reference to this package, so
+    executors need it on their path; this zips the package and adds it with
+    ``addPyFile``, Spark's standard way of shipping Python code.
+    """
+    sc = spark.sparkContext
+    key = sc.applicationId
+    if key in _SHIPPED:
+        return
+    import shutil
+
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    staging = tempfile.mkdtemp(prefix="finspark-py-")
+    archive = shutil.make_archive(os.path.join(staging, "finspark"), "zip",
+                                  root_dir=os.path.dirname(package_dir), base_dir="finspark")
+    sc.addPyFile(archive)
+    _SHIPPED.add(key)
