@@ -14,8 +14,6 @@ different as-of month is wanted.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -45,102 +43,94 @@ def _months(w: int, as_of: int = LATEST_MONTH) -> range:
     return range(as_of - w + 1, as_of + 1)
 
 
-def _sum(cols: list[Column]) -> Column:
-    return reduce(lambda a, b: a + b, cols)
-
-
-def _base_columns(as_of: int = LATEST_MONTH, depth: int = 12) -> dict[str, Column]:
-    """Per-month building blocks, computed once per row: delinquency level
-    and flags, utilization, payment ratio and the pooled-ratio parts."""
-    out: dict[str, Column] = {}
-    limit = nan_to_null(F.col("Loan_Amount"))
-    limit = F.when(limit != 0, limit)
-    for m in range(as_of - depth, as_of + 1):
-        if m < 1:
-            continue
-        for k in (1, 2, 3):
-            out[f"_d{k}_{m}"] = F.when(F.col(f"Delq{k}_{m}") == 1, 1).otherwise(0)
-        out[f"_u_{m}"] = F.try_divide(nan_to_null(F.col(f"Spend_{m}")), limit)
-        pay, bal = nan_to_null(F.col(f"Payment_{m}")), nan_to_null(F.col(f"OS_{m - 1}"))
-        ok = pay.isNotNull() & bal.isNotNull()
-        out[f"_r_{m}"] = F.when(ok, F.when(bal > 0, pay / bal).otherwise(F.lit(1.0)))
-        out[f"_p_{m}"] = F.when(ok, pay).otherwise(F.lit(0.0))
-        out[f"_b_{m}"] = F.when(ok, bal).otherwise(F.lit(0.0))
-        out[f"_k_{m}"] = F.when(ok, 1).otherwise(0)
+def _nn(col: str) -> str:
+    """SQL text: the column with NaN turned into NULL."""
+    return f"nanvl({col}, CAST(NULL AS DOUBLE))"
+
+
+def _plus(parts: list[str]) -> str:
+    return "(" + " + ".join(parts) + ")"
+
+
+def _kinds(names: list[str]) -> dict[str, int]:
+    """Per building-block kind, how many trailing months the features need."""
+    need: dict[str, int] = {}
+    for name in names:
+        w = int(name.split("L")[-1][:-1])
+        kind = "d" if "Delq" in name or "Freq" in name else ("u" if "Urate" in name else "p")
+        depth = w + 1 if name.startswith("increase") else w
+        need[kind] = max(need.get(kind, 0), depth)
+    return need
+
+
+def _base_sql(names: list[str], as_of: int = LATEST_MONTH) -> list[str]:
+    """Per-month building blocks, computed once per row: delinquency flags,
+    utilization, payment ratio and the pooled-ratio parts."""
+    out = []
+    limit = f"CASE WHEN {_nn('Loan_Amount')} != 0 THEN {_nn('Loan_Amount')} END"
+    for kind, depth in _kinds(names).items():
+        for m in range(max(1, as_of - depth + 1), as_of + 1):
+            if kind == "d":
+                out += [f"CASE WHEN Delq{k}_{m} = 1 THEN 1 ELSE 0 END AS _d{k}_{m}" for k in (1, 2, 3)]
+            elif kind == "u":
+                out.append(f"try_divide({_nn(f'Spend_{m}')}, {limit}) AS _u_{m}")
+            else:
+                pay, bal = _nn(f"Payment_{m}"), _nn(f"OS_{m - 1}")
+                ok = f"({pay} IS NOT NULL AND {bal} IS NOT NULL)"
+                out += [f"CASE WHEN {ok} THEN CASE WHEN {bal} > 0 THEN {pay} / {bal} ELSE 1.0D END END AS _r_{m}",
+                        f"CASE WHEN {ok} THEN {pay} ELSE 0.0D END AS _p_{m}",
+                        f"CASE WHEN {ok} THEN {bal} ELSE 0.0D END AS _b_{m}",
+                        f"CASE WHEN {ok} THEN 1 ELSE 0 END AS _k_{m}"]
     return out
 
 
-def _level(m: int) -> Column:
-    return (F.when(F.col(f"_d3_{m}") == 1, 3).when(F.col(f"_d2_{m}") == 1, 2)
-            .when(F.col(f"_d1_{m}") == 1, 1).otherwise(0))
-
-
-def delinquency_columns(windows=WINDOWS, as_of: int = LATEST_MONTH) -> dict[str, Column]:
-    """``maxDelqL{w}M`` and the counts ``M0/M1/M2FreqL{w}M`` of Delq1/2/3
-    (names one level lower than the flags)."""
-    out: dict[str, Column] = {}
-    for w in windows:
-        out[f"maxDelqL{w}M"] = F.greatest(*[_level(m) for m in _months(w, as_of)], F.lit(0)).cast("int")
-    for w in windows:
-        for k in (0, 1, 2):
-            out[f"M{k}FreqL{w}M"] = _sum([F.col(f"_d{k + 1}_{m}") for m in _months(w, as_of)]).cast("int")
-    return out
-
-
-def utilization_columns(windows=WINDOWS, as_of: int = LATEST_MONTH) -> dict[str, Column]:
-    """Average, maximum and month-on-month rises of spend over limit."""
-    out: dict[str, Column] = {}
-    for w in windows:
-        rates = [F.col(f"_u_{m}") for m in _months(w, as_of)]
-        total = _sum([F.coalesce(r, F.lit(0.0)) for r in rates])
-        present = _sum([F.when(r.isNotNull(), 1).otherwise(0) for r in rates])
-        out[f"avgUrateL{w}M"] = F.when(present > 0, total / present)
-        out[f"maxUrateL{w}M"] = F.greatest(*rates, F.lit(None).cast("double"))
-    for w in windows:
-        if w == 1:
-            continue
-        months = _months(w, as_of)
-        rises = [F.when(F.col(f"_u_{m}") > F.col(f"_u_{m - 1}"), 1).otherwise(0) for m in months[1:]]
-        out[f"increaseUrateL{w}M"] = _sum(rises).cast("int")
-    return out
-
-
-def payment_columns(windows=WINDOWS, as_of: int = LATEST_MONTH) -> dict[str, Column]:
-    """Minimum, maximum and pooled ratio of payment to the previous balance;
-    the ratio is 1 when that balance is not positive."""
-    out: dict[str, Column] = {}
-    null = F.lit(None).cast("double")
-    for w in windows:
-        months = _months(w, as_of)
-        ratios = [F.col(f"_r_{m}") for m in months]
-        out[f"minPayL{w}M"] = F.least(*ratios, null)
-        out[f"maxPayL{w}M"] = F.greatest(*ratios, null)
-        pay_sum = _sum([F.col(f"_p_{m}") for m in months])
-        bal_sum = _sum([F.col(f"_b_{m}") for m in months])
-        both = _sum([F.col(f"_k_{m}") for m in months])
-        out[f"avgPayL{w}M"] = F.when(both > 0, F.when(bal_sum > 0, pay_sum / bal_sum).otherwise(F.lit(1.0)))
-    return out
-
-
-def feature_columns(windows=WINDOWS, as_of: int = LATEST_MONTH) -> dict[str, Column]:
-    """All 39 features (16 delinquency, 11 utilization, 12 payment), as
-    expressions over the ``_base_columns`` projection."""
-    cols = {}
-    cols.update(delinquency_columns(windows, as_of))
-    cols.update(utilization_columns(windows, as_of))
-    cols.update(payment_columns(windows, as_of))
-    return cols
+def _level(m: int) -> str:
+    return f"CASE WHEN _d3_{m} = 1 THEN 3 WHEN _d2_{m} = 1 THEN 2 WHEN _d1_{m} = 1 THEN 1 ELSE 0 END"
+
+
+def _feature_sql(name: str, as_of: int = LATEST_MONTH) -> str:
+    """SQL text of one feature over the building blocks."""
+    w = int(name.split("L")[-1][:-1])
+    months = list(_months(w, as_of))
+    if name.startswith("maxDelq"):
+        return f"CAST(greatest({', '.join(_level(m) for m in months)}, 0) AS INT)"
+    if "Freq" in name:
+        k = int(name[1]) + 1
+        return f"CAST({_plus([f'_d{k}_{m}' for m in months])} AS INT)"
+    if name.startswith("avgUrate"):
+        total = _plus([f"coalesce(_u_{m}, 0.0D)" for m in months])
+        present = _plus([f"CASE WHEN _u_{m} IS NOT NULL THEN 1 ELSE 0 END" for m in months])
+        return f"CASE WHEN {present} > 0 THEN {total} / {present} END"
+    if name.startswith("maxUrate"):
+        return f"greatest({', '.join(f'_u_{m}' for m in months)}, CAST(NULL AS DOUBLE))"
+    if name.startswith("increaseUrate"):
+        return f"CAST({_plus([f'CASE WHEN _u_{m} > _u_{m - 1} THEN 1 ELSE 0 END' for m in months[1:]])} AS INT)"
+    if name.startswith("minPay"):
+        return f"least({', '.join(f'_r_{m}' for m in months)}, CAST(NULL AS DOUBLE))"
+    if name.startswith("maxPay"):
+        return f"greatest({', '.join(f'_r_{m}' for m in months)}, CAST(NULL AS DOUBLE))"
+    if name.startswith("avgPay"):
+        pays, bals = _plus([f"_p_{m}" for m in months]), _plus([f"_b_{m}" for m in months])
+        both = _plus([f"_k_{m}" for m in months])
+        return f"CASE WHEN {both} > 0 THEN CASE WHEN {bals} > 0 THEN {pays} / {bals} ELSE 1.0D END END"
+    raise ValueError(f"unknown feature {name}")
+
+
+def feature_sql(names: list[str] | None = None, as_of: int = LATEST_MONTH) -> dict[str, str]:
+    """SQL text of each requested feature (all 39 by default)."""
+    return {n: _feature_sql(n, as_of) for n in (names or FEATURES)}
 
 
 def behaviour_features(panel: DataFrame, names: list[str] | None = None,
                        keep: tuple[str, ...] = ("account_id", "label"),
                        as_of: int = LATEST_MONTH) -> DataFrame:
-    """One row per account: ``keep`` columns plus the requested features."""
+    """One row per account: ``keep`` columns plus the requested features.
+
+    Expressions are generated as SQL text and sent in one ``selectExpr``
+    per stage: building blocks first, features over them second."""
     wanted = names or FEATURES
-    cols = feature_columns(WINDOWS, as_of)
-    base = _base_columns(as_of, max(WINDOWS))
-    staged = panel.select(*keep, *[c.alias(n) for n, c in base.items()])
-    return staged.select(*keep, *[cols[n].alias(n) for n in wanted])
+    staged = panel.selectExpr(*keep, *_base_sql(wanted, as_of))
+    return staged.selectExpr(*keep, *[f"{sql} AS `{n}`" for n, sql in feature_sql(wanted, as_of).items()])
 
 
 def months_to_long(panel: DataFrame) -> DataFrame:
