@@ -356,3 +356,70 @@ def settle_rounds(events: DataFrame, cut_lineage: bool = True) -> DataFrame:
 def dice_rounds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dice-game settlements: highest and lowest players per settle command."""
     return settle_rounds(game_events(messages(spark, data_dir)))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB), for tests
+
+EVENT_KINDS_SQL = """
+WITH e AS (SELECT DISTINCT ON (seq) * FROM chat_events ORDER BY seq)
+SELECT seq, port, type,
+       CASE WHEN type BETWEEN 300 AND 399 THEN 'response'
+            WHEN type = 100 THEN 'connect' WHEN type = 101 THEN 'heartbeat' WHEN type = 102 THEN 'disconnect'
+            WHEN type = 200 THEN 'login' WHEN type = 201 THEN 'logout' WHEN type = 202 THEN 'messages'
+            WHEN type = 203 THEN 'member_details' WHEN type = 204 THEN 'member_event'
+            WHEN type = 400 THEN 'account' WHEN type = 401 THEN 'contact_list'
+            WHEN type = 402 THEN 'contact_details' WHEN type = 403 THEN 'group_created' ELSE 'other' END AS type_name,
+       code <> 0 AS success, CAST(coalesce(len(messages), 0) AS INTEGER) AS n_messages
+FROM e
+"""
+
+SESSION_STATUS_SQL = """
+WITH e AS (SELECT DISTINCT seq, port, type, pid FROM chat_events WHERE type IN (100, 102, 200, 201))
+SELECT port,
+       arg_max(pid, seq) FILTER (WHERE type = 100) AS pid,
+       arg_max(CASE WHEN type = 200 THEN 1 ELSE 0 END, seq) FILTER (WHERE type IN (100, 200, 201)) AS logged_in,
+       CAST(count(*) FILTER (WHERE type = 102) AS BIGINT) AS n_disconnects,
+       max(seq) AS last_seq
+FROM e GROUP BY port
+"""
+
+LATEST_RESPONSES_SQL = """
+WITH e AS (SELECT * FROM chat_events
+           WHERE type NOT IN (100, 101, 102, 200, 201, 202)
+             AND NOT (type IN (301, 303, 304, 312, 313, 315, 318) AND code <> 0))
+SELECT id, seq, type, code, message, port FROM e
+QUALIFY row_number() OVER (PARTITION BY id ORDER BY seq DESC) = 1
+"""
+
+ACCOUNT_PROFILES_SQL = """
+SELECT account.wxid AS wxid, port, account.nickname AS nickname, account.sex AS sex, account.city AS city,
+       account.province AS province, account.country AS country, seq AS last_seq
+FROM chat_events WHERE type = 400 AND account IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY account.wxid ORDER BY seq DESC) = 1
+"""
+
+MEMBERSHIP_CHANGES_SQL = """
+WITH e AS (SELECT DISTINCT ON (seq) * FROM chat_events WHERE type = 204 AND member_event IS NOT NULL ORDER BY seq)
+SELECT seq, 'join' AS change, CAST(i - 1 AS INTEGER) AS position, member_event.wxid AS group_id,
+       member_event.wxidJoin[i] AS member, event_time
+FROM e, range(1, coalesce(len(member_event.wxidJoin), 0) + 1) t(i)
+UNION ALL
+SELECT seq, 'leave', CAST(i - 1 AS INTEGER), member_event.wxid, member_event.wxidLeave[i], event_time
+FROM e, range(1, coalesce(len(member_event.wxidLeave), 0) + 1) t(i)
+"""
+
+CHAT_MESSAGES_FLAT_SQL = """
+WITH e AS (SELECT DISTINCT ON (seq) * FROM chat_events WHERE type = 202 ORDER BY seq),
+m AS (SELECT seq, port, event_time, CAST(i - 1 AS INTEGER) AS msg_index, messages[i] AS m
+      FROM e, range(1, coalesce(len(messages), 0) + 1) t(i)),
+s AS (SELECT *, m.wxidFrom AS sender, m.content AS content, strpos(m.content, ':' || chr(10)) AS pos,
+             coalesce(suffix(m.wxidFrom, '@chatroom'), false) AS grp FROM m)
+SELECT seq, msg_index, port, event_time, sender, m.wxidTo AS recipient, m.type AS msg_type,
+       CASE m.type WHEN 1 THEN 'text' WHEN 3 THEN 'image' WHEN 37 THEN 'contact_request' WHEN 43 THEN 'video'
+                   WHEN 47 THEN 'emoji' WHEN 49 THEN 'xml' WHEN 10000 THEN 'system' ELSE 'other' END AS kind,
+       CASE WHEN grp THEN (CASE WHEN pos > 0 THEN substr(content, 1, pos - 1) ELSE content END) ELSE '' END AS member,
+       CASE WHEN grp AND pos > 0 THEN substr(content, pos + 2) ELSE content END AS body,
+       CASE WHEN m.timestamp <> 0 THEN to_timestamp(m.timestamp) END AS msg_time,
+       m.file AS file, m.overview AS overview, m.imageOverview.imageSize AS image_size
+FROM s
+"""

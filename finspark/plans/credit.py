@@ -243,3 +243,108 @@ def feature_ks_ar(spark: SparkSession, data_dir: str) -> DataFrame:
 def feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pearson correlation of every pair of the 39 features."""
     return pearson(features(spark, data_dir), B.FEATURES)
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB), for tests
+# Stated independently of the expressions above: the panel is unpivoted to
+# one row per account, month (and flag), and windows become FILTER clauses.
+
+_DELQ_LONG = """
+    SELECT account_id, label,
+           CAST(substr(name, 5, 1) AS INTEGER) AS k,
+           CAST(substr(name, 7) AS INTEGER) AS month, flag
+    FROM (UNPIVOT behaviour ON COLUMNS('^Delq[123]_[0-9]+$') INTO NAME name VALUE flag)
+"""
+
+DELINQUENCY_WINDOW_FEATURES_SQL = f"""
+WITH d AS ({_DELQ_LONG}), acc AS (SELECT account_id FROM behaviour)
+SELECT acc.account_id,
+""" + ",\n".join(
+    [f"  CAST(coalesce(max(k) FILTER (WHERE flag = 1 AND month > {12 - w}), 0) AS INTEGER) AS maxDelqL{w}M"
+     for w in (1, 3, 6, 12)]
+    + [f"  CAST(count(*) FILTER (WHERE flag = 1 AND k = {k + 1} AND month > {12 - w}) AS INTEGER) AS M{k}FreqL{w}M"
+       for w in (1, 3, 6, 12) for k in (0, 1, 2)]) + """
+FROM acc LEFT JOIN d ON acc.account_id = d.account_id
+GROUP BY acc.account_id
+"""
+
+WORST_DELINQUENCY_WOE_SQL = f"""
+WITH d AS ({_DELQ_LONG}),
+lv AS (SELECT b.account_id, b.label,
+              coalesce(max(d.k) FILTER (WHERE d.flag = 1 AND d.month > 9), 0) AS v
+       FROM behaviour b LEFT JOIN d ON b.account_id = d.account_id GROUP BY b.account_id, b.label),
+c AS (SELECT CASE WHEN v = 0 THEN 0 WHEN v = 1 THEN 1 ELSE 2 END AS bin, count(*) AS n,
+             sum(CASE WHEN label = 1 THEN 1 ELSE 0 END) AS n_bad,
+             sum(CASE WHEN label = 0 THEN 1 ELSE 0 END) AS n_good
+      FROM lv GROUP BY 1),
+t AS (SELECT sum(n_bad) AS tb, sum(n_good) AS tg FROM c),
+s AS (SELECT c.*, t.tb, t.tg,
+             CASE WHEN n_bad = 0 OR n_good = 0 THEN 0.5 ELSE 0.0 END AS pad FROM c CROSS JOIN t),
+r AS (SELECT *, CASE WHEN tb > 0 AND tg > 0 THEN (n_good + pad) / tg END AS gs,
+                CASE WHEN tb > 0 AND tg > 0 THEN (n_bad + pad) / tb END AS bs FROM s)
+SELECT 'maxDelqL3M' AS feature, CAST(bin AS INTEGER) AS bin, CAST(n AS BIGINT) AS n,
+       CAST(n_bad AS BIGINT) AS n_bad, CAST(n_good AS BIGINT) AS n_good,
+       CAST(n_bad AS DOUBLE) / n AS bad_rate, ln(gs / bs) AS woe,
+       sum((gs - bs) * ln(gs / bs)) OVER () AS iv
+FROM r
+"""
+
+UTILIZATION_WINDOW_FEATURES_SQL = """
+WITH s AS (
+  SELECT account_id, CAST(substr(name, 7) AS INTEGER) AS month,
+         CASE WHEN isnan(spend) THEN NULL ELSE spend END AS spend,
+         CASE WHEN isnan(Loan_Amount) OR Loan_Amount = 0 THEN NULL ELSE Loan_Amount END AS lim
+  FROM (UNPIVOT (SELECT account_id, Loan_Amount, COLUMNS('^Spend_[0-9]+$') FROM behaviour)
+        ON COLUMNS('^Spend_[0-9]+$') INTO NAME name VALUE spend)),
+u AS (SELECT account_id, month, spend / lim AS u FROM s),
+p AS (SELECT a.account_id, a.month, a.u, b.u AS prev
+      FROM u a LEFT JOIN u b ON a.account_id = b.account_id AND b.month = a.month - 1)
+SELECT account_id,
+""" + ",\n".join(
+    [f"  avg(u) FILTER (WHERE month > {12 - w}) AS avgUrateL{w}M,\n  max(u) FILTER (WHERE month > {12 - w}) AS maxUrateL{w}M"
+     for w in (1, 3, 6, 12)]
+    + [f"  CAST(count(*) FILTER (WHERE month >= {14 - w} AND u > prev) AS INTEGER) AS increaseUrateL{w}M"
+       for w in (3, 6, 12)]) + """
+FROM p GROUP BY account_id
+"""
+
+PAYMENT_WINDOW_FEATURES_SQL = """
+WITH pay AS (
+  SELECT account_id, CAST(substr(name, 9) AS INTEGER) AS month, CASE WHEN isnan(v) THEN NULL ELSE v END AS pay
+  FROM (UNPIVOT (SELECT account_id, COLUMNS('^Payment_[0-9]+$') FROM behaviour)
+        ON COLUMNS('^Payment_[0-9]+$') INTO NAME name VALUE v)),
+bal AS (
+  SELECT account_id, CAST(substr(name, 4) AS INTEGER) + 1 AS month, CASE WHEN isnan(v) THEN NULL ELSE v END AS bal
+  FROM (UNPIVOT (SELECT account_id, COLUMNS('^OS_[0-9]+$') FROM behaviour)
+        ON COLUMNS('^OS_[0-9]+$') INTO NAME name VALUE v)),
+j AS (SELECT pay.account_id, pay.month, pay.pay, bal.bal,
+             CASE WHEN pay.pay IS NULL OR bal.bal IS NULL THEN NULL
+                  WHEN bal.bal > 0 THEN pay.pay / bal.bal ELSE 1.0 END AS ratio
+      FROM pay JOIN bal ON pay.account_id = bal.account_id AND pay.month = bal.month)
+SELECT account_id,
+""" + ",\n".join(
+    f"""  min(ratio) FILTER (WHERE month > {12 - w}) AS minPayL{w}M,
+  max(ratio) FILTER (WHERE month > {12 - w}) AS maxPayL{w}M,
+  CASE WHEN count(*) FILTER (WHERE month > {12 - w} AND ratio IS NOT NULL) = 0 THEN NULL
+       WHEN sum(bal) FILTER (WHERE month > {12 - w} AND ratio IS NOT NULL) <= 0 THEN 1.0
+       ELSE sum(pay) FILTER (WHERE month > {12 - w} AND ratio IS NOT NULL)
+            / sum(bal) FILTER (WHERE month > {12 - w} AND ratio IS NOT NULL) END AS avgPayL{w}M"""
+    for w in (1, 3, 6, 12)) + """
+FROM j GROUP BY account_id
+"""
+
+BEHAVIOUR_MONTHS_LONG_SQL = """
+WITH m AS (SELECT unnest(range(0, 13)) AS month)
+SELECT b.account_id, CAST(m.month AS INTEGER) AS month,
+  CASE m.month """ + " ".join(f"WHEN {i} THEN Delq1_{i}" for i in range(1, 13)) + """ END AS delq1,
+  CASE m.month """ + " ".join(f"WHEN {i} THEN Delq2_{i}" for i in range(1, 13)) + """ END AS delq2,
+  CASE m.month """ + " ".join(f"WHEN {i} THEN Delq3_{i}" for i in range(1, 13)) + """ END AS delq3,
+  CASE m.month """ + " ".join(f"WHEN {i} THEN (CASE WHEN isnan(Spend_{i}) THEN NULL ELSE Spend_{i} END)"
+                              for i in range(1, 13)) + """ END AS spend,
+  CASE m.month """ + " ".join(f"WHEN {i} THEN (CASE WHEN isnan(Payment_{i}) THEN NULL ELSE Payment_{i} END)"
+                              for i in range(1, 13)) + """ END AS payment,
+  CASE m.month """ + " ".join(f"WHEN {i} THEN (CASE WHEN isnan(OS_{i}) THEN NULL ELSE OS_{i} END)"
+                              for i in range(0, 12)) + """ END AS os,
+  CASE WHEN isnan(b.Loan_Amount) THEN NULL ELSE b.Loan_Amount END AS loan_amount, b.label
+FROM behaviour b CROSS JOIN m
+"""

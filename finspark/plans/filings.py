@@ -369,3 +369,35 @@ def load_audit_record(spark: SparkSession, data_dir: str, state_dir: str | None
     run_feed_b(spark, data_dir, path)
     state = LoadState(spark, path)
     return spark.read.parquet(state.audit).select("date", "size", "state")
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB), for tests
+
+EXCHANGE_SYMBOLS_SQL = """
+SELECT code, CASE WHEN regexp_full_match(code, '[0-9]{6}\\.[A-Za-z]{2}')
+                  THEN substr(code, 8, 2) || 'SE:' || substr(code, 1, 6) END AS symbol
+FROM stock_universe
+"""
+
+COMMON_UNIVERSE_SQL = """
+SELECT code FROM stock_universe INTERSECT SELECT substr(file_name, 1, 9) FROM statement_docs
+"""
+
+INDICATOR_RESPONSE_SPLIT_SQL = """
+SELECT response_id, code, date, group_no,
+       CASE WHEN error_code = 0 AND coalesce(len(indicators), 0) > 0 AND coalesce(len(indicator_values), 0) > 0
+            THEN 'ok' ELSE 'failed' END AS status,
+       CASE WHEN error_code = 0 AND coalesce(len(indicators), 0) > 0 AND coalesce(len(indicator_values), 0) > 0
+            THEN NULL WHEN error_code <> 0 THEN 'error_code' ELSE 'empty' END AS reason
+FROM indicator_responses
+"""
+
+LOAD_WATERMARK_SQL = """
+WITH d AS (SELECT CAST(timezone('UTC', fetched_at) AS DATE) AS d FROM indicator_responses WHERE error_code = 0)
+SELECT max(d) AS watermark, CAST(count(*) FILTER (WHERE d = (SELECT max(d) FROM d)) AS BIGINT) AS n_responses FROM d
+"""
+
+STAGED_FOLDER_READ_SQL = """
+SELECT file_name, substr(file_name, 1, 9) AS code, landed_at, CAST(length(body) AS INTEGER) AS n_chars
+FROM statement_docs
+"""

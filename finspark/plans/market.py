@@ -257,3 +257,24 @@ def fair_value_trade_ledger(spark: SparkSession, data_dir: str, out_path: str |
                       "nExpectedStopLoss_r", "nTradeProfit_r", "nTradeProfitAnaly_r",
                       "nTradeProfitVolatility_r", "nSharpe_r", "nWin_r", "nGainLoss_r", "nMaxDrawdown_r",
                       "nCapital")
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB), for tests
+
+_LINES_SQL = ", ".join(
+    f"CASE WHEN isnan({c}) THEN NULL ELSE {c} END * f_factor AS {c}_f" for c in VALUE_LINES)
+
+ADJUSTED_VALUE_LINES_SQL = f"""
+SELECT code, date, paused, price_f, {_LINES_SQL} FROM prices
+"""
+
+LINE_CROSSOVERS_SQL = f"""
+WITH a AS ({ADJUSTED_VALUE_LINES_SQL}),
+l AS (SELECT code, date, price_f AS c, substr(name, 1, length(name) - 2) AS line, f
+      FROM (UNPIVOT INCLUDE NULLS a ON {", ".join(c + "_f" for c in VALUE_LINES)} INTO NAME name VALUE f)),
+w AS (SELECT *, lag(c) OVER (PARTITION BY code, line ORDER BY date) AS pc,
+                lag(f) OVER (PARTITION BY code, line ORDER BY date) AS pf FROM l)
+SELECT code, line, date, CASE WHEN c > f THEN 'up' ELSE 'down' END AS direction,
+       CASE WHEN c > f THEN pc < pf ELSE pc > pf END AS strict
+FROM w WHERE (c > f AND pc <= pf) OR (c < f AND pc >= pf)
+"""

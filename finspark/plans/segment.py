@@ -325,3 +325,30 @@ def cluster_silhouette(spark: SparkSession, data_dir: str) -> DataFrame:
     out = silhouette(vectors, clusters)
     vectors.unpersist()
     return out
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB), for tests
+
+LOANS_DEDUP_FIRST_SQL = """
+SELECT * FROM loans
+QUALIFY row_number() OVER (PARTITION BY CUST_ID, Loan_Type, Loan_Term, Start_Date, End_Date, Loan_Amt,
+                                        Undisbursed_Amt, Business_Type_Code ORDER BY row_id) = 1
+"""
+
+CUSTOMER_LOAN_ROLLUP_SQL = f"""
+WITH d AS ({LOANS_DEDUP_FIRST_SQL})
+SELECT CUST_ID, CAST(count(DISTINCT Loan_Type) AS BIGINT) AS n_loan_types, CAST(count(*) AS BIGINT) AS n_loans,
+       max(Loan_Term) AS max_term, min(Loan_Term) AS min_term, avg(Loan_Term) AS mean_term,
+       sum(Loan_Amt) AS total_amt, avg(Loan_Amt) AS mean_amt,
+       sum(Undisbursed_Amt) AS total_undisbursed, avg(Undisbursed_Amt) AS mean_undisbursed,
+       min(Interest_Rate) AS min_rate, max(Interest_Rate) AS max_rate
+FROM d GROUP BY CUST_ID
+"""
+
+UNDISBURSED_RATIOS_SQL = f"""
+WITH r AS ({CUSTOMER_LOAN_ROLLUP_SQL})
+SELECT CUST_ID,
+       CASE WHEN total_amt <> 0 THEN total_undisbursed / total_amt END AS ratio_of_totals,
+       CASE WHEN mean_amt <> 0 THEN mean_undisbursed / mean_amt END AS ratio_of_means
+FROM r
+"""
