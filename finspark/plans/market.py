@@ -271,7 +271,7 @@ SELECT code, date, paused, price_f, {_LINES_SQL} FROM prices
 LINE_CROSSOVERS_SQL = f"""
 WITH a AS ({ADJUSTED_VALUE_LINES_SQL}),
 l AS (SELECT code, date, price_f AS c, substr(name, 1, length(name) - 2) AS line, f
-      FROM (UNPIVOT INCLUDE NULLS a ON {", ".join(c + "_f" for c in VALUE_LINES)} INTO NAME name VALUE f)),
+      FROM a UNPIVOT INCLUDE NULLS (f FOR name IN ({", ".join(c + "_f" for c in VALUE_LINES)}))),
 w AS (SELECT *, lag(c) OVER (PARTITION BY code, line ORDER BY date) AS pc,
                 lag(f) OVER (PARTITION BY code, line ORDER BY date) AS pf FROM l)
 SELECT code, line, date, CASE WHEN c > f THEN 'up' ELSE 'down' END AS direction,

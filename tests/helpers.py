@@ -11,14 +11,14 @@ import numpy as np
 import pandas as pd
 
 
-def duck(data_dir: str, sql: str) -> pd.DataFrame:
+def duck(data_dir: str, sql: str) -> list[tuple]:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for name in os.listdir(data_dir):
         if name.endswith(".parquet"):
             path = os.path.join(data_dir, name)
             con.execute(f"CREATE VIEW {name[:-8]} AS SELECT * FROM read_parquet('{path}')")
-    return con.execute(sql).df()
+    return con.execute(sql).fetchall()
 
 
 def _norm(v):
@@ -44,7 +44,9 @@ def _norm(v):
 def rows_of(df) -> list[tuple]:
     if hasattr(df, "collect"):
         return [tuple(_norm(x) for x in r) for r in df.collect()]
-    return [tuple(_norm(x) for x in r) for r in df.itertuples(index=False, name=None)]
+    if isinstance(df, pd.DataFrame):
+        return [tuple(_norm(x) for x in r) for r in df.itertuples(index=False, name=None)]
+    return [tuple(_norm(x) for x in r) for r in df]
 
 
 def same_values(a, b, rel=1e-9) -> bool:
@@ -62,7 +64,7 @@ def same_values(a, b, rel=1e-9) -> bool:
     return a == b
 
 
-def assert_same_rows(spark_df, expected: pd.DataFrame, key: list[int] | None = None, rel=1e-9):
+def assert_same_rows(spark_df, expected, key: list[int] | None = None, rel=1e-9):
     got = rows_of(spark_df)
     want = rows_of(expected)
     assert len(got) == len(want), f"row count {len(got)} != {len(want)}"
