@@ -23,9 +23,11 @@ from pyspark.sql import functions as F
 
 MAX_ITER = 100
 TOLERANCE = 1e-10
-# Coefficients beyond this size on WOE-scale inputs mean the likelihood has no
-# finite maximum (complete or quasi-complete separation).
+# Coefficients beyond this size on WOE-scale inputs, or standard errors beyond
+# the second limit, mean the likelihood has no finite maximum (complete or
+# quasi-complete separation: fitted probabilities run to 0 or 1).
 SEPARATION_LIMIT = 30.0
+STD_ERROR_LIMIT = 1e3
 
 
 def _row(term, coef, se):
@@ -102,6 +104,8 @@ def _newton(data: DataFrame, cols: list[str], names: list[str], label: str) -> l
     if np.linalg.cond(hess) > 1e12:
         return None
     cov = np.linalg.inv(hess)
+    if np.max(np.sqrt(np.maximum(np.diag(cov), 0.0))) > STD_ERROR_LIMIT:
+        return None
     return [_row(n, float(b), float(math.sqrt(max(cov[i, i], 0.0)))) for i, (n, b) in enumerate(zip(names, beta))]
 
 
