@@ -1,6 +1,9 @@
 """Column helpers built only from native Spark expressions."""
 
-from finspark.functions.columns import (  # noqa: F401
+from finspark.functions.columns import (
     clean_numeric, exchange_symbol, nan_to_null, parse_date, period_tag, quarter_end,
     split_group_sender,
 )
+
+__all__ = ["clean_numeric", "exchange_symbol", "nan_to_null", "parse_date", "period_tag", "quarter_end",
+           "split_group_sender"]
