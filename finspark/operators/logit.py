@@ -6,10 +6,11 @@ the estimate and its standard errors are those of the full table, while
 each pass scans only distinct rows (for binned WOE features, a number
 bounded by the product of the bin counts).
 
-The fit is Newton-Raphson with step halving.  Every step is one Spark
-aggregation that returns the gradient and the Hessian of the
-log-likelihood (``(p+1)(p+2)/2`` sums); the ``p x p`` solve happens on the
-driver.  Standard errors come from the inverse observed information and
+The fit is Newton-Raphson with step halving.  Every step is one Spark job:
+each task adds up the log-likelihood, gradient and Hessian of its rows in
+NumPy and returns one row, and the driver sums those rows and solves the
+``p x p`` system.  The code of the job does not change between steps (the
+coefficients travel as data), so nothing is recompiled per step.  Standard errors come from the inverse observed information and
 p-values from the normal distribution (two-sided).
 """
 
@@ -18,10 +19,16 @@ from __future__ import annotations
 import math
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from finspark.session import ship_package
+
 MAX_ITER = 100
+# Distinct weighted rows up to this count are fitted on the driver in NumPy;
+# beyond it every Newton step is a distributed pass.
+LOCAL_ROWS = 250_000
 TOLERANCE = 1e-10
 # Coefficients beyond this size on WOE-scale inputs, or standard errors beyond
 # the second limit, mean the likelihood has no finite maximum (complete or
@@ -41,45 +48,88 @@ def compress(df: DataFrame, features: list[str], label: str = "label") -> DataFr
     return df.groupBy(*features, label).agg(F.count(F.lit(1)).cast("double").alias("_w"))
 
 
-def _moments(data: DataFrame, cols: list[str], label: str, beta: np.ndarray):
-    """Log-likelihood, gradient and Hessian at ``beta`` in one aggregation
-    (expressions are SQL text, so building them costs no JVM round trips)."""
-    x = ["1.0D" if c == "_one" else f"CAST(`{c}` AS DOUBLE)" for c in cols]
-    eta = " + ".join(f"({float(b)!r}D) * {xi}" for b, xi in zip(beta, x)) or "0.0D"
-    staged = data.selectExpr(*[f"{xi} AS _x{i}" for i, xi in enumerate(x)], "_w",
-                             f"CAST(`{label}` AS DOUBLE) AS _y", f"({eta}) AS _eta")
-    staged = staged.selectExpr("*", "1.0D / (1.0D + exp(-_eta)) AS _mu")
+_MOMENT_SCHEMA = "ll double, g array<double>, h array<double>"
+
+
+def _sums(pdf: pd.DataFrame, cols: list[str], label: str, beta: np.ndarray):
     p = len(cols)
-    aggs = ["sum(_w * (_y * _eta - (greatest(_eta, 0.0D) + log1p(exp(-abs(_eta)))))) AS ll"]
-    aggs += [f"sum(_w * (_y - _mu) * _x{i}) AS g{i}" for i in range(p)]
-    aggs += [f"sum(_w * _mu * (1.0D - _mu) * _x{i} * _x{j}) AS h{i}_{j}" for i in range(p) for j in range(i, p)]
-    row = staged.agg(*[F.expr(a) for a in aggs]).first()
-    grad = np.array([row[f"g{i}"] or 0.0 for i in range(p)])
-    hess = np.zeros((p, p))
-    for i in range(p):
-        for j in range(i, p):
-            hess[i, j] = hess[j, i] = row[f"h{i}_{j}"] or 0.0
-    return row["ll"] or 0.0, grad, hess
+    x = np.column_stack([np.ones(len(pdf)) if c == "_one" else pdf[c].to_numpy(dtype="float64")
+                         for c in cols]) if p else np.zeros((len(pdf), 0))
+    y = pdf[label].to_numpy(dtype="float64")
+    w = pdf["_w"].to_numpy(dtype="float64")
+    eta = x @ beta
+    mu = 1.0 / (1.0 + np.exp(-eta))
+    ll = float(np.sum(w * (y * eta - (np.maximum(eta, 0) + np.log1p(np.exp(-np.abs(eta)))))))
+    return ll, x.T @ (w * (y - mu)), x.T @ (x * (w * mu * (1 - mu))[:, None])
+
+
+def _partial(cols: list[str], label: str, beta: np.ndarray):
+    def run(batches):
+        p = len(cols)
+        ll, g, h = 0.0, np.zeros(p), np.zeros((p, p))
+        for pdf in batches:
+            a, b, c = _sums(pdf, cols, label, beta)
+            ll, g, h = ll + a, g + b, h + c
+        yield pd.DataFrame({"ll": [ll], "g": [g.tolist()], "h": [h.ravel().tolist()]})
+    return run
+
+
+def _moments(data, cols: list[str], label: str, beta: np.ndarray):
+    """Log-likelihood, gradient and Hessian at ``beta``.
+
+    ``data`` is either a small pandas frame (summed directly) or a
+    DataFrame: each task then sums its rows in NumPy and returns one row,
+    and the driver adds at most one row per task."""
+    if isinstance(data, pd.DataFrame):
+        return _sums(data, cols, label, beta)
+    ship_package(data.sparkSession)
+    feats = [c for c in cols if c != "_one"]
+    parts = data.select(*feats, label, "_w").mapInPandas(_partial(cols, label, beta), _MOMENT_SCHEMA).collect()
+    p = len(cols)
+    ll = sum(r["ll"] for r in parts)
+    grad = np.sum([np.array(r["g"]) for r in parts], axis=0) if parts else np.zeros(p)
+    hess = np.sum([np.array(r["h"]).reshape(p, p) for r in parts], axis=0) if parts else np.zeros((p, p))
+    return ll, grad, hess
+
+
+def small_weighted(df: DataFrame, features: list[str], label: str = "label", limit: int | None = None):
+    """The weighted distinct rows as pandas when there are at most ``limit``
+    of them (checked with one job that stops early), else ``None``."""
+    limit = limit or LOCAL_ROWS
+    data = compress(df, features, label) if "_w" not in df.columns else df
+    pdf = data.select(*features, label, "_w").limit(limit + 1).toPandas()
+    return pdf if len(pdf) <= limit else None
 
 
 def fit_logit(df: DataFrame, features: list[str], label: str = "label", intercept: bool = True,
-              weighted: DataFrame | None = None) -> list[dict] | None:
+              weighted=None, start: dict[str, float] | None = None) -> list[dict] | None:
     """Fit and return one dict per term (``intercept`` first), or ``None``
-    when the maximum does not exist or the information is singular."""
+    when the maximum does not exist or the information is singular.
+    ``weighted`` may be pre-compressed rows (a DataFrame or a small pandas
+    frame with a ``_w`` column); ``start`` gives starting coefficients by
+    term (others start at 0)."""
     cols = (["_one"] if intercept else []) + list(features)
     names = (["intercept"] if intercept else []) + list(features)
     if not cols:
         return []
+    beta0 = np.array([float((start or {}).get(n, 0.0)) for n in names])
+    if isinstance(weighted, pd.DataFrame):
+        local = weighted.groupby(list(features) + [label], as_index=False, dropna=False)["_w"].sum()
+        return _newton(local, cols, names, label, beta0)
     source = weighted if weighted is not None else df.withColumn("_w", F.lit(1.0))
-    data = source.groupBy(*features, label).agg(F.sum("_w").alias("_w")).persist()
+    grouped = source.groupBy(*features, label).agg(F.sum("_w").alias("_w"))
+    local = small_weighted(grouped, list(features), label)
+    if local is not None:
+        return _newton(local, cols, names, label, beta0)
+    data = grouped.persist()
     try:
-        return _newton(data, cols, names, label)
+        return _newton(data, cols, names, label, beta0)
     finally:
         data.unpersist()
 
 
-def _newton(data: DataFrame, cols: list[str], names: list[str], label: str) -> list[dict] | None:
-    beta = np.zeros(len(cols))
+def _newton(data, cols: list[str], names: list[str], label: str,
+            beta: np.ndarray) -> list[dict] | None:
     ll, grad, hess = _moments(data, cols, label, beta)
     for _ in range(MAX_ITER):
         try:

@@ -19,7 +19,12 @@ def running_counts(counts: DataFrame, group: str, order: str, cols: list[str],
                    partitions: int | None = None) -> DataFrame:
     """Add ``cum_<c>``: the sum of ``c`` over rows of the same group whose
     ``order`` is at or below this row's (rows must be unique per group and
-    order)."""
+    order).
+
+    Rows are range-partitioned on ``(group, order)`` and summed inside each
+    partition.  Only groups that span a partition boundary need an offset
+    from earlier partitions; there are at most two per boundary, so the
+    offset table has at most ``2 x partitions`` rows and is broadcast."""
     spark = counts.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranged = counts.repartitionByRange(n, group, order).withColumn("_pid", F.spark_partition_id())
@@ -27,14 +32,16 @@ def running_counts(counts: DataFrame, group: str, order: str, cols: list[str],
                .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     local = ranged.select("*", *[F.sum(c).over(local_w).alias(f"_loc_{c}") for c in cols])
     part = ranged.groupBy(group, "_pid").agg(*[F.sum(c).alias(f"_tot_{c}") for c in cols])
-    before = (Window.partitionBy(group).orderBy("_pid")
-              .rowsBetween(Window.unboundedPreceding, -1))
-    offsets = part.select(group, "_pid",
-                          *[F.coalesce(F.sum(f"_tot_{c}").over(before), F.lit(0)).alias(f"_off_{c}")
-                            for c in cols])
-    joined = local.join(F.broadcast(offsets), [group, "_pid"], "inner")
+    per_group = Window.partitionBy(group)
+    before = per_group.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (part.withColumn("_parts", F.count(F.lit(1)).over(per_group))
+               .where(F.col("_parts") > 1)
+               .select(group, "_pid", *[F.coalesce(F.sum(f"_tot_{c}").over(before), F.lit(0)).alias(f"_off_{c}")
+                                        for c in cols]))
+    joined = local.join(F.broadcast(offsets), [group, "_pid"], "left")
     return joined.select(*counts.columns,
-                         *[(F.col(f"_loc_{c}") + F.col(f"_off_{c}")).alias(f"cum_{c}") for c in cols])
+                         *[(F.col(f"_loc_{c}") + F.coalesce(F.col(f"_off_{c}"), F.lit(0))).alias(f"cum_{c}")
+                           for c in cols])
 
 
 def ks_ar(scored: DataFrame, score: str, label: str = "label", group: str | None = None,

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from finspark.operators import behaviour as B
 from finspark.operators import chimerge as CM
 from finspark.operators.binning import bin_counts, rule_bins, unpivot_features, woe_iv
-from finspark.operators.logit import compress, fit_logit, terms_frame
+from finspark.operators.logit import compress, fit_logit, small_weighted, terms_frame
 from finspark.operators.moments import gram_matrix, pearson
 from finspark.operators.ranking import ks_ar
 from finspark.plans import credit as C
@@ -119,8 +119,16 @@ def vif_report(spark: SparkSession, data_dir: str) -> DataFrame:
                                  "feature string, vif double, below_limit boolean")
 
 
-def _weighted(encoded: DataFrame, cols: list[str]) -> DataFrame:
-    return compress(encoded, cols).persist()
+def _weighted(encoded: DataFrame, cols: list[str]):
+    """Distinct weighted rows: a pandas frame when small (checked), else a
+    cached DataFrame."""
+    local = small_weighted(encoded, cols)
+    return local if local is not None else compress(encoded, cols).persist()
+
+
+def _release(weighted) -> None:
+    if isinstance(weighted, DataFrame):
+        weighted.unpersist()
 
 
 def logit_fit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -154,16 +162,19 @@ def forward_select(encoded: DataFrame, ranked: list[str], start: int = START_FEA
     included) is negative; returns the accepted columns and their final fit."""
     weighted = _weighted(encoded, ranked)
 
-    def fit(cols):
-        return fit_logit(encoded, cols, weighted=weighted)
+    def fit(cols, warm=None):
+        return fit_logit(encoded, cols, weighted=weighted, start=warm)
 
     accepted = list(ranked[:start])
+    base = fit(accepted)
+    warm = {r["term"]: r["coefficient"] for r in base or []}
     for cand in ranked[start:]:
-        trial = fit(accepted + [cand])
+        trial = fit(accepted + [cand], warm)
         if trial and all(r["coefficient"] < 0 for r in trial):
             accepted.append(cand)
-    final = fit(accepted)
-    weighted.unpersist()
+            base, warm = trial, {r["term"]: r["coefficient"] for r in trial}
+    final = base if base is not None else fit(accepted)
+    _release(weighted)
     return accepted, final
 
 
@@ -172,17 +183,19 @@ def backward_eliminate(encoded: DataFrame, cols: list[str], alpha: float = P_VAL
     all are at most ``alpha``."""
     weighted = _weighted(encoded, cols)
     current = list(cols)
+    warm = None
     while True:
-        fit = fit_logit(encoded, current, weighted=weighted)
+        fit = fit_logit(encoded, current, weighted=weighted, start=warm)
         if fit is None:
-            weighted.unpersist()
+            _release(weighted)
             return None
         feats = [r for r in fit if r["term"] != "intercept"]
         worst = max(feats, key=lambda r: (r["p_value"], r["term"]), default=None)
         if worst is None or worst["p_value"] <= alpha:
-            weighted.unpersist()
+            _release(weighted)
             return fit
         current.remove(worst["term"])
+        warm = {r["term"]: r["coefficient"] for r in fit if r["term"] != worst["term"]}
 
 
 def _ranked_kept(spark, data_dir):

@@ -6,9 +6,9 @@ event time, so ``dropDuplicatesWithinWatermark`` removes them with state
 bounded by the watermark (late rows arrive within hours; the watermark
 allows a day).  Every query keeps its progress and state in a checkpoint
 folder, so a stopped query restarts where it left off, and every sink is
-either Spark's exactly-once file sink or a versioned keyed table whose
-version is the micro-batch id (replaying a batch rewrites the same
-version).
+either Spark's exactly-once file sink or a changelog of update-mode rows
+written per micro-batch id (replaying a batch rewrites the same folder),
+whose latest row per key is resolved when read.
 """
 
 from __future__ import annotations
@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupStateTimeout
 
-from finspark.operators.tables import read_latest, upsert, write_version
+from finspark.operators.tables import append_batch, read_changelog
 from finspark.plans import chat as C
 from finspark.session import ship_package
 from finspark.sources.tables import CHAT_EVENTS
@@ -73,11 +73,11 @@ def chat_event_ingest_stream(spark: SparkSession, data_dir: str, out_path: str |
 
 # ---------------------------------------------------------------- keyed state tables
 
-def _keyed_sink(path: str, keys: list[str], schema: T.StructType):
+def _keyed_sink(path: str, schema: T.StructType):
+    """Update-mode rows appended per micro-batch; readers take the latest
+    row per key (``read_changelog``)."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        current = read_latest(spark, path, schema)
-        write_version(upsert(current, batch.select(*schema.fieldNames()), keys), path, batch_id)
+        append_batch(batch.select(*schema.fieldNames()), path, batch_id)
     return write
 
 
@@ -95,7 +95,7 @@ RESPONSE_SCHEMA = T.StructType([
 def session_status_query(events: DataFrame, table: str, checkpoint: str):
     ev = unique_stream(events.where(F.col("type").isin(*C.SESSION_TYPES)))
     agg = ev.groupBy("port").agg(*C.session_aggregates(ev))
-    writer = agg.writeStream.outputMode("update").foreachBatch(_keyed_sink(table, ["port"], SESSION_SCHEMA))
+    writer = agg.writeStream.outputMode("update").foreachBatch(_keyed_sink(table, SESSION_SCHEMA))
     return run_to_end(writer, checkpoint)
 
 
@@ -108,14 +108,14 @@ def session_status_stream(spark: SparkSession, data_dir: str, table: str | None
     table = table or os.path.join(base, "table")
     checkpoint = checkpoint or os.path.join(base, "checkpoint")
     session_status_query(event_stream(spark, data_dir, file_glob), table, checkpoint)
-    return read_latest(spark, table, SESSION_SCHEMA)
+    return read_changelog(spark, table, ["port"], SESSION_SCHEMA)
 
 
 def latest_responses_query(events: DataFrame, table: str, checkpoint: str):
     ev = unique_stream(events.where(C.response_filter()))
     last = F.max_by(F.struct("seq", "type", "code", "message", "port"), "seq")
     agg = ev.groupBy("id").agg(last.alias("r")).select("id", "r.seq", "r.type", "r.code", "r.message", "r.port")
-    writer = agg.writeStream.outputMode("update").foreachBatch(_keyed_sink(table, ["id"], RESPONSE_SCHEMA))
+    writer = agg.writeStream.outputMode("update").foreachBatch(_keyed_sink(table, RESPONSE_SCHEMA))
     return run_to_end(writer, checkpoint)
 
 
@@ -128,7 +128,7 @@ def latest_responses_stream(spark: SparkSession, data_dir: str, table: str | Non
     table = table or os.path.join(base, "table")
     checkpoint = checkpoint or os.path.join(base, "checkpoint")
     latest_responses_query(event_stream(spark, data_dir, file_glob), table, checkpoint)
-    return read_latest(spark, table, RESPONSE_SCHEMA)
+    return read_changelog(spark, table, ["id"], RESPONSE_SCHEMA)
 
 
 # ---------------------------------------------------------------- dice game state per group

@@ -101,9 +101,11 @@ def test_streams_equal_batch_across_batches_and_restart(spark, sf):
         os.link(f, os.path.join(staged, f"{i:03d}.parquet"))
         if i in (0, len(files) - 1):
             run_all()  # stop after the first file, restart from the checkpoints at the end
-    from finspark.operators.tables import read_latest
+    from finspark.operators.tables import read_changelog
     assert_same_rows(spark.read.parquet(outs["msgs"]), C.chat_messages_flat(spark, sf).collect(), [0, 1])
-    assert_same_rows(read_latest(spark, outs["sess"], S.SESSION_SCHEMA), C.session_status(spark, sf).collect(), [0])
-    assert_same_rows(read_latest(spark, outs["resp"], S.RESPONSE_SCHEMA), C.latest_responses(spark, sf).collect(), [0])
+    assert_same_rows(read_changelog(spark, outs["sess"], ["port"], S.SESSION_SCHEMA),
+                     C.session_status(spark, sf).collect(), [0])
+    assert_same_rows(read_changelog(spark, outs["resp"], ["id"], S.RESPONSE_SCHEMA),
+                     C.latest_responses(spark, sf).collect(), [0])
     assert_same_rows(spark.read.schema(S.SETTLE_SCHEMA).parquet(outs["dice"]), C.dice_rounds(spark, sf).collect(),
                      [0, 2, 3])
