@@ -157,3 +157,49 @@ def months_to_long(panel: DataFrame) -> DataFrame:
                     F.inline(F.array(*[month(m) for m in range(0, 13)])))
             .select("account_id", "month", "delq1", "delq2", "delq3", "spend", "payment", "os",
                     "loan_amount", "label"))
+
+
+def features_by_month(long: DataFrame, windows=WINDOWS) -> DataFrame:
+    """The 39 features as of every month 1..12, from the long panel.
+
+    Trailing windows are ``rangeBetween(1 - w, 0)`` frames over an account's
+    months (partitioned by account, so a partition holds 13 rows); early
+    months use the months that exist.  As of month 12 the result equals
+    ``behaviour_features``."""
+    from pyspark.sql import Window
+
+    by_account = Window.partitionBy("account_id").orderBy("month")
+    flag = lambda c: F.when(F.col(c) == 1, 1).otherwise(0)
+    base = long.select(
+        "account_id", "month", "label",
+        flag("delq1").alias("f1"), flag("delq2").alias("f2"), flag("delq3").alias("f3"),
+        F.try_divide(F.col("spend"), F.when(F.col("loan_amount") != 0, F.col("loan_amount"))).alias("u"),
+        F.col("payment").alias("pay"), F.lag("os").over(by_account).alias("bal"))
+    ok = F.col("pay").isNotNull() & F.col("bal").isNotNull()
+    staged = base.select(
+        "account_id", "month", "label", "f1", "f2", "f3", "u",
+        F.when(F.col("f3") == 1, 3).when(F.col("f2") == 1, 2).when(F.col("f1") == 1, 1).otherwise(0).alias("lvl"),
+        F.when(F.col("u") > F.lag("u").over(by_account), 1).otherwise(0).alias("rise"),
+        F.when(ok, F.when(F.col("bal") > 0, F.col("pay") / F.col("bal")).otherwise(F.lit(1.0))).alias("ratio"),
+        F.when(ok, F.col("pay")).alias("p"), F.when(ok, F.col("bal")).alias("b"))
+    cols = []
+    for w in windows:
+        frame = by_account.rangeBetween(1 - w, 0)
+        cols += [F.max("lvl").over(frame).cast("int").alias(f"maxDelqL{w}M")]
+    for w in windows:
+        frame = by_account.rangeBetween(1 - w, 0)
+        cols += [F.sum(f"f{k + 1}").over(frame).cast("int").alias(f"M{k}FreqL{w}M") for k in (0, 1, 2)]
+    for w in windows:
+        frame = by_account.rangeBetween(1 - w, 0)
+        cols += [F.avg("u").over(frame).alias(f"avgUrateL{w}M"), F.max("u").over(frame).alias(f"maxUrateL{w}M")]
+    for w in windows:
+        if w > 1:
+            cols.append(F.sum("rise").over(by_account.rangeBetween(2 - w, 0)).cast("int").alias(f"increaseUrateL{w}M"))
+    for w in windows:
+        frame = by_account.rangeBetween(1 - w, 0)
+        bal_sum, pay_sum = F.sum("b").over(frame), F.sum("p").over(frame)
+        cols += [F.min("ratio").over(frame).alias(f"minPayL{w}M"), F.max("ratio").over(frame).alias(f"maxPayL{w}M"),
+                 F.when(F.count("b").over(frame) > 0,
+                        F.when(bal_sum > 0, pay_sum / bal_sum).otherwise(F.lit(1.0))).alias(f"avgPayL{w}M")]
+    out = staged.select("account_id", "month", "label", *cols)
+    return out.where(F.col("month") >= 1).select("account_id", "month", "label", *FEATURES)

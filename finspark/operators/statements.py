@@ -76,32 +76,38 @@ def _indicator_value(pairs: Column, vendor: str, column: str) -> Column:
     return value / 100 if column in PERCENT_INDICATORS else value
 
 
+def _latest_responses(ok_responses: DataFrame) -> DataFrame:
+    """The latest response (by fetched_at, then response_id) of each
+    (code, date, group_no), by ``max_by`` under partial aggregation."""
+    latest = F.max_by(F.struct("indicators", "indicator_values"), F.struct("fetched_at", "response_id"))
+    return ok_responses.groupBy("code", "date", "group_no").agg(latest.alias("r")).select(
+        "code", "date", "group_no", F.col("r.indicators").alias("indicators"),
+        F.col("r.indicator_values").alias("indicator_values"))
+
+
 def indicators_wide(ok_responses: DataFrame) -> DataFrame:
     """One row per (code, date, group_no) from its latest response, names
     mapped by group and position-paired values cleaned."""
-    w = Window.partitionBy("code", "date", "group_no").orderBy(F.desc("fetched_at"), F.desc("response_id"))
-    latest = ok_responses.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1)
+    latest = _latest_responses(ok_responses)
+    by_name = {}
+    for g, names in INDICATOR_GROUPS.items():
+        for vendor, column in names:
+            by_name[column] = (g, vendor)
     pairs = F.arrays_zip(F.col("indicators").alias("n"), F.col("indicator_values").alias("v"))
-    cols = []
-    for column in INDICATOR_COLUMNS:
-        per_group = None
-        for g, names in INDICATOR_GROUPS.items():
-            for vendor, target in names:
-                if target == column:
-                    expr = F.when(F.col("group_no") == g, _indicator_value(F.col("_pairs"), vendor, column))
-                    per_group = expr
-        cols.append(per_group.alias(column))
-    return latest.withColumn("_pairs", pairs).select("code", "date", "group_no", *cols)
+    cols = [F.when(F.col("group_no") == by_name[c][0], _indicator_value(pairs, by_name[c][1], c)).alias(c)
+            for c in INDICATOR_COLUMNS]
+    return latest.select("code", "date", "group_no", *cols)
 
 
 def merge_groups(wide: DataFrame) -> DataFrame:
-    """Inner join of the three groups on (code, date)."""
-    parts = []
-    for g in (1, 2, 3):
-        names = [col for _, col in INDICATOR_GROUPS[g]]
-        parts.append(wide.where(F.col("group_no") == g).select("code", "date", *names))
-    merged = parts[0].join(parts[1], ["code", "date"]).join(parts[2], ["code", "date"])
-    return merged.select("code", "date", *INDICATOR_COLUMNS)
+    """The three groups of each (code, date) in one row; pairs missing a
+    group are left out.  One conditional aggregation instead of two joins."""
+    group_of = {col: g for g, names in INDICATOR_GROUPS.items() for _, col in names}
+    values = [F.max_by(F.col(c), F.when(F.col("group_no") == group_of[c], F.lit(1))).alias(c)
+              for c in INDICATOR_COLUMNS]
+    merged = wide.groupBy("code", "date").agg(
+        F.count_distinct("group_no").alias("_groups"), *values)
+    return merged.where(F.col("_groups") == 3).select("code", "date", *INDICATOR_COLUMNS)
 
 
 # ---------------------------------------------------------------- feed B

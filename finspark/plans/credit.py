@@ -348,3 +348,9 @@ SELECT b.account_id, CAST(m.month AS INTEGER) AS month,
   CASE WHEN isnan(b.Loan_Amount) THEN NULL ELSE b.Loan_Amount END AS loan_amount, b.label
 FROM behaviour b CROSS JOIN m
 """
+
+
+def behaviour_features_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All 39 features as of every month 1..12, for tracking how accounts'
+    risk profiles move over the year (trailing windows over the long panel)."""
+    return B.features_by_month(B.months_to_long(behaviour(spark, data_dir)))

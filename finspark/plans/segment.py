@@ -53,6 +53,16 @@ def loans_dedup_first(spark: SparkSession, data_dir: str) -> DataFrame:
     return dedup_first(loans(spark, data_dir))
 
 
+def deduped_columns(spark: SparkSession, data_dir: str, extra: list[str]) -> DataFrame:
+    """De-duplicated loans carrying only the key, ``row_id`` and ``extra``
+    columns, so the scan and the shuffle read nothing else."""
+    cols = ["row_id", *DEDUP_KEY, *[c for c in extra if c not in DEDUP_KEY]]
+    return dedup_first(loans(spark, data_dir).select(*cols))
+
+
+ROLLUP_INPUT = ["CUST_ID", "Loan_Type", "Loan_Term", "Loan_Amt", "Undisbursed_Amt", "Interest_Rate"]
+
+
 def clean(df: DataFrame) -> DataFrame:
     return df.fillna(9, FILL_NINE).drop(*DROPPED)
 
@@ -103,7 +113,7 @@ def rollup(deduped: DataFrame) -> DataFrame:
 
 def customer_loan_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-customer loan aggregates."""
-    return rollup(loans_dedup_first(spark, data_dir))
+    return rollup(deduped_columns(spark, data_dir, ROLLUP_INPUT))
 
 
 def _ratio(num, den):
@@ -124,7 +134,7 @@ def customer_loan_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's loans as a list ordered by row_id."""
     fields = ["row_id", "Loan_Type", "Loan_Term", "Start_Date", "End_Date", "Loan_Amt", "Undisbursed_Amt",
               "Interest_Rate"]
-    lists = loans_dedup_first(spark, data_dir).groupBy("CUST_ID").agg(
+    lists = deduped_columns(spark, data_dir, fields).groupBy("CUST_ID").agg(
         F.sort_array(F.collect_list(F.struct(*fields))).alias("loans"))
     return lists.select("CUST_ID", F.size("loans").cast("int").alias("n_loans"), "loans")
 
@@ -154,7 +164,7 @@ def scaled_rollup(deduped: DataFrame) -> DataFrame:
 
 def rollup_min_max_scale(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nine aggregates scaled to [0, 1]; counts and ratios unscaled."""
-    return scaled_rollup(loans_dedup_first(spark, data_dir))
+    return scaled_rollup(deduped_columns(spark, data_dir, ROLLUP_INPUT))
 
 
 def _as_text(col: str):

@@ -70,15 +70,17 @@ _SHIPPED: set[str] = set()
 
 
 def ship_package(spark: SparkSession) -> None:
-    """Make ``finspark`` importable in Python workers (once per context).
+    """Make ``finspark`` importable in Python workers of a local session.
 
     Grouped pandas functions are pickled by reference to this package, so
-    executors need it on their path; this zips the package and adds it with
-    ``addPyFile``, Spark's standard way of shipping Python code.
+    workers need it on their path.  A local session gets the package zipped
+    and added with ``addPyFile``; on a cluster, ship it at submit time
+    (``spark-submit --py-files finspark.zip`` or an installed wheel), so no
+    machine-local folder is involved.
     """
     sc = spark.sparkContext
     key = sc.applicationId
-    if key in _SHIPPED:
+    if key in _SHIPPED or not sc.master.startswith("local"):
         return
     import shutil
 

@@ -152,3 +152,17 @@ def test_correlations_match_numpy(spark, sf):
     both = feats[[a, b]].dropna()
     assert got[key]["n"] == len(both)
     assert got[key]["corr"] == pytest.approx(np.corrcoef(both[a], both[b])[0, 1], rel=1e-9)
+
+
+def test_features_by_month_agree_at_the_latest_month(spark, sf):
+    by_month = C.behaviour_features_by_month(spark, sf)
+    latest = by_month.where(F.col("month") == 12).drop("month")
+    table = C.features(spark, sf)
+    cols = table.columns
+    a = sorted(map(tuple, latest.select(*cols).collect()), key=lambda r: r[0])
+    b = sorted(map(tuple, table.collect()), key=lambda r: r[0])
+    assert len(a) == len(b)
+    for x, y in zip(a, b):
+        for u, v in zip(x, y):
+            assert (u is None and v is None) or u == pytest.approx(v, rel=1e-9, abs=1e-12)
+    assert by_month.count() == 12 * table.count()
