@@ -145,10 +145,14 @@ def documents_long(parsed: DataFrame) -> DataFrame:
 
 
 def latest_documents(parsed: DataFrame) -> DataFrame:
-    """Each code's latest ok document (by landed_at, then file_name)."""
+    """Each code's latest ok document (by landed_at, then file_name).
+
+    The choice is made on the small columns only (``max_by`` per code) and
+    applied with a semi-join, so parsed documents are never shuffled by a
+    window."""
     ok = parsed.where(F.col("status") == "ok")
-    w = Window.partitionBy("code").orderBy(F.desc("landed_at"), F.desc("file_name"))
-    return ok.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
+    latest = ok.groupBy("code").agg(F.max_by("file_name", F.struct("landed_at", "file_name")).alias("file_name"))
+    return ok.join(latest, ["code", "file_name"], "left_semi")
 
 
 def _metric_value(column: str) -> Column:

@@ -15,7 +15,7 @@ from finspark.operators import calendar as CAL
 from finspark.operators import statements as ST
 from finspark.operators.loads import LoadState, audit_rows, simulate_queues
 from finspark.operators.tables import keyed_union, read_latest, write_version
-from finspark.session import work_dir
+from finspark.session import spread, work_dir
 from finspark.sources.files import read_csv, write_csv
 from finspark.sources.tables import read_table
 
@@ -250,7 +250,7 @@ def facts_csv_export(spark: SparkSession, data_dir: str, path: str | None = None
 # ---------------------------------------------------------------- feed B: statement documents
 
 def parsed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ST.parse_documents(_t(spark, data_dir, "statement_docs"))
+    return ST.parse_documents(spread(_t(spark, data_dir, "statement_docs")))
 
 
 def staged_folder_read(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -264,7 +264,7 @@ def statement_docs_parse(spark: SparkSession, data_dir: str, quarantine: str | N
     """Parse status of every landed document; unusable ones are written to
     a quarantine table."""
     docs = _t(spark, data_dir, "statement_docs")
-    parsed = ST.parse_documents(docs)
+    parsed = ST.parse_documents(spread(docs))
     path = quarantine or work_dir(spark, "statement_quarantine")
     docs.join(parsed.where(F.col("status") != "ok").select("file_name", "status"), "file_name") \
         .write.mode("overwrite").parquet(path)
@@ -335,7 +335,7 @@ def run_feed_b(spark: SparkSession, data_dir: str, state_dir: str, today: date |
     if start > today:
         return spark.createDataFrame([], TARGET_B)
     items = _pending(state, spark, data_dir, start, today, FEED_B_LAG).persist()
-    parsed = parsed_documents(spark, data_dir)
+    parsed = parsed_documents(spark, data_dir).where(F.col("status") == "ok").persist()
     windows = document_windows(parsed)
     wide = ST.statements_to_wide(ST.documents_long(parsed.where(F.col("status") == "ok")),
                                  keys=("file_name", "code"))
@@ -354,6 +354,7 @@ def run_feed_b(spark: SparkSession, data_dir: str, state_dir: str, today: date |
     state.append_audit(audit_rows(this_run, len(FACTS_B.fields), SUCCESS_STATE))
     state.advance(today)
     items.unpersist()
+    parsed.unpersist()
     return this_run
 
 

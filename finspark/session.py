@@ -90,3 +90,11 @@ def ship_package(spark: SparkSession) -> None:
                                   root_dir=os.path.dirname(package_dir), base_dir="finspark")
     sc.addPyFile(archive)
     _SHIPPED.add(key)
+
+
+def spread(df, min_partitions: int | None = None):
+    """Repartition a DataFrame that comes from too few input splits, so
+    CPU-heavy per-row work (JSON parsing, explodes) uses every core.  A no-op
+    when the scan already has enough splits, as large inputs do."""
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
