@@ -358,7 +358,7 @@ def dice_rounds(spark: SparkSession, data_dir: str) -> DataFrame:
     return settle_rounds(game_events(messages(spark, data_dir)))
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB), for tests
+# ---------------------------------------------------------------- expected results as DuckDB SQL, for tests
 
 EVENT_KINDS_SQL = """
 WITH e AS (SELECT DISTINCT ON (seq) * FROM chat_events ORDER BY seq)

@@ -245,7 +245,7 @@ def feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     return pearson(features(spark, data_dir), B.FEATURES)
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB), for tests
+# ---------------------------------------------------------------- expected results as DuckDB SQL, for tests
 # Stated independently of the expressions above: the panel is unpivoted to
 # one row per account, month (and flag), and windows become FILTER clauses.
 

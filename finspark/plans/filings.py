@@ -372,7 +372,7 @@ def load_audit_record(spark: SparkSession, data_dir: str, state_dir: str | None
     return spark.read.parquet(state.audit).select("date", "size", "state")
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB), for tests
+# ---------------------------------------------------------------- expected results as DuckDB SQL, for tests
 
 EXCHANGE_SYMBOLS_SQL = """
 SELECT code, CASE WHEN regexp_full_match(code, '[0-9]{6}\\.[A-Za-z]{2}')

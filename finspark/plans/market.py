@@ -259,7 +259,7 @@ def fair_value_trade_ledger(spark: SparkSession, data_dir: str, out_path: str |
                       "nCapital")
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB), for tests
+# ---------------------------------------------------------------- expected results as DuckDB SQL, for tests
 
 _LINES_SQL = ", ".join(
     f"CASE WHEN isnan({c}) THEN NULL ELSE {c} END * f_factor AS {c}_f" for c in VALUE_LINES)

@@ -337,7 +337,7 @@ def cluster_silhouette(spark: SparkSession, data_dir: str) -> DataFrame:
     return out
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB), for tests
+# ---------------------------------------------------------------- expected results as DuckDB SQL, for tests
 
 LOANS_DEDUP_FIRST_SQL = """
 SELECT * FROM loans

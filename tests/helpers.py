@@ -1,4 +1,4 @@
-"""Comparison helpers: DuckDB reference SQL over the same Parquet tables."""
+"""Comparison helpers: expected results as DuckDB SQL over the same Parquet tables."""
 
 from __future__ import annotations
 

@@ -36,6 +36,7 @@ def _docs(spark, bodies):
     return spark.createDataFrame(rows, "file_name string, landed_at timestamp, body string")
 
 
+# A statement document made up for the test (vendor-style names and markers).
 GOLDEN = {"financials": {"quarterly": {
     "Fiscal Year": ["2020-02", "2020-06"], "Preliminary": [0, 0],
     "balance": {"Common Stock": ["12.5", "0"]},
@@ -67,6 +68,7 @@ def test_quarter_end(spark):
 
 
 def test_indicator_pairs_tolerate_short_and_reordered_lists(spark):
+    # a made-up response: names padded and reordered, one value missing
     rows = [(1, "600000.SH", date(2020, 3, 31), None, 3, 0, [" PETTM", "CFOTTM", "CFITTM"], ["12.5", "None"])]
     df = spark.createDataFrame(rows, "response_id long, code string, date date, fetched_at timestamp, "
                                      "group_no int, error_code int, indicators array<string>, "

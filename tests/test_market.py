@@ -16,7 +16,8 @@ def test_adjusted_lines_and_crossovers_match_sql(spark, request, which):
 
 
 def _golden_series(spark):
-    """The eight-bar case: price_f and line per bar, price twice price_f."""
+    """The eight-bar case, made up for the test: price_f and line per bar,
+    price twice price_f."""
     closes = [9, 11, 13, 12, 15, 13, 11, 12]
     lines = [10, 10, 10, 14, 14, 14, 10, 13]
     start = date(2020, 1, 1)
