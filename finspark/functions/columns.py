@@ -75,3 +75,9 @@ def split_group_sender(sender, content) -> tuple[Column, Column]:
         .otherwise(F.lit(""))
     body = F.when(is_group & (pos > 0), c.substr(pos + 2, F.length(c))).otherwise(c)
     return member, body
+
+
+def utc_date(ts) -> Column:
+    """Calendar date of a timestamp in UTC, whatever the session time zone
+    (computed from epoch microseconds)."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(_c(ts)) / F.lit(86_400_000_000)).cast("int"))

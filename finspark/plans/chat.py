@@ -272,13 +272,14 @@ def message_documents(envelopes: DataFrame) -> DataFrame:
 
 
 def message_batches_json(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
-    """JSON documents of message envelopes, written as text files."""
+    """JSON documents of message envelopes, written as JSON-lines text files
+    (one file per task of the batch) and read back."""
     from finspark.session import work_dir
 
     docs = message_documents(unique_envelopes(chat_events(spark, data_dir).where(F.col("type") == 202)))
     path = out_path or work_dir(spark, "message_batches")
-    docs.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    docs.write.mode("overwrite").json(path)
+    return spark.read.schema("seq long, port int, doc string").json(path)
 
 
 # ---------------------------------------------------------------- dice game

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from finspark.functions.columns import exchange_symbol
+from finspark.functions.columns import exchange_symbol, utc_date
 from finspark.operators import calendar as CAL
 from finspark.operators import statements as ST
 from finspark.operators.loads import LoadState, audit_rows, simulate_queues
@@ -161,7 +161,7 @@ def indicator_groups_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_watermark(spark: SparkSession, data_dir: str) -> DataFrame:
     """Latest day with successful responses and how many there were."""
     ok = _t(spark, data_dir, "indicator_responses").where(F.col("error_code") == 0) \
-        .select(F.to_date("fetched_at").alias("d"))
+        .select(utc_date("fetched_at").alias("d"))
     per_day = ok.groupBy("d").agg(F.count(F.lit(1)).alias("n"))
     top = per_day.agg(F.max_by(F.struct("d", "n"), "d").alias("t"))
     return top.select(F.col("t.d").alias("watermark"), F.coalesce(F.col("t.n"), F.lit(0)).cast("long").alias("n_responses"))
@@ -316,7 +316,7 @@ def document_windows(parsed: DataFrame) -> DataFrame:
     the end of the day: ``(code, file_name, valid_from, valid_to)``."""
     from pyspark.sql import Window
 
-    ok = parsed.where(F.col("status") == "ok").withColumn("day", F.to_date("landed_at"))
+    ok = parsed.where(F.col("status") == "ok").withColumn("day", utc_date("landed_at"))
     per_day = ok.groupBy("code", "day").agg(F.max_by("file_name", F.struct("landed_at", "file_name")).alias("file_name"))
     w = Window.partitionBy("code").orderBy("day")
     return per_day.select("code", "file_name", F.col("day").alias("valid_from"),

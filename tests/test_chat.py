@@ -109,3 +109,15 @@ def test_streams_equal_batch_across_batches_and_restart(spark, sf):
                      C.latest_responses(spark, sf).collect(), [0])
     assert_same_rows(spark.read.schema(S.SETTLE_SCHEMA).parquet(outs["dice"]), C.dice_rounds(spark, sf).collect(),
                      [0, 2, 3])
+
+
+def test_message_documents_parse_back(spark, sf):
+    import json
+    docs = C.message_batches_json(spark, sf)
+    flat = C.chat_messages_flat(spark, sf)
+    assert docs.count() >= flat.select("seq").distinct().count()
+    sample = docs.orderBy("seq").first()
+    parsed = json.loads(sample["doc"])
+    assert parsed["port"] == sample["port"] and isinstance(parsed["messages"], list)
+    raw = [r for r in flat.where(F.col("seq") == sample["seq"]).orderBy("msg_index").collect()]
+    assert [m["wxidFrom"] for m in parsed["messages"]] == [r["sender"] for r in raw]

@@ -162,3 +162,15 @@ def test_csv_export_round_trip(spark, sf):
         if f.endswith(".csv"):
             lines = open(os.path.join(path, f), encoding="utf-8").read().splitlines()
             assert sum(line.startswith("code,date,") for line in lines) == 1
+
+
+def test_utc_date_ignores_session_zone(spark):
+    from datetime import datetime, timezone
+    from finspark.functions.columns import utc_date
+    df = spark.createDataFrame([(datetime(2020, 1, 1, 23, 30, tzinfo=timezone.utc),)], "ts timestamp")
+    old = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "Asia/Shanghai")
+        assert df.select(utc_date("ts")).first()[0] == date(2020, 1, 1)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
