@@ -153,13 +153,14 @@ def fit_bins(long: DataFrame, max_bins: int = 5, min_share: float = 0.05, monoto
     return counts.groupBy("feature").applyInPandas(_binner(max_bins, min_share, monotone), BIN_SCHEMA)
 
 
-def cuts_of(bins: DataFrame) -> dict[str, list[float]]:
-    """Final cut points per feature from a ``fit_bins`` result (small)."""
-    out: dict[str, list[float]] = {}
-    for r in bins.where((F.col("bin") >= 0) & F.col("upper").isNotNull()).orderBy("feature", "bin").collect():
-        out.setdefault(r["feature"], []).append(r["upper"])
-    for r in bins.select("feature").distinct().collect():
-        out.setdefault(r["feature"], [])
+def cuts_of(bins) -> dict[str, list[float]]:
+    """Final cut points per feature from a ``fit_bins`` result (a DataFrame
+    or its collected rows; features x at most five bins)."""
+    rows = bins.collect() if hasattr(bins, "collect") else bins
+    out: dict[str, list[float]] = {r["feature"]: [] for r in rows}
+    for r in sorted(rows, key=lambda r: (r["feature"], r["bin"])):
+        if r["bin"] >= 0 and r["upper"] is not None:
+            out[r["feature"]].append(r["upper"])
     return out
 
 

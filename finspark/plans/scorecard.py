@@ -302,9 +302,9 @@ def monotone_bins(spark: SparkSession, data_dir: str) -> DataFrame:
     assigned to them counted per bin."""
     names = sorted(numeric_features(spark, data_dir))
     long = _numeric_long(spark, data_dir, names)
-    bins = CM.fit_bins(long, 5, 0.05, monotone=True)
-    cuts = CM.cuts_of(bins)
-    limits = {r["feature"]: r["max_bins"] for r in bins.select("feature", "max_bins").distinct().collect()}
+    fitted = CM.fit_bins(long, 5, 0.05, monotone=True).collect()
+    cuts = CM.cuts_of(fitted)
+    limits = {r["feature"]: r["max_bins"] for r in fitted}
     assigned = long.withColumn("bin", CM.interval_bin(F.col("value"), CM._cut_map(cuts)[F.col("feature")]))
     counts = bin_counts(assigned, "bin")
     limit = F.create_map(*[x for f, m in limits.items() for x in (F.lit(f), F.lit(m))])
@@ -362,7 +362,7 @@ def develop(train: DataFrame, report: dict | None = None) -> Scorecard:
     report = report if report is not None else {}
     others = [f for f in B.FEATURES if f not in C.MERGE_RULES]
     long = unpivot_features(train, others, ["label"], "double")
-    fitted = CM.fit_bins(long, 5, 0.05, monotone=True)
+    fitted = CM.fit_bins(long, 5, 0.05, monotone=True).collect()
     bins: dict[str, dict] = {f: {"kind": "rules", "rules": [list(r) for r in rules]} for f, rules in C.MERGE_RULES.items()}
     for f, cuts in CM.cuts_of(fitted).items():
         bins[f] = {"kind": "cuts", "cuts": cuts}
