@@ -56,7 +56,7 @@ def loans_dedup_first(spark: SparkSession, data_dir: str) -> DataFrame:
 def deduped_columns(spark: SparkSession, data_dir: str, extra: list[str]) -> DataFrame:
     """De-duplicated loans carrying only the key, ``row_id`` and ``extra``
     columns, so the scan and the shuffle read nothing else."""
-    cols = ["row_id", *DEDUP_KEY, *[c for c in extra if c not in DEDUP_KEY]]
+    cols = ["row_id", *DEDUP_KEY, *[c for c in extra if c not in DEDUP_KEY and c != "row_id"]]
     return dedup_first(loans(spark, data_dir).select(*cols))
 
 

@@ -77,3 +77,12 @@ def test_segments_are_a_kmeans_fixed_point_and_silhouette_exact(spark, sf):
         s.append((b - a) / max(a, b))
     assert got["silhouette"] == pytest.approx(np.mean(s), abs=1e-9)
     assert got["n_customers"] == len(x) and got["n_clusters"] == 3
+
+
+def test_loan_lists_are_ordered_and_complete(spark, sf):
+    lists = SG.customer_loan_lists(spark, sf)
+    deduped = SG.loans_dedup_first(spark, sf)
+    assert lists.agg(F.sum("n_loans")).first()[0] == deduped.count()
+    for r in lists.limit(20).collect():
+        ids = [x["row_id"] for x in r["loans"]]
+        assert ids == sorted(ids) and len(ids) == r["n_loans"]
