@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from finspark.functions.columns import split_group_sender
 from finspark.operators.ranking import running_counts
+from finspark.session import ensure_checkpoint_dir
 from finspark.sources.tables import read_table
 
 # Envelope type codes and their names.
@@ -324,6 +325,7 @@ def settle_rounds(events: DataFrame, cut_lineage: bool = True) -> DataFrame:
     pos = F.struct("seq", "msg_index")
     ev = events.withColumn("pos", pos)
     if cut_lineage:
+        ensure_checkpoint_dir(ev.sparkSession)
         ev = ev.checkpoint(eager=True)
     admins = (ev.where(F.col("event") == "trigger").groupBy("group_id")
               .agg(F.min_by("member", "pos").alias("admin"), F.min("pos").alias("trigger_pos")))

@@ -218,10 +218,10 @@ def trade_compound_capital(spark: SparkSession, data_dir: str) -> DataFrame:
                                                   "capital_at_exit")
 
 
-def ledger(series: DataFrame) -> DataFrame:
+def ledger(series: DataFrame, trades: DataFrame | None = None) -> DataFrame:
     """The twelve-column ledger: one entry row per trade and one exit row per
-    closed trade."""
-    trades = TR.match_trades(series).persist()
+    closed trade (``trades`` may be passed in already matched and cached)."""
+    trades = trades if trades is not None else TR.match_trades(series)
     returns = TR.trade_returns(trades)
     risk = TR.trade_risk(trades, returns, series)
     wl = TR.trade_win_loss(trades)
@@ -251,7 +251,10 @@ def fair_value_trade_ledger(spark: SparkSession, data_dir: str, out_path: str |
     """The ledger for every stock and all seven value lines, written
     partitioned by line and read back."""
     path = out_path or work_dir(spark, "ledger")
-    ledger(line_series(prices(spark, data_dir))).write.mode("overwrite").partitionBy("line").parquet(path)
+    series = line_series(prices(spark, data_dir))
+    trades = TR.match_trades(series).persist()
+    ledger(series, trades).write.mode("overwrite").partitionBy("line").parquet(path)
+    trades.unpersist()
     out = spark.read.parquet(path)
     return out.select("code", "line", "trade_no", "side", "date", "TradeType", "nTradePrice",
                       "nExpectedStopLoss_r", "nTradeProfit_r", "nTradeProfitAnaly_r",
