@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from finspark.session import ensure_checkpoint_dir
+
 
 def running_counts(counts: DataFrame, group: str, order: str, cols: list[str],
                    partitions: int | None = None) -> DataFrame:
@@ -59,6 +61,10 @@ def ks_ar(scored: DataFrame, score: str, label: str = "label", group: str | None
               .groupBy(g, score)
               .agg(F.sum(F.when(F.col(label) == 1, 1).otherwise(0)).cast("long").alias("n_bad"),
                    F.sum(F.when(F.col(label) == 0, 1).otherwise(0)).cast("long").alias("n_good")))
+    # The counts feed the range sampling, the running sums and the totals:
+    # checkpoint them once instead of recomputing the input three times.
+    ensure_checkpoint_dir(counts.sparkSession)
+    counts = counts.checkpoint(eager=True)
     cum = running_counts(counts, g, score, ["n_bad", "n_good"], partitions)
     totals = counts.groupBy(g).agg(F.sum("n_bad").alias("B"), F.sum("n_good").alias("G"))
     stats = (cum.join(totals, g)

@@ -101,12 +101,13 @@ def indicators_wide(ok_responses: DataFrame) -> DataFrame:
 
 def merge_groups(wide: DataFrame) -> DataFrame:
     """The three groups of each (code, date) in one row; pairs missing a
-    group are left out.  One conditional aggregation instead of two joins."""
+    group are left out.  One conditional aggregation instead of two joins
+    (``wide`` has one row per code, date and group, so a count of 3 means
+    all three groups are present)."""
     group_of = {col: g for g, names in INDICATOR_GROUPS.items() for _, col in names}
     values = [F.max_by(F.col(c), F.when(F.col("group_no") == group_of[c], F.lit(1))).alias(c)
               for c in INDICATOR_COLUMNS]
-    merged = wide.groupBy("code", "date").agg(
-        F.count_distinct("group_no").alias("_groups"), *values)
+    merged = wide.groupBy("code", "date").agg(F.count(F.lit(1)).alias("_groups"), *values)
     return merged.where(F.col("_groups") == 3).select("code", "date", *INDICATOR_COLUMNS)
 
 
