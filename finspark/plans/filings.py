@@ -215,7 +215,9 @@ def run_feed_a(spark: SparkSession, data_dir: str, state_dir: str, today: date |
     if start > today:
         return spark.createDataFrame([], TARGET_A)
     items = _pending(state, spark, data_dir, start, today, FEED_A_LAG)
-    facts = ST.merge_groups(indicator_wide(spark, data_dir))
+    split = ST.split_responses(_t(spark, data_dir, "indicator_responses"))
+    state.quarantine_rows(split.where(F.col("status") == "failed"), "response_id")
+    facts = ST.merge_groups(ST.indicators_wide(split.where(F.col("status") == "ok")))
     keys = facts.select("code", F.col("date").alias("report_date"), F.lit(True).alias("loadable"))
     flagged = items.join(keys, ["code", "report_date"], "left").fillna(False, ["loadable"]).persist()
     loads = simulate_queues(flagged, start, today, cap)
@@ -335,7 +337,11 @@ def run_feed_b(spark: SparkSession, data_dir: str, state_dir: str, today: date |
     if start > today:
         return spark.createDataFrame([], TARGET_B)
     items = _pending(state, spark, data_dir, start, today, FEED_B_LAG).persist()
-    parsed = parsed_documents(spark, data_dir).where(F.col("status") == "ok").persist()
+    docs = _t(spark, data_dir, "statement_docs")
+    all_parsed = ST.parse_documents(spread(docs))
+    state.quarantine_rows(docs.join(all_parsed.where(F.col("status") != "ok").select("file_name", "status"),
+                                    "file_name"), "file_name")
+    parsed = all_parsed.where(F.col("status") == "ok").persist()
     windows = document_windows(parsed)
     wide = ST.statements_to_wide(ST.documents_long(parsed.where(F.col("status") == "ok")),
                                  keys=("file_name", "code"))

@@ -9,6 +9,8 @@ task before the shuffle.
 
 from __future__ import annotations
 
+import json
+
 import numpy as np
 import pandas as pd
 from pyspark.ml.clustering import KMeans
@@ -314,16 +316,19 @@ def silhouette(vectors: DataFrame, clusters: DataFrame, sample: int = SILHOUETTE
 
 def borrower_segmentation(spark: SparkSession, data_dir: str, out_path: str | None = None,
                           report: dict | None = None) -> DataFrame:
-    """Three k-means segments of borrowers, written as the segment table;
-    the elbow costs and the silhouette go into ``report`` when given."""
+    """Three k-means segments of borrowers, written as the segment table.
+    The elbow costs (k = 2..6) and the silhouette are reported: written as a
+    small JSON table beside the segments, and put into ``report`` when given."""
     vectors = segmentation_features(spark, data_dir).persist()
     clusters = assign_clusters(vectors)
     path = out_path or work_dir(spark, "segments")
     clusters.write.mode("overwrite").parquet(path)
     segments = spark.read.parquet(path)
-    if report is not None:
-        report["elbow"] = [tuple(r) for r in elbow(vectors).collect()]
-        report["silhouette"] = silhouette(vectors, segments).first()["silhouette"]
+    report = report if report is not None else {}
+    report["elbow"] = [tuple(r) for r in elbow(vectors).collect()]
+    report["silhouette"] = silhouette(vectors, segments).first()["silhouette"]
+    spark.createDataFrame([(json.dumps(report),)], "report string").coalesce(1) \
+        .write.mode("overwrite").json(path.rstrip("/") + "_report")
     vectors.unpersist()
     return segments
 

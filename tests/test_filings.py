@@ -174,3 +174,16 @@ def test_utc_date_ignores_session_zone(spark):
         assert df.select(utc_date("ts")).first()[0] == date(2020, 1, 1)
     finally:
         spark.conf.set("spark.sql.session.timeZone", old)
+
+
+def test_loads_quarantine_unusable_inputs(spark, sf):
+    root = tempfile.mkdtemp(prefix="load-q-")
+    FL.run_feed_a(spark, sf, root)
+    state = LoadState(spark, root)
+    failed = spark.read.parquet(state.quarantine)
+    expected = FL.indicator_response_split(spark, sf).where(F.col("status") == "failed").count()
+    assert failed.count() == expected and failed.select("response_id").distinct().count() == expected
+    root_b = tempfile.mkdtemp(prefix="load-qb-")
+    FL.run_feed_b(spark, sf, root_b)
+    bad = spark.read.parquet(LoadState(spark, root_b).quarantine)
+    assert bad.count() == FL.statement_docs_parse(spark, sf).where(F.col("status") != "ok").count()
