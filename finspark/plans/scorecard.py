@@ -410,10 +410,11 @@ def scorecard_development(spark: SparkSession, data_dir: str, out_dir: str | Non
     model_path = os.path.join(out, "model")
     card.save(spark, model_path)
     card = Scorecard.load(spark, model_path)
-    for name, part in (("train", train), ("test", test)):
-        scored = card.transform(part, keep=("account_id", "label"))
-        row = evaluate(scored).first()
-        report[f"ks_ar_{name}"] = row.asDict() if row else None
+    both = (card.transform(train, keep=("account_id", "label")).withColumn("part", F.lit("train"))
+            .unionByName(card.transform(test, keep=("account_id", "label")).withColumn("part", F.lit("test"))))
+    for row in ks_ar(both, "log_odds", group="part").collect():
+        passed = row["ks"] is not None and row["ar"] is not None and row["ks"] > PASS_LEVEL and row["ar"] > PASS_LEVEL
+        report[f"ks_ar_{row['part']}"] = {"n": row["n"], "ks": row["ks"], "ar": row["ar"], "passed": passed}
     spark.createDataFrame([(json.dumps(report, default=str),)], "report string").coalesce(1) \
         .write.mode("overwrite").json(os.path.join(out, "report"))
     return card.transform(test)

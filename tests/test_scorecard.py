@@ -100,3 +100,11 @@ def test_saved_scorecard_scores_identically(spark, sf):
     twice = SC.scorecard_scoring(spark, sf, model_path=f"{out}/model")
     assert sorted(scored.collect()) == sorted(twice.collect())
     assert scored.count() == 500
+
+
+def test_development_report_has_screens_and_both_evaluations(spark, sf):
+    out = tempfile.mkdtemp(prefix="card-report-")
+    report = {}
+    SC.scorecard_development(spark, sf, out_dir=out, report=report).count()
+    assert set(report) >= {"iv", "correlation", "vif", "terms", "ks_ar_train", "ks_ar_test"}
+    assert report["ks_ar_train"]["n"] + report["ks_ar_test"]["n"] == 500
