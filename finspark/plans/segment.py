@@ -179,10 +179,9 @@ def category_levels(cleaned: DataFrame) -> list[tuple[str, str]]:
     pairs = cleaned.select(F.explode(F.array(*[F.struct(F.lit(a).alias("a"), _as_text(a).alias("l"))
                                                for a in CATEGORICAL])).alias("p")) \
         .select("p.a", "p.l").where(F.col("l").isNotNull()).distinct()
-    n = pairs.count()
-    if n > MAX_LEVELS:
-        raise ValueError(f"{n} categorical levels exceed the encoding bound {MAX_LEVELS}")
-    rows = pairs.collect()
+    rows = pairs.limit(MAX_LEVELS + 1).collect()
+    if len(rows) > MAX_LEVELS:
+        raise ValueError(f"more than {MAX_LEVELS} categorical levels; the encoding is bounded by that")
     by_attr = {a: sorted({r["l"] for r in rows if r["a"] == a}, key=lambda s: s.encode("utf-8")) for a in CATEGORICAL}
     return [(a, lvl) for a in CATEGORICAL for lvl in by_attr[a]]
 
