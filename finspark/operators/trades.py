@@ -105,6 +105,31 @@ def match_trades(series: DataFrame) -> DataFrame:
     return bars.groupBy("code", "line").applyInPandas(_match_series, TRADE_SCHEMA)
 
 
+def closed_trade_measures(trades: DataFrame) -> DataFrame:
+    """Return, expected stop loss, cumulative bars, annualised return,
+    running win rate, running gain-to-loss and price range of every closed
+    trade, in one projection of running windows over ``(code, line)``,
+    the partitioning the matcher's output already has (no shuffle)."""
+    closed = trades.where(F.col("exit_date").isNotNull())
+    w = (Window.partitionBy("code", "line").orderBy("trade_no")
+         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    ret = F.col("exit_price") / F.col("entry_price") - 1
+    cum = F.sum("bars_held").over(w).cast("int")
+    amount = F.col("capital_at_exit") - F.col("capital_at_entry")
+    wins = F.sum(F.when(F.col("win_rule"), 1).otherwise(0)).over(w)
+    profit = F.sum(F.when(F.col("win_rule"), amount).otherwise(0.0)).over(w)
+    loss = F.sum(F.when(F.col("loss_rule"), amount).otherwise(0.0)).over(w)
+    low, high = F.col("low_at_exit"), F.col("high_at_exit")
+    return closed.select(
+        "code", "line", "trade_no", ret.alias("ret"),
+        (F.col("stop") / F.col("entry_price") - 1).alias("expected_stop_loss"), cum.alias("cum_bars"),
+        (wins / F.count(F.lit(1)).over(w)).alias("win_rate"),
+        F.when(loss == 0, F.lit(0.0)).otherwise(-profit / loss).alias("gain_loss"),
+        F.when(low != 0, (high - low) / low).alias("price_range"),
+        "exit_date", "exit_type", "exit_price", "capital_at_exit",
+    ).withColumn("annualised", F.pow(1 + F.col("ret"), F.lit(float(ANNUAL_BARS)) / F.col("cum_bars")) - 1)
+
+
 def trade_returns(trades: DataFrame) -> DataFrame:
     """Return, expected stop loss and annualised return of closed trades;
     annualising uses bars held summed over this and earlier closed trades."""

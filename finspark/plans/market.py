@@ -222,10 +222,8 @@ def ledger(series: DataFrame, trades: DataFrame | None = None) -> DataFrame:
     """The twelve-column ledger: one entry row per trade and one exit row per
     closed trade (``trades`` may be passed in already matched and cached)."""
     trades = trades if trades is not None else TR.match_trades(series)
-    returns = TR.trade_returns(trades)
-    risk = TR.trade_risk(trades, returns, series)
-    wl = TR.trade_win_loss(trades)
-    rng = TR.trade_price_range(trades)
+    measures = TR.closed_trade_measures(trades)
+    risk = TR.trade_risk(trades, measures.select("code", "line", "trade_no", "annualised"), series)
     key = ["code", "line", "trade_no"]
     zero = F.lit(0.0)
     entries = trades.select(
@@ -235,8 +233,7 @@ def ledger(series: DataFrame, trades: DataFrame | None = None) -> DataFrame:
         zero.alias("nTradeProfit_r"), zero.alias("nTradeProfitAnaly_r"), zero.alias("nTradeProfitVolatility_r"),
         zero.alias("nSharpe_r"), zero.alias("nWin_r"), zero.alias("nGainLoss_r"), zero.alias("nMaxDrawdown_r"),
         F.col("capital_at_entry").alias("nCapital"))
-    exits = (trades.where(F.col("exit_date").isNotNull())
-             .join(returns, key).join(risk, key).join(wl, key).join(rng, key)
+    exits = (measures.join(risk, key, "left")
              .select(*key, F.lit("exit").alias("side"), F.col("exit_date").alias("date"),
                      F.col("exit_type").alias("TradeType"), F.col("exit_price").alias("nTradePrice"),
                      zero.alias("nExpectedStopLoss_r"), F.col("ret").alias("nTradeProfit_r"),
