@@ -426,3 +426,34 @@ SELECT seq, msg_index, port, event_time, sender, m.wxidTo AS recipient, m.type A
        m.file AS file, m.overview AS overview, m.imageOverview.imageSize AS image_size
 FROM s
 """
+
+KEYWORD_ROUTES_SQL = f"""
+WITH f AS ({CHAT_MESSAGES_FLAT_SQL})
+SELECT seq, msg_index, sender,
+       CASE WHEN contains(body, '在吗') THEN 'away_notice' WHEN contains(body, '图') THEN 'send_image'
+            ELSE 'chatbot_reply' END AS route
+FROM f WHERE kind = 'text' AND NOT contains(sender, '@chatroom') AND body IS NOT NULL
+"""
+
+CONTACT_LIST_SQL = """
+WITH e AS (SELECT * FROM chat_events WHERE type IN (401, 402)),
+s AS (SELECT port, seq, i AS pos, contacts[i] AS c FROM e, range(1, coalesce(len(contacts), 0) + 1) t(i))
+SELECT port, c.wxid AS wxid, c.nickname AS nickname, c.remark AS remark,
+       coalesce(suffix(c.wxid, '@chatroom'), false) AS is_group, c.groupOwnerWxid AS owner,
+       c.groupMemberList.memberCount AS member_count, seq AS last_seq
+FROM s
+QUALIFY row_number() OVER (PARTITION BY port, c.wxid ORDER BY seq DESC, pos DESC) = 1
+"""
+
+GROUP_ROSTER_SQL = """
+WITH e AS (SELECT * FROM chat_events WHERE type = 203 AND member_details IS NOT NULL),
+snap AS (SELECT member_details.wxid AS group_id, max(seq) AS snapshot_seq FROM e GROUP BY 1),
+latest AS (SELECT DISTINCT ON (e.seq) e.* FROM e JOIN snap
+           ON e.member_details.wxid = snap.group_id AND e.seq = snap.snapshot_seq ORDER BY e.seq),
+m AS (SELECT member_details.wxid AS group_id, seq AS snapshot_seq, i AS pos,
+             member_details.groupMemberDetails[i] AS m
+      FROM latest, range(1, coalesce(len(member_details.groupMemberDetails), 0) + 1) t(i))
+SELECT group_id, m.wxid AS member, m.nickname AS nickname, m.groupNickname AS group_nickname,
+       m.inviterWxid AS inviter, snapshot_seq
+FROM m QUALIFY row_number() OVER (PARTITION BY group_id, m.wxid ORDER BY pos DESC) = 1
+"""

@@ -366,3 +366,11 @@ SELECT CUST_ID,
        CASE WHEN mean_amt <> 0 THEN mean_undisbursed / mean_amt END AS ratio_of_means
 FROM r
 """
+
+LOANS_CLEAN_SQL = f"""
+WITH d AS ({LOANS_DEDUP_FIRST_SQL})
+SELECT row_id, CUST_ID, Loan_Type, Loan_Term, Start_Date, End_Date, Loan_Amt, Undisbursed_Amt, Business_Type_Code,
+       Credit_Ind, Interest_Rate, Repay_Way, Pay_Way, coalesce(Interest_Payment, 9) AS Interest_Payment, Marriage,
+       Rural, External_Ind, coalesce(Credit_Level, 9) AS Credit_Level, Gender, Age
+FROM d
+"""

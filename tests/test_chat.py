@@ -17,6 +17,9 @@ from tests.helpers import assert_same_rows, duck, rows_of
     (C.account_profiles, C.ACCOUNT_PROFILES_SQL, [0]),
     (C.membership_changes, C.MEMBERSHIP_CHANGES_SQL, [0, 1, 2]),
     (C.chat_messages_flat, C.CHAT_MESSAGES_FLAT_SQL, [0, 1]),
+    (C.keyword_routes, C.KEYWORD_ROUTES_SQL, [0, 1]),
+    (C.contact_list, C.CONTACT_LIST_SQL, [0, 1]),
+    (C.group_roster, C.GROUP_ROSTER_SQL, [0, 1]),
 ])
 @pytest.mark.parametrize("which", ["sf", "odd"])
 def test_matches_reference_sql(spark, request, which, job, sql, key):

@@ -10,6 +10,7 @@ from tests.helpers import assert_same_rows, duck
     (SG.loans_dedup_first, SG.LOANS_DEDUP_FIRST_SQL, [0]),
     (SG.customer_loan_rollup, SG.CUSTOMER_LOAN_ROLLUP_SQL, [0]),
     (SG.undisbursed_ratios, SG.UNDISBURSED_RATIOS_SQL, [0]),
+    (SG.loans_clean, SG.LOANS_CLEAN_SQL, [0]),
 ])
 @pytest.mark.parametrize("which", ["sf", "odd"])
 def test_matches_reference_sql(spark, request, which, job, sql, key):
