@@ -20,14 +20,14 @@ def _seeds(texts: DataFrame, words: str, masks: tuple[str, ...]) -> DataFrame:
     """Replace ``words`` by one row per position and mask: ``start, seed``."""
     others = [c for c in texts.columns if c != words]
     hashed = texts.select(*others, F.transform(words, lambda w: F.xxhash64(w)).alias("hashes"))
-    starts = F.size("hashes") - len(masks[0])
-
-    def seed(k: int, start: Column) -> Column:
-        return F.xxhash64(F.lit(k), *(F.get("hashes", start + i) for i, bit in enumerate(masks[k]) if bit == "1"))
-
-    every = F.transform(F.sequence(F.lit(0), starts), lambda i: F.array(*(seed(k, i) for k in range(len(masks)))))
-    return (hashed.select(*others, F.posexplode(F.when(starts >= 0, F.flatten(every))).alias("n", "seed"))
-            .withColumn("start", F.expr(f"n div {len(masks)}").cast("int")).drop("n"))
+    span = len(masks[0])
+    # Shifted copies of the array side by side give each position its next tokens as columns.
+    shifted = F.arrays_zip(*(F.slice("hashes", i + 1, F.size("hashes")).alias(f"h{i}") for i in range(span)))
+    seeds = [F.xxhash64(F.lit(k), *(F.col(f"next.h{i}") for i, bit in enumerate(mask) if bit == "1"))
+             for k, mask in enumerate(masks)]
+    return (hashed.select(*others, F.posexplode(shifted).alias("start", "next"))
+            .where(F.col(f"next.h{span - 1}").isNotNull())
+            .select(*others, "start", F.explode(F.array(*seeds)).alias("seed")))
 
 
 def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text",

@@ -8,14 +8,13 @@ from pyspark.sql.window import Window
 
 from finspark.session import ensure_checkpoint_dir
 
-WHITE_SPACE = r"[\x20\x09-\x0D]+"
 #: Hashes are summed over a line; this many bits leave room for 2**23 words.
 SUM_BITS = 40
 
 
 def _lines(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """``at`` (document id and line number) and ``words`` of every line."""
-    words = F.transform(F.split(text_col, "\n"), lambda line: F.array_remove(F.split(line, WHITE_SPACE), ""))
+    """``at`` (document id and line number) and ``words``, cut at spaces, of every line."""
+    words = F.transform(F.split(text_col, "\n"), lambda line: F.array_remove(F.split(line, " "), ""))
     return (docs.where(F.col(id_col).isNotNull())
             .select(F.col(id_col).alias("doc_id"), F.posexplode(words).alias("line_no", "words"))
             .select(F.struct("doc_id", "line_no").alias("at"), "words"))
@@ -54,7 +53,7 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         for size in (n, n - 1) for half in [F.floor(size / 2).cast("int")] for end in ("first", "last")))
     lines = (_lines(docs, id_col, text_col).where(n >= min_words)
              .select("at", F.xxhash64("words").alias("h1"), F.xxhash64(F.lit(1), "words").alias("h2"),
-                     halves.alias("halves")))
+                     halves.alias("halves")).checkpoint())
     distinct = (lines.groupBy("h1", "h2").agg(F.min(F.struct("at", "halves")).alias("first"))
                 .select("h1", "h2", "first.*").checkpoint())
 
