@@ -3,18 +3,22 @@
 from __future__ import annotations
 
 import base64
+import re
 import struct
+from collections.abc import Callable
 from heapq import heapify, heappop, heappush
 
 import pandas as pd
 import regex
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 #: Words, numbers and other signs with one leading space at most, and runs of white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: Distinct words remembered by each Python worker, and the longest of them in characters.
-MEMORY_WORDS, MEMORY_CHARS = 1_000_000, 40
+#: A space between two other signs. Matches never reach across it, except that it belongs to the next one.
+SPACE = re.compile(r" (?<=\S )(?=\S)")
+#: Distinct strings remembered by each Python worker, and the longest of them in characters.
+MEMORY_STRINGS, MEMORY_CHARS = 1_000_000, 40
 #: Bytes from which a word's merges are kept in a heap; rank of a pair that is no token.
 LONG_WORD, NEVER = 256, 1 << 32
 
@@ -25,30 +29,52 @@ def read_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
 
 
-class BytePairs(dict):
-    """Maps a word to its token ids, packed as little-endian unsigned 32-bit integers.
+class Remembered(dict):
+    """Results of a function of a string; forgets all when full."""
+
+    def __init__(self, compute: Callable[[str], bytes]):
+        super().__init__()
+        self.compute = compute
+
+    def __missing__(self, key: str) -> bytes:
+        value = self.compute(key)
+        if len(key) <= MEMORY_CHARS:
+            if len(self) >= MEMORY_STRINGS:
+                self.clear()
+            self[key] = value
+        return value
+
+
+class BytePairs:
+    """Encodes texts as token ids, packed as little-endian unsigned 32-bit integers.
 
     A word's bytes are folded by repeatedly merging the neighbours whose union
-    has the lowest rank, the leftmost first.  Common words are remembered.
+    has the lowest rank, the leftmost first.  Each worker folds a word once.
     """
 
     def __init__(self, ranks: dict[bytes, int]):
-        super().__init__()
         self.ranks = ranks
         self.tokens = {rank: token for token, rank in ranks.items()}
-        self.words = regex.compile(SPLIT_PATTERN)
+        self.split = regex.compile(SPLIT_PATTERN).findall
+        self.words = Remembered(self.encode_word)
+        self.spaced = Remembered(lambda unit: self.encode_words(" " + unit))
 
     def __reduce__(self):
         return BytePairs, (self.ranks,)
 
-    def __missing__(self, word: str) -> bytes:
+    def encode(self, text: str | None) -> bytes:
+        first, *others = SPACE.split(text or "")
+        return self.encode_words(first) + b"".join(map(self.spaced.__getitem__, others))
+
+    def decode(self, packed: bytes | None) -> bytes:
+        return b"".join(map(self.tokens.__getitem__, memoryview(packed or b"").cast("I")))
+
+    def encode_words(self, text: str) -> bytes:
+        return b"".join(map(self.words.__getitem__, self.split(text)))
+
+    def encode_word(self, word: str) -> bytes:
         ids = self.fold(word.encode("utf-8", "surrogatepass"))
-        packed = struct.pack(f"<{len(ids)}I", *ids)
-        if len(word) <= MEMORY_CHARS:
-            if len(self) >= MEMORY_WORDS:
-                self.clear()
-            self[word] = packed
-        return packed
+        return struct.pack(f"<{len(ids)}I", *ids)
 
     def fold(self, word: bytes) -> list[int]:
         """Merge by scanning for the lowest rank, which is fastest for words of usual length."""
@@ -88,12 +114,6 @@ class BytePairs(dict):
                 heappush(merges, (rank, starts[at], end))
         return [ranks[word[i:end]] for i, end in enumerate(ends) if end]
 
-    def encode(self, text: str | None) -> bytes:
-        return b"".join(map(self.__getitem__, self.words.findall(text or "")))
-
-    def decode(self, packed: bytes | None) -> bytes:
-        return b"".join(map(self.tokens.__getitem__, memoryview(packed or b"").cast("I")))
-
 
 def encode_and_decode(ranks: dict[bytes, int]) -> tuple:
     """Functions for columns: text to packed token ids, and packed token ids to the text's bytes.
@@ -112,7 +132,3 @@ def encode_and_decode(ranks: dict[bytes, int]) -> tuple:
         return ids.map(shared.value.decode)
 
     return encode, decode
-
-
-def token_count(ids: Column) -> Column:
-    return F.octet_length(ids) / 4

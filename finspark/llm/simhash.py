@@ -144,3 +144,11 @@ def simhash_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     groups = linked.join(smallest, "component").select("fingerprint", "component_id")
     return marked.join(groups, "fingerprint").select(
         "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                         shingle_words: int = 3, distance: int = 3) -> DataFrame:
+    """The document with the smallest id of each group, with all its columns; rows without an id stay."""
+    groups = simhash_groups(docs, id_col, text_col, shingle_words, distance)
+    gone = groups.where("doc_id != component_id").select(F.col("doc_id").alias("_gone_id")).distinct()
+    return docs.join(gone, docs[id_col] == F.col("_gone_id"), "left_anti")
