@@ -18,7 +18,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 #: A space between two other signs. Matches never reach across it, except that it belongs to the next one.
 SPACE = re.compile(r" (?<=\S )(?=\S)")
 #: Distinct strings remembered by each Python worker, and the longest of them in characters.
-MEMORY_STRINGS, MEMORY_CHARS = 1_000_000, 40
+MEMORY_STRINGS, MEMORY_CHARS = 500_000, 40
 #: Bytes from which a word's merges are kept in a heap; rank of a pair that is no token.
 LONG_WORD, NEVER = 256, 1 << 32
 
