@@ -12,12 +12,8 @@ from finspark.session import ensure_checkpoint_dir
 SUM_BITS = 40
 
 
-def _lines(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """``at`` (document id and line number) and ``words``, cut at spaces, of every line."""
-    words = F.transform(F.split(text_col, "\n"), lambda line: F.array_remove(F.split(line, " "), ""))
-    return (docs.where(F.col(id_col).isNotNull())
-            .select(F.col(id_col).alias("doc_id"), F.posexplode(words).alias("line_no", "words"))
-            .select(F.struct("doc_id", "line_no").alias("at"), "words"))
+def _words(line: Column) -> Column:
+    return F.array_remove(F.split(line, " "), "")
 
 
 def _place_hash(word: str, place: Column, salt: int) -> Column:
@@ -51,15 +47,19 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     halves = F.array(*(
         F.xxhash64(F.lit(end), size, F.slice("words", F.when(F.lit(end == "first"), 1).otherwise(n - half + 1), half))
         for size in (n, n - 1) for half in [F.floor(size / 2).cast("int")] for end in ("first", "last")))
-    lines = (_lines(docs, id_col, text_col).where(n >= min_words)
-             .select("at", F.xxhash64("words").alias("h1"), F.xxhash64(F.lit(1), "words").alias("h2"),
+    docs = docs.select(F.col(id_col).alias("doc_id"), F.split(text_col, "\n").alias("lines")).where("doc_id is not null")
+    lines = (docs.select("doc_id", F.posexplode(F.transform("lines", _words)).alias("line_no", "words"))
+             .where(n >= min_words)
+             .select(F.struct("doc_id", "line_no").alias("at"), F.xxhash64("words").alias("h1"), F.xxhash64(F.lit(1), "words").alias("h2"),
                      halves.alias("halves")).checkpoint())
     distinct = (lines.groupBy("h1", "h2").agg(F.min(F.struct("at", "halves")).alias("first"))
                 .select("h1", "h2", "first.*").checkpoint())
 
-    half = distinct.select("at", F.explode("halves").alias("half"))
+    half = distinct.select("at", F.posexplode("halves").alias("end", "half"))
     shared = half.groupBy("half").agg(F.count("*").alias("n")).where("n > 1").select("half")
-    near = _near_lines(docs, id_col, text_col, half.join(shared, "half").select("at").distinct())
+    candidates = (half.join(shared, "half").groupBy("at")
+                  .agg(F.bool_or(F.expr("end % 2 = 0")).alias("same_first"), F.bool_or(F.expr("end % 2 = 1")).alias("same_last")))
+    near = _near_lines(docs, candidates)
 
     first = distinct.join(near, distinct["at"] == near["later"], "left").select(
         "h1", "h2", F.col("at").alias("own"), F.least("earlier", "at").alias("first"))
@@ -67,20 +67,29 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
             .select("at.*", F.col("first.doc_id").alias("first_doc_id"), F.col("first.line_no").alias("first_line_no")))
 
 
-def _near_lines(docs: DataFrame, id_col: str, text_col: str, candidates: DataFrame) -> DataFrame:
+def _near_lines(docs: DataFrame, candidates: DataFrame) -> DataFrame:
     """Earliest line one word edit away from each candidate, where it is earlier: ``later, earlier``."""
-    ids = candidates.select(F.col("at.doc_id").alias("_candidate_id")).distinct()
-    lines = (_lines(docs.join(ids, docs[id_col] == F.col("_candidate_id"), "left_semi"), id_col, text_col)
-             .join(candidates, "at").dropDuplicates(["at"]).checkpoint())
+    wanted = candidates.groupBy("at.doc_id").agg(
+        F.collect_list(F.struct("at.line_no", "same_first", "same_last")).alias("wanted"))
+    lines = (docs.join(wanted, "doc_id").select("doc_id", "lines", F.explode("wanted").alias("w"))
+             .select(F.struct("doc_id", "w.line_no").alias("at"), "w.same_first", "w.same_last",
+                     _words(F.get("lines", F.col("w.line_no"))).alias("words"))
+             .dropDuplicates(["at"]).checkpoint())
     line = Window.partitionBy("at")
     upto = line.orderBy("gap")
-    word = lines.select("at", F.posexplode("words").alias("gap", "word"))
+    size = F.size("words")
+    word = lines.repartition("at").select(
+        "at", F.when(F.col("same_last"), F.lit(0)).otherwise(F.floor((size - 1) / 2)).alias("from"),
+        F.when(F.col("same_first"), size).otherwise(size - F.floor((size - 1) / 2)).alias("to"),
+        F.posexplode("words").alias("gap", "word"))
     sums = []
     for salt in (0, 1):
         here, moved = _place_hash("word", F.col("gap"), salt), _place_hash("word", F.col("gap") - 1, salt)
         sums += [(F.sum(here).over(upto) - here + F.sum(moved).over(line) - F.sum(moved).over(upto)).alias(f"v{salt}"),
                  F.sum(here).over(line).alias(f"whole{salt}")]
-    variants = word.select("at", "gap", *sums).checkpoint()
+    # The edit lies outside the half that is shared.
+    sums = word.select("at", "gap", "from", "to", *sums)
+    variants = sums.where("gap = 0 or gap >= from and gap < to").drop("from", "to").checkpoint()
 
     key = ["v0", "v1", "gap"]
     earliest = variants.groupBy(*key).agg(F.min("at").alias("earlier"), F.count("*").alias("n")).where("n > 1")

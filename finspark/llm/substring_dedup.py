@@ -51,6 +51,11 @@ def sections(hashes: np.ndarray, window: int) -> tuple[np.ndarray, ...]:
         anchor = np.minimum(anchor[: len(anchor) - width + reach], anchor[width - reach:])
     start = np.flatnonzero(np.concatenate([[True], anchor[1:] != anchor[:-1]]))
     count = np.diff(np.append(start, len(anchor)))
+    # Text that repeats itself has long runs; pieces of it are mostly equal and then held once.
+    pieces = -(-count // width)
+    run = np.repeat(np.arange(len(start)), pieces)
+    offset = (np.arange(len(run)) - (np.cumsum(pieces) - pieces)[run]) * width
+    start, count = start[run] + offset, np.minimum(count[run] - offset, width)
     times = np.ones(len(start), np.int64)
     if len(np.unique(gram)) < len(gram):
         times = np.array([(gram[s:s + n + width - 1] == anchor[s]).sum() for s, n in zip(start, count)])
