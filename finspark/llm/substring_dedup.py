@@ -83,6 +83,7 @@ def find_sections(docs: DataFrame, window: int) -> DataFrame:
 
 def search_shard(rows: pd.DataFrame, window: int) -> pd.DataFrame:
     """Index the sections of a shard and stream them against it: ``anchor, body, low, high``."""
+    rows = rows.drop_duplicates(["anchor", "body"])
     bodies = [np.frombuffer(b, np.uint64) for b in rows["words"]]
     # Further copies of a section add nothing: two in the index make all of it repeated.
     parts = bodies + [b for b, copies in zip(bodies, rows["copies"]) if copies > 1]
@@ -119,7 +120,6 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     found = find_sections(docs, window)
     shared = found.groupBy("anchor").agg(F.sum("times").alias("times")).where("times > 1").select("anchor")
     held = found.join(shared, "anchor").drop("times").checkpoint()
-    texts = docs.join(held.select("doc_id").distinct(), "doc_id", "left_semi").checkpoint()
 
     distinct = held.groupBy("anchor", "body").agg(
         F.count("*").alias("copies"), F.min(F.struct("doc_id", "start", "n")).alias("at"))
@@ -128,21 +128,23 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
 
     def quote(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
+            rows = []
             for text, wanted in zip(batch["text"], batch["sections"]):
                 hashes = _word_hashes(word_list(text))
-                yield pd.DataFrame([(s["anchor"], s["body"], s["copies"], hashes[s["start"]:s["start"] + s["n"] + window - 1].tobytes())
-                                    for s in wanted], columns=["anchor", "body", "copies", "words"])
+                rows += [(s["anchor"], s["body"], s["copies"], hashes[s["start"]:s["start"] + s["n"] + window - 1].tobytes())
+                         for s in wanted]
+            yield pd.DataFrame(rows, columns=["anchor", "body", "copies", "words"])
 
     n_words = held.agg(F.coalesce(F.sum(F.col("n") + window - 1), F.lit(0))).first()[0]
     shard = F.pmod(F.xxhash64("anchor"), F.lit(max(1, ceil(n_words / SHARD_WORDS))))
-    repeats = (texts.dropDuplicates(["doc_id"]).join(wanted, "doc_id").select("text", "sections")
+    repeats = (docs.join(wanted, "doc_id").select("text", "sections")
                .mapInPandas(quote, "anchor long, body long, copies long, words binary")
                .groupBy(shard.alias("shard"))
                .applyInPandas(lambda rows: search_shard(rows, window), "anchor long, body long, low int, high int"))
     spans = (held.join(repeats, ["anchor", "body"])
              .groupBy("doc_id").agg(F.collect_list(F.struct((F.col("start") + F.col("low")).alias("low"),
                                                             (F.col("start") + F.col("high")).alias("high"))).alias("spans")))
-    return texts.join(spans, "doc_id")
+    return docs.join(spans, "doc_id")
 
 
 def remove_spans(passages: DataFrame) -> DataFrame:
