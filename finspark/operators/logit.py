@@ -26,9 +26,6 @@ from pyspark.sql import functions as F
 from finspark.session import ship_package
 
 MAX_ITER = 100
-# Distinct weighted rows up to this count are fitted on the driver in NumPy;
-# beyond it every Newton step is a distributed pass.
-LOCAL_ROWS = 250_000
 TOLERANCE = 1e-10
 # Coefficients beyond this size on WOE-scale inputs, or standard errors beyond
 # the second limit, mean the likelihood has no finite maximum (complete or
@@ -75,13 +72,8 @@ def _partial(cols: list[str], label: str, beta: np.ndarray):
 
 
 def _moments(data, cols: list[str], label: str, beta: np.ndarray):
-    """Log-likelihood, gradient and Hessian at ``beta``.
-
-    ``data`` is either a small pandas frame (summed directly) or a
-    DataFrame: each task then sums its rows in NumPy and returns one row,
-    and the driver adds at most one row per task."""
-    if isinstance(data, pd.DataFrame):
-        return _sums(data, cols, label, beta)
+    """Log-likelihood, gradient and Hessian at ``beta``: each task sums its
+    rows in NumPy and returns one row, and the driver adds those."""
     ship_package(data.sparkSession)
     feats = [c for c in cols if c != "_one"]
     parts = data.select(*feats, label, "_w").mapInPandas(_partial(cols, label, beta), _MOMENT_SCHEMA).collect()
@@ -92,36 +84,21 @@ def _moments(data, cols: list[str], label: str, beta: np.ndarray):
     return ll, grad, hess
 
 
-def small_weighted(df: DataFrame, features: list[str], label: str = "label", limit: int | None = None):
-    """The weighted distinct rows as pandas when there are at most ``limit``
-    of them (checked with one job that stops early), else ``None``."""
-    limit = limit or LOCAL_ROWS
-    data = compress(df, features, label) if "_w" not in df.columns else df
-    pdf = data.select(*features, label, "_w").limit(limit + 1).toPandas()
-    return pdf if len(pdf) <= limit else None
-
-
 def fit_logit(df: DataFrame, features: list[str], label: str = "label", intercept: bool = True,
               weighted=None, start: dict[str, float] | None = None) -> list[dict] | None:
     """Fit and return one dict per term (``intercept`` first), or ``None``
     when the maximum does not exist or the information is singular.
-    ``weighted`` may be pre-compressed rows (a DataFrame or a small pandas
-    frame with a ``_w`` column); ``start`` gives starting coefficients by
-    term (others start at 0)."""
+    ``weighted`` may be rows from ``compress``, stored by the caller for
+    several fits; ``start`` gives starting coefficients by term (others start
+    at 0).  Every Newton step is one pass over the weighted rows."""
     cols = (["_one"] if intercept else []) + list(features)
     names = (["intercept"] if intercept else []) + list(features)
     if not cols:
         return []
     beta0 = np.array([float((start or {}).get(n, 0.0)) for n in names])
-    if isinstance(weighted, pd.DataFrame):
-        local = weighted.groupby(list(features) + [label], as_index=False, dropna=False)["_w"].sum()
-        return _newton(local, cols, names, label, beta0)
-    source = weighted if weighted is not None else df.withColumn("_w", F.lit(1.0))
-    grouped = source.groupBy(*features, label).agg(F.sum("_w").alias("_w"))
-    local = small_weighted(grouped, list(features), label)
-    if local is not None:
-        return _newton(local, cols, names, label, beta0)
-    data = grouped.persist()
+    if weighted is not None:
+        return _newton(weighted, cols, names, label, beta0)
+    data = compress(df, list(features), label).persist()
     try:
         return _newton(data, cols, names, label, beta0)
     finally:

@@ -29,7 +29,10 @@ def running_counts(counts: DataFrame, group: str, order: str, cols: list[str],
     offset table has at most ``2 x partitions`` rows and is broadcast."""
     spark = counts.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = counts.repartitionByRange(n, group, order).withColumn("_pid", F.spark_partition_id())
+    # Range boundaries are sampled anew each time a plan runs. The rows are stored with their partition
+    # number, so the running sums and the offsets always speak of the same partitions.
+    ensure_checkpoint_dir(spark)
+    ranged = counts.repartitionByRange(n, group, order).withColumn("_pid", F.spark_partition_id()).checkpoint()
     local_w = (Window.partitionBy(group, "_pid").orderBy(order)
                .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     local = ranged.select("*", *[F.sum(c).over(local_w).alias(f"_loc_{c}") for c in cols])

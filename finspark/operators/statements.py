@@ -117,10 +117,11 @@ def parse_documents(docs: DataFrame) -> DataFrame:
     """Add ``code``, ``status`` (ok, no_periods, unparsable), ``n_periods``
     and the parsed ``quarterly`` object (map of section to VARIANT)."""
     body = F.when(F.col("body").startswith(BOM), F.expr("substring(body, 2)")).otherwise(F.col("body"))
-    v = F.try_parse_json(body)
-    root = F.try_variant_get(v, "$", "map<string, variant>")
-    quarterly = F.try_variant_get(v, "$.financials.quarterly", "map<string, variant>")
-    periods = F.try_variant_get(v, "$.financials.quarterly['Fiscal Year']", "array<variant>")
+    # Inside brackets, text that follows the document is an error instead of being ignored.
+    v = F.try_parse_json(F.concat(F.lit("["), body, F.lit("]")))
+    root = F.when(F.try_variant_get(v, "$[1]", "variant").isNull(), F.try_variant_get(v, "$[0]", "map<string, variant>"))
+    quarterly = F.try_variant_get(v, "$[0].financials.quarterly", "map<string, variant>")
+    periods = F.try_variant_get(v, "$[0].financials.quarterly['Fiscal Year']", "array<variant>")
     status = (F.when(root.isNull(), "unparsable")
               .when(quarterly.isNull() | (F.size(quarterly) <= 2), "no_periods").otherwise("ok"))
     return docs.select("file_name", F.substring("file_name", 1, 9).alias("code"), "landed_at",

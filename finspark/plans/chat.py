@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from finspark.functions.columns import split_group_sender
+from finspark.functions.columns import split_group_sender, utc_date
 from finspark.operators.ranking import running_counts
 from finspark.session import ensure_checkpoint_dir
 from finspark.sources.tables import read_table
@@ -62,8 +62,9 @@ def _lookup(mapping: dict, key: Column, default: str | None = None) -> Column:
 
 # ---------------------------------------------------------------- messages
 
-def flatten_messages(envelopes: DataFrame) -> DataFrame:
-    """One row per message of each type-202 envelope (copies already dropped)."""
+def flatten_messages(envelopes: DataFrame, *more: Column) -> DataFrame:
+    """One row per message ``m`` of each type-202 envelope (copies already
+    dropped), with any ``more`` columns of it."""
     msgs = envelopes.where(F.col("type") == 202).select(
         "seq", "port", "event_time", F.posexplode("messages").alias("msg_index", "m"))
     member, body = split_group_sender(F.col("m.wxidFrom"), F.col("m.content"))
@@ -75,7 +76,7 @@ def flatten_messages(envelopes: DataFrame) -> DataFrame:
         member.alias("member"), body.alias("body"),
         F.when(ts != 0, F.timestamp_seconds(ts)).alias("msg_time"),
         F.col("m.file").alias("file"), F.col("m.overview").alias("overview"),
-        F.col("m.imageOverview.imageSize").alias("image_size"))
+        F.col("m.imageOverview.imageSize").alias("image_size"), *more)
 
 
 def messages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -213,6 +214,28 @@ def membership_changes(spark: SparkSession, data_dir: str) -> DataFrame:
                                             "group_id", "member", "event_time")
 
 
+def group_activity_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Messages, speakers, most active member, joins and leaves of each chat group and UTC day.
+
+    Messages are counted by speaker first, so a busy group costs one row per
+    speaker and task."""
+    envelopes = unique_envelopes(chat_events(spark, data_dir).where(F.col("type") == 202))
+    sent = flatten_messages(envelopes, F.contains(F.col("m.content"), F.lit(":\n")).alias("has_speaker"))
+    from_group, to_group = F.col("sender").endswith(GROUP_SUFFIX), F.col("recipient").endswith(GROUP_SUFFIX)
+    group = F.when(from_group, F.col("sender")).when(to_group, F.col("recipient"))
+    speaker = F.when(from_group & F.col("has_speaker") & (F.col("member") != ""), F.col("member"))
+    by_speaker = (sent.select(group.alias("group_id"), utc_date("event_time").alias("day"), speaker.alias("speaker"))
+                  .where("group_id is not null").groupBy("group_id", "day", "speaker").agg(F.count("*").alias("n")))
+    spoken = F.when(F.col("speaker").isNotNull(), F.struct((-F.col("n")).alias("n"), "speaker"))
+    talk = by_speaker.groupBy("group_id", "day").agg(
+        F.sum("n").alias("n_messages"), F.count("speaker").alias("n_speakers"), F.min(spoken)["speaker"].alias("top_speaker"))
+    moves = (membership_changes(spark, data_dir).where("group_id is not null")
+             .groupBy("group_id", utc_date("event_time").alias("day"))
+             .agg(F.count_if(F.col("change") == "join").alias("n_joined"), F.count_if(F.col("change") == "leave").alias("n_left")))
+    zero = {c: 0 for c in ("n_messages", "n_speakers", "n_joined", "n_left")}
+    return talk.join(moves, ["group_id", "day"], "full").fillna(zero)
+
+
 def member_nicknames(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest roster nickname of each group message's speaker."""
     msgs = messages(spark, data_dir).where(F.col("sender").endswith(GROUP_SUFFIX)

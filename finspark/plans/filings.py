@@ -290,8 +290,12 @@ def statements_wide(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def missing_statement_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Required vendor metrics that a code's latest document lacks."""
-    latest = ST.latest_documents(parsed_documents(spark, data_dir))
+    """Required vendor metrics that a code's latest document lacks; codes whose
+    latest document is unusable are left out."""
+    parsed = parsed_documents(spark, data_dir)
+    newest = parsed.groupBy("code").agg(F.max_by("status", F.struct("landed_at", "file_name")).alias("newest"))
+    usable = newest.where(F.col("newest") == "ok").select("code")
+    latest = ST.latest_documents(parsed).join(usable, "code", "left_semi")
     present = ST.documents_long(latest).select("code", F.trim("metric").alias("metric")).distinct()
     required = latest.select("code", F.explode(F.array(*[F.lit(v) for v, _ in ST.STATEMENT_METRICS])).alias("metric"))
     return required.join(present, ["code", "metric"], "left_anti")

@@ -19,9 +19,9 @@ from pyspark.sql import functions as F
 from finspark.operators import behaviour as B
 from finspark.operators import chimerge as CM
 from finspark.operators.binning import bin_counts, rule_bins, unpivot_features, woe_iv
-from finspark.operators.logit import compress, fit_logit, small_weighted, terms_frame
+from finspark.operators.logit import compress, fit_logit, terms_frame
 from finspark.operators.moments import gram_matrix, pearson
-from finspark.operators.ranking import ks_ar
+from finspark.operators.ranking import ks_ar, running_counts
 from finspark.plans import credit as C
 from finspark.session import work_dir
 
@@ -119,23 +119,11 @@ def vif_report(spark: SparkSession, data_dir: str) -> DataFrame:
                                  "feature string, vif double, below_limit boolean")
 
 
-def _weighted(encoded: DataFrame, cols: list[str]):
-    """Distinct weighted rows: a pandas frame when small (checked), else a
-    cached DataFrame."""
-    local = small_weighted(encoded, cols)
-    return local if local is not None else compress(encoded, cols).persist()
-
-
-def _release(weighted) -> None:
-    if isinstance(weighted, DataFrame):
-        weighted.unpersist()
-
-
 def logit_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Logistic regression on the pruned WOE features with Wald p-values."""
     encoded, _, kept = _kept(spark, data_dir)
     cols = [f"{f}_WOE" for f in kept]
-    return terms_frame(spark, fit_logit(encoded, cols, weighted=_weighted(encoded, cols)))
+    return terms_frame(spark, fit_logit(encoded, cols))
 
 
 def sign_check(encoded: DataFrame, full: list[dict] | None) -> list[tuple]:
@@ -152,7 +140,7 @@ def single_feature_sign_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each positive-coefficient feature refitted alone without an intercept."""
     encoded, _, kept = _kept(spark, data_dir)
     cols = [f"{f}_WOE" for f in kept]
-    full = fit_logit(encoded, cols, weighted=_weighted(encoded, cols))
+    full = fit_logit(encoded, cols)
     return spark.createDataFrame(sign_check(encoded, full),
                                  "feature string, coefficient double, p_value double, negative boolean")
 
@@ -160,7 +148,7 @@ def single_feature_sign_check(spark: SparkSession, data_dir: str) -> DataFrame:
 def forward_select(encoded: DataFrame, ranked: list[str], start: int = START_FEATURES) -> tuple[list[str], list[dict] | None]:
     """Keep each further candidate only if every coefficient (intercept
     included) is negative; returns the accepted columns and their final fit."""
-    weighted = _weighted(encoded, ranked)
+    weighted = compress(encoded, ranked).persist()
 
     def fit(cols, warm=None):
         return fit_logit(encoded, cols, weighted=weighted, start=warm)
@@ -174,25 +162,25 @@ def forward_select(encoded: DataFrame, ranked: list[str], start: int = START_FEA
             accepted.append(cand)
             base, warm = trial, {r["term"]: r["coefficient"] for r in trial}
     final = base if base is not None else fit(accepted)
-    _release(weighted)
+    weighted.unpersist()
     return accepted, final
 
 
 def backward_eliminate(encoded: DataFrame, cols: list[str], alpha: float = P_VALUE_LIMIT) -> list[dict] | None:
     """Drop the feature with the largest p-value (ties: the later name) until
     all are at most ``alpha``."""
-    weighted = _weighted(encoded, cols)
+    weighted = compress(encoded, cols).persist()
     current = list(cols)
     warm = None
     while True:
         fit = fit_logit(encoded, current, weighted=weighted, start=warm)
         if fit is None:
-            _release(weighted)
+            weighted.unpersist()
             return None
         feats = [r for r in fit if r["term"] != "intercept"]
         worst = max(feats, key=lambda r: (r["p_value"], r["term"]), default=None)
         if worst is None or worst["p_value"] <= alpha:
-            _release(weighted)
+            weighted.unpersist()
             return fit
         current.remove(worst["term"])
         warm = {r["term"]: r["coefficient"] for r in fit if r["term"] != worst["term"]}
@@ -385,6 +373,10 @@ def develop(train: DataFrame, report: dict | None = None) -> Scorecard:
     ranked = [f"{f}_WOE" for f in sorted(kept, key=lambda f: (-ivs[f], f))]
     accepted, _ = forward_select(encoded, ranked)
     final = backward_eliminate(encoded, accepted) or []
+    # A positive coefficient would reward risk: drop the largest and fit again until there is none.
+    while wrong := [r for r in final if r["term"] != "intercept" and r["coefficient"] >= 0]:
+        worst = max(wrong, key=lambda r: (r["coefficient"], r["term"]))["term"]
+        final = backward_eliminate(encoded, [r["term"] for r in final if r["term"] not in ("intercept", worst)]) or []
     coefs = {r["term"]: r["coefficient"] for r in final}
     report["terms"] = final
     encoded.unpersist()
@@ -420,6 +412,29 @@ def scorecard_development(spark: SparkSession, data_dir: str, out_dir: str | Non
     return card.transform(test)
 
 
+def cutoffs(scored: DataFrame) -> DataFrame:
+    """What each whole number of points would do as a cut-off, from accounts with ``score`` and ``label``.
+
+    Accounts with at least that many points are accepted, the others refused."""
+    one = F.lit("all")
+    counts = (scored.where(F.col("score").isNotNull()).groupBy(F.floor("score").cast("int").alias("points"))
+              .agg(F.count("*").alias("n"), F.count_if(F.col("label") == 1).alias("n_bad")).withColumn("group", one))
+    total = counts.groupBy("group").agg(F.sum("n").alias("all"), F.sum("n_bad").alias("all_bad"))
+    refused, refused_bad = F.col("cum_n") - F.col("n"), F.col("cum_n_bad") - F.col("n_bad")
+    return running_counts(counts, "group", "points", ["n", "n_bad"]).join(F.broadcast(total), "group").select(
+        "points", "n", "n_bad", ((F.col("all") - refused) / F.col("all")).alias("accept_share"),
+        ((F.col("all_bad") - refused_bad) / (F.col("all") - refused)).alias("accept_bad_rate"),
+        F.try_divide(refused_bad, F.col("all_bad")).alias("bad_refused_share"))
+
+
+def scorecard_cutoffs(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Acceptance and bad rates of every possible cut-off on the held-out accounts of a new scorecard."""
+    out = out_dir or work_dir(spark, "scorecard")
+    scored = scorecard_development(spark, data_dir, out_dir=out)
+    labels = spark.read.parquet(os.path.join(out, "test")).select("account_id", "label")
+    return cutoffs(scored.join(labels, "account_id"))
+
+
 def scorecard_scoring(spark: SparkSession, data_dir: str, model_path: str | None = None,
                       out_path: str | None = None) -> DataFrame:
     """Score every account with a saved scorecard (developed first when no

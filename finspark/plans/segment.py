@@ -32,10 +32,12 @@ SCALED = ["max_term", "min_term", "mean_term", "total_amt", "mean_amt", "total_u
 UNSCALED = ["n_loan_types", "n_loans", "ratio_of_totals", "ratio_of_means"]
 CATEGORICAL = ["Business_Type_Code", "Interest_Payment", "Credit_Level", "Repay_Way", "Rural",
                "External_Ind", "Gender"]
-MAX_LEVELS = 10000      # bound on categorical levels collected to build the encoding
 N_CLUSTERS = 3
 ELBOW_KS = range(2, 7)
 SEED = 7
+MAX_ROUNDS = 1000       # far beyond the rounds k-means needs until no centre moves, where it stops by itself
+# Reference customers of the silhouette. Its values lie in [-1, 1], so the mean over 10,000 random ones has a
+# standard error of at most 0.01, and an error of 0.02 is two of those.
 SILHOUETTE_SAMPLE = 10000
 
 
@@ -173,17 +175,13 @@ def _as_text(col: str):
     return F.col(col).cast("string")
 
 
-def category_levels(cleaned: DataFrame) -> list[tuple[str, str]]:
-    """Every (attribute, level) over the whole table, attributes in order and
-    levels by byte order.  Collected only after checking the count."""
-    pairs = cleaned.select(F.explode(F.array(*[F.struct(F.lit(a).alias("a"), _as_text(a).alias("l"))
-                                               for a in CATEGORICAL])).alias("p")) \
-        .select("p.a", "p.l").where(F.col("l").isNotNull()).distinct()
-    rows = pairs.limit(MAX_LEVELS + 1).collect()
-    if len(rows) > MAX_LEVELS:
-        raise ValueError(f"more than {MAX_LEVELS} categorical levels; the encoding is bounded by that")
-    by_attr = {a: sorted({r["l"] for r in rows if r["a"] == a}, key=lambda s: s.encode("utf-8")) for a in CATEGORICAL}
-    return [(a, lvl) for a in CATEGORICAL for lvl in by_attr[a]]
+def category_levels(cleaned: DataFrame) -> DataFrame:
+    """One row whose ``all_levels`` lists every (place, attribute, level) of the
+    table, attributes in order and levels by byte order."""
+    pairs = F.array(*[F.struct(F.lit(i).alias("place"), F.lit(a).alias("attribute"), _as_text(a).alias("level"))
+                      for i, a in enumerate(CATEGORICAL)])
+    return (cleaned.select(F.explode(pairs).alias("p")).where(F.col("p.level").isNotNull())
+            .agg(F.sort_array(F.collect_set("p")).alias("all_levels")))
 
 
 def customer_levels(cleaned: DataFrame) -> DataFrame:
@@ -193,12 +191,15 @@ def customer_levels(cleaned: DataFrame) -> DataFrame:
         .groupBy("CUST_ID").agg(F.collect_set("t").alias("levels"))
 
 
-def multi_hot(cleaned: DataFrame, levels: list[tuple[str, str]]) -> DataFrame:
-    rows = F.array(*[F.struct(F.lit(a).alias("attribute"), F.lit(lvl).alias("level"),
-                              F.lit(f"{a}_{lvl}").alias("feature_name"),
-                              F.array_contains("levels", f"{a}={lvl}").cast("int").alias("has_level"))
-                     for a, lvl in levels])
-    return customer_levels(cleaned).select("CUST_ID", F.inline(rows))
+def _tag(level):
+    return F.concat(level["attribute"], F.lit("="), level["level"])
+
+
+def multi_hot(cleaned: DataFrame, levels: DataFrame) -> DataFrame:
+    """A row per customer and level; ``levels`` is the single row of ``category_levels``."""
+    return (customer_levels(cleaned).join(F.broadcast(levels)).select("CUST_ID", "levels", F.explode("all_levels").alias("l"))
+            .select("CUST_ID", "l.attribute", "l.level", F.concat("l.attribute", F.lit("_"), "l.level").alias("feature_name"),
+                    F.array_contains("levels", _tag(F.col("l"))).cast("int").alias("has_level")))
 
 
 def customer_multi_hot(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -209,15 +210,14 @@ def customer_multi_hot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_vectors(cleaned: DataFrame) -> DataFrame:
     """``(CUST_ID, features, feature_names)``; nulls become 0."""
-    levels = category_levels(cleaned)
-    scaled = scaled_rollup(cleaned)
-    flags = customer_levels(cleaned)
-    names = SCALED + UNSCALED + [f"{a}_{lvl}" for a, lvl in levels]
-    values = ([F.coalesce(F.col(c).cast("double"), F.lit(0.0)) for c in SCALED + UNSCALED]
-              + [F.array_contains("levels", f"{a}={lvl}").cast("double") for a, lvl in levels])
-    joined = scaled.join(flags, "CUST_ID", "left").withColumn("levels", F.coalesce("levels", F.array().cast("array<string>")))
-    return joined.select("CUST_ID", F.array(*values).alias("features"),
-                         F.array(*[F.lit(n) for n in names]).alias("feature_names"))
+    joined = (scaled_rollup(cleaned).join(customer_levels(cleaned), "CUST_ID", "left")
+              .withColumn("levels", F.coalesce("levels", F.array().cast("array<string>")))
+              .join(F.broadcast(category_levels(cleaned))))
+    numbers = F.array(*[F.coalesce(F.col(c).cast("double"), F.lit(0.0)) for c in SCALED + UNSCALED])
+    flags = F.transform("all_levels", lambda l: F.array_contains("levels", _tag(l)).cast("double"))
+    names = F.transform("all_levels", lambda l: F.concat(l["attribute"], F.lit("_"), l["level"]))
+    return joined.select("CUST_ID", F.concat(numbers, flags).alias("features"),
+                         F.concat(F.array(*[F.lit(n) for n in SCALED + UNSCALED]), names).alias("feature_names"))
 
 
 def segmentation_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -231,7 +231,7 @@ def customer_sample_head(spark: SparkSession, data_dir: str, n: int = 1000) -> D
 
 
 def _kmeans(k: int, seed: int = SEED) -> KMeans:
-    return KMeans(k=k, seed=seed, featuresCol="v", predictionCol="cluster", maxIter=50, tol=1e-6)
+    return KMeans(k=k, seed=seed, featuresCol="v", predictionCol="cluster", maxIter=MAX_ROUNDS, tol=0.0)
 
 
 def elbow(vectors: DataFrame, ks=ELBOW_KS) -> DataFrame:
@@ -332,15 +332,33 @@ def borrower_segmentation(spark: SparkSession, data_dir: str, out_path: str | No
     return segments
 
 
-def cluster_silhouette(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mean silhouette of the borrower segmentation."""
+def cluster_silhouette(spark: SparkSession, data_dir: str, sample: int = SILHOUETTE_SAMPLE) -> DataFrame:
+    """Mean silhouette of the borrower segmentation, estimated from ``sample`` random customers."""
     vectors = segmentation_features(spark, data_dir).persist()
     clusters = assign_clusters(vectors)
-    out = silhouette(vectors, clusters)
+    out = silhouette(vectors, clusters, sample)
     vectors.unpersist()
     return out
 
 
+def loan_column_screen(spark: SparkSession, data_dir: str, max_null_share: float = 0.5,
+                       out_path: str | None = None) -> DataFrame:
+    """Missing values of every loan column, and whether it has too many to keep.
+
+    Also writes the de-duplicated loans without the dropped columns."""
+    rows = loans_dedup_first(spark, data_dir).fillna(9, FILL_NINE).persist()
+    floating = {name for name, kind in rows.dtypes if kind == "double"}
+    missing = {c: F.col(c).isNull() | (F.isnan(c) if c in floating else F.lit(False)) for c in rows.columns}
+    counts = rows.agg(F.count("*").alias("n"), *[F.count_if(m).alias(c) for c, m in missing.items()]).first()
+    total = counts["n"]
+    report = [(c, counts[c], counts[c] / total if total else 0.0) for c in rows.columns]
+    dropped = [c for c, _, share in report if share > max_null_share]
+    rows.drop(*dropped).write.parquet(out_path or work_dir(spark, "screened_loans"))
+    rows.unpersist()
+    return spark.createDataFrame([(*r, r[0] in dropped) for r in report],
+                                 "column_name string, n_null long, null_share double, dropped boolean")
+
+
 # ---------------------------------------------------------------- expected results as DuckDB SQL, for tests
 
 LOANS_DEDUP_FIRST_SQL = """

@@ -65,8 +65,8 @@ STATEMENT_DOCS = T.StructType([_s("file_name"), _s("landed_at", T.TimestampType(
 _MESSAGE = T.StructType([
     _s("wxidFrom"), _s("wxidTo"), _s("type", T.IntegerType()), _s("content"),
     _s("timestamp", T.LongType()), _s("head"), _s("overview"), _s("file"),
-    _s("imageOverview", T.StructType([_s("imageSize", T.IntegerType()),
-                                      _s("imageBytes", T.BinaryType())]))])
+    # Thumbnails (imageBytes) are left out: no job returns them, and they would dominate every shuffle.
+    _s("imageOverview", T.StructType([_s("imageSize", T.IntegerType())]))])
 
 _MEMBER = T.StructType([_s("wxid"), _s("nickname")])
 
