@@ -127,7 +127,7 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", t
     terms = (postings.where("term != ''").groupBy("term").agg(d.alias("d"), chi.alias("chi") if 0 < positive < n else F.lit(None).cast("double").alias("chi"))
              .where((F.col("d") >= max(min_examples, min_share * n)) & (F.col("chi") >= min_association))
              .orderBy(F.desc("chi"), "term").limit(max_terms).select("term"))
-    return NearestExamples(postings.join(F.broadcast(terms), "term").toPandas(), n, positive / max(n, 1), neighbours)
+    return NearestExamples(postings.join(F.broadcast(terms), "term").toArrow().to_pandas(), n, positive / max(n, 1), neighbours)
 
 
 def toxicity(text: Column, examples: NearestExamples) -> Column:
