@@ -2,10 +2,10 @@
 
 ``match_trades`` is the only sequential step: the stop level of a trade
 depends on earlier trades, so no window can express it.  It runs as a
-grouped pandas function per ``(code, line)``; a group is one stock's daily
-bars, bounded by the number of trading days, never by the table size.
-Everything after it (returns, risk, win/loss, ledger) is windows and joins
-over its output.
+grouped pandas function per stock, which matches all value lines of the same
+bars, so the price panel is shuffled once.  A group is bounded by the number
+of trading days, never by the table size.  Everything after it (returns,
+risk, win/loss, ledger) is windows over the trades alone.
 
 Matching rules, per series in date order, starting flat with
 ``high = low = stop = 0`` (carried across trades).  On each bar after the
@@ -45,19 +45,21 @@ TRADE_SCHEMA = T.StructType([
     T.StructField("loss_rule", T.BooleanType()), T.StructField("high_at_exit", T.DoubleType()),
     T.StructField("low_at_exit", T.DoubleType()), T.StructField("bars_held", T.IntegerType()),
     T.StructField("capital_at_entry", T.DoubleType()), T.StructField("capital_at_exit", T.DoubleType()),
+    T.StructField("daily_deviation", T.DoubleType()),
 ])
 
 ANNUAL_BARS = 250
 RISK_FREE = 0.04
 
 
-def _match_series(pdf: pd.DataFrame) -> pd.DataFrame:
-    pdf = pdf.sort_values("date", kind="mergesort")
-    dates = pdf["date"].to_numpy()
-    raw = pdf["price"].to_numpy(dtype="float64", na_value=np.nan)
-    close = pdf["price_f"].to_numpy(dtype="float64", na_value=np.nan)
-    line = pdf["line_f"].to_numpy(dtype="float64", na_value=np.nan)
-    code, name = pdf["code"].iloc[0], pdf["line"].iloc[0]
+def _deviation(returns: np.ndarray) -> float:
+    """Sample standard deviation of the known daily returns; NaN for fewer than two."""
+    known = returns[np.isfinite(returns)]
+    return float(known.std(ddof=1)) if len(known) > 1 else math.nan
+
+
+def _match_line(code: str, name: str, dates: np.ndarray, raw: np.ndarray, close: np.ndarray, line: np.ndarray,
+                returns: np.ndarray) -> list[dict]:
     rows = []
     long = False
     high = low = stop = 0.0
@@ -78,7 +80,8 @@ def _match_series(pdf: pd.DataFrame) -> pd.DataFrame:
                 current.update(exit_date=dates[i], exit_price=c,
                                exit_type="StopLoss" if loss else "Stopwin",
                                win_rule=win, loss_rule=loss, high_at_exit=high, low_at_exit=low,
-                               bars_held=i - entry_i, capital_at_exit=capital)
+                               bars_held=i - entry_i, capital_at_exit=capital,
+                               daily_deviation=_deviation(returns[entry_i + 1:i + 1]))
                 rows.append(current)
                 current = None
                 long = False
@@ -89,27 +92,43 @@ def _match_series(pdf: pd.DataFrame) -> pd.DataFrame:
             current = dict(code=code, line=name, trade_no=len(rows) + 1, entry_date=dates[i],
                            entry_price=c, stop=stop, exit_date=None, exit_price=None, exit_type=None,
                            win_rule=None, loss_rule=None, high_at_exit=None, low_at_exit=None,
-                           bars_held=None, capital_at_entry=capital, capital_at_exit=None)
+                           bars_held=None, capital_at_entry=capital, capital_at_exit=None, daily_deviation=None)
     if current is not None:
         rows.append(current)
-    out = pd.DataFrame(rows, columns=[f.name for f in TRADE_SCHEMA.fields])
-    return out.astype({"trade_no": "int32", "bars_held": "Int32", "win_rule": "boolean",
-                       "loss_rule": "boolean"})
+    return rows
+
+
+def match_trades(bars: DataFrame, lines: list[str]) -> DataFrame:
+    """Trades of every stock and value line.
 
+    ``bars`` has ``code, date, price, price_f`` and one column of adjusted
+    values for each of ``lines``."""
+    ship_package(bars.sparkSession)
 
-def match_trades(series: DataFrame) -> DataFrame:
-    """Trades of every ``(code, line)`` series of
-    ``(code, line, date, price, price_f, line_f)`` bars."""
-    ship_package(series.sparkSession)
-    bars = series.select("code", "line", "date", "price", "price_f", "line_f")
-    return bars.groupBy("code", "line").applyInPandas(_match_series, TRADE_SCHEMA)
+    def match(stock: pd.DataFrame) -> pd.DataFrame:
+        stock = stock.sort_values("date", kind="mergesort")
+        dates = stock["date"].to_numpy()
+        raw, close, *values = (stock[c].to_numpy(dtype="float64", na_value=np.nan) for c in ("price", "price_f", *lines))
+        with np.errstate(divide="ignore", invalid="ignore"):
+            returns = np.append(np.nan, close[1:] / close[:-1] - 1)
+        rows = [trade for name, line in zip(lines, values)
+                for trade in _match_line(stock["code"].iloc[0], name, dates, raw, close, line, returns)]
+        return pd.DataFrame(rows, columns=TRADE_SCHEMA.fieldNames()).astype(
+            {"trade_no": "int32", "bars_held": "Int32", "win_rule": "boolean", "loss_rule": "boolean"})
+
+    return bars.select("code", "date", "price", "price_f", *lines).groupBy("code").applyInPandas(match, TRADE_SCHEMA)
 
 
 def closed_trade_measures(trades: DataFrame) -> DataFrame:
-    """Return, expected stop loss, cumulative bars, annualised return,
-    running win rate, running gain-to-loss and price range of every closed
-    trade, in one projection of running windows over ``(code, line)``,
-    the partitioning the matcher's output already has (no shuffle)."""
+    """Measures of every closed trade, from running windows over ``(code, line)``.
+
+    ``ret`` and ``expected_stop_loss`` are relative to the entry price.
+    ``annualised`` uses the bars held in this and all earlier closed trades.
+    ``volatility`` is the annualised deviation of the daily returns after the
+    entry through the exit, null when it is zero or has fewer than two.
+    ``win_rate`` and ``gain_loss`` count money up to this exit, and
+    ``price_range`` is ``(high - low) / low`` at the exit, not a peak-to-trough
+    drawdown."""
     closed = trades.where(F.col("exit_date").isNotNull())
     w = (Window.partitionBy("code", "line").orderBy("trade_no")
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
@@ -126,77 +145,7 @@ def closed_trade_measures(trades: DataFrame) -> DataFrame:
         (wins / F.count(F.lit(1)).over(w)).alias("win_rate"),
         F.when(loss == 0, F.lit(0.0)).otherwise(-profit / loss).alias("gain_loss"),
         F.when(low != 0, (high - low) / low).alias("price_range"),
+        F.when(F.col("daily_deviation") > 0, F.col("daily_deviation") * math.sqrt(ANNUAL_BARS)).alias("volatility"),
         "exit_date", "exit_type", "exit_price", "capital_at_exit",
-    ).withColumn("annualised", F.pow(1 + F.col("ret"), F.lit(float(ANNUAL_BARS)) / F.col("cum_bars")) - 1)
-
-
-def trade_returns(trades: DataFrame) -> DataFrame:
-    """Return, expected stop loss and annualised return of closed trades;
-    annualising uses bars held summed over this and earlier closed trades."""
-    closed = trades.where(F.col("exit_date").isNotNull())
-    w = (Window.partitionBy("code", "line").orderBy("trade_no")
-         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    ret = F.col("exit_price") / F.col("entry_price") - 1
-    cum = F.sum("bars_held").over(w).cast("int")
-    return closed.select(
-        "code", "line", "trade_no", ret.alias("ret"),
-        (F.col("stop") / F.col("entry_price") - 1).alias("expected_stop_loss"),
-        cum.alias("cum_bars")
-    ).withColumn("annualised", F.pow(1 + F.col("ret"), F.lit(float(ANNUAL_BARS)) / F.col("cum_bars")) - 1)
-
-
-def trade_risk(trades: DataFrame, returns: DataFrame, bars: DataFrame) -> DataFrame:
-    """Annualised volatility of the daily returns inside each closed trade
-    (bars after entry through exit) and the Sharpe ratio.
-
-    Bars are assigned to trades with windows, not a range join: entry
-    markers are merged into the date-ordered bars and each bar takes the
-    latest trade that entered strictly before it.
-    """
-    by_series = Window.partitionBy("code", "line").orderBy("date")
-    daily = bars.select("code", "line", "date",
-                        (F.col("price_f") / F.lag("price_f").over(by_series) - 1).alias("r"))
-    closed = trades.where(F.col("exit_date").isNotNull())
-    markers = closed.select("code", "line", F.col("entry_date").alias("date"), F.lit(1).alias("_kind"),
-                            "trade_no", "exit_date", F.lit(None).cast("double").alias("r"))
-    points = daily.select("code", "line", "date", F.lit(0).alias("_kind"),
-                          F.lit(None).cast("int").alias("trade_no"),
-                          F.lit(None).cast("date").alias("exit_date"), "r")
-    upto = (Window.partitionBy("code", "line").orderBy("date", "_kind")
-            .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    assigned = (points.unionByName(markers)
-                .withColumn("_trade", F.last("trade_no", ignorenulls=True).over(upto))
-                .withColumn("_exit", F.last("exit_date", ignorenulls=True).over(upto))
-                .where((F.col("_kind") == 0) & F.col("_trade").isNotNull() & (F.col("date") <= F.col("_exit"))))
-    stats = assigned.groupBy("code", "line", F.col("_trade").alias("trade_no")) \
-        .agg(F.stddev_samp("r").alias("_sd"))
-    vol = F.when(F.col("_sd") > 0, F.col("_sd") * math.sqrt(ANNUAL_BARS))
-    out = (returns.select("code", "line", "trade_no", "annualised")
-           .join(stats, ["code", "line", "trade_no"], "left")
-           .withColumn("volatility", vol))
-    return out.select("code", "line", "trade_no", "volatility",
-                      F.try_divide(F.col("annualised") - RISK_FREE, F.col("volatility")).alias("sharpe"))
-
-
-def trade_win_loss(trades: DataFrame) -> DataFrame:
-    """Running win rate and running money gain-to-loss after each exit."""
-    closed = trades.where(F.col("exit_date").isNotNull())
-    w = (Window.partitionBy("code", "line").orderBy("trade_no")
-         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    amount = F.col("capital_at_exit") - F.col("capital_at_entry")
-    wins = F.sum(F.when(F.col("win_rule"), 1).otherwise(0)).over(w)
-    profit = F.sum(F.when(F.col("win_rule"), amount).otherwise(0.0)).over(w)
-    loss = F.sum(F.when(F.col("loss_rule"), amount).otherwise(0.0)).over(w)
-    return closed.select(
-        "code", "line", "trade_no",
-        (wins / F.count(F.lit(1)).over(w)).alias("win_rate"),
-        F.when(loss == 0, F.lit(0.0)).otherwise(-profit / loss).alias("gain_loss"))
-
-
-def trade_price_range(trades: DataFrame) -> DataFrame:
-    """``(high - low) / low`` at exit; not a peak-to-trough drawdown."""
-    closed = trades.where(F.col("exit_date").isNotNull())
-    return closed.select("code", "line", "trade_no",
-                         F.when(F.col("low_at_exit") != 0,
-                                (F.col("high_at_exit") - F.col("low_at_exit")) / F.col("low_at_exit"))
-                         .alias("price_range"))
+    ).withColumn("annualised", F.pow(1 + F.col("ret"), F.lit(float(ANNUAL_BARS)) / F.col("cum_bars")) - 1
+    ).withColumn("sharpe", F.try_divide(F.col("annualised") - RISK_FREE, F.col("volatility")))

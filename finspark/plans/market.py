@@ -1,10 +1,9 @@
 """Fair-value crossover signals and trade ledgers over a daily price panel.
 
 Every stock and all seven per-share value lines are handled in one job:
-the lines are unpivoted into ``(code, line, date, ...)`` series and every
-order-dependent step is a window (or the grouped trade matcher) partitioned
-by ``(code, line)``, so parallelism grows with the number of series and a
-partition never holds more than one stock's history.
+the price panel is partitioned by stock once, all lines are compared there,
+and only crosses and trades become rows of their own.  Parallelism grows with
+the number of stocks, and a group never holds more than one stock's history.
 """
 
 from __future__ import annotations
@@ -48,57 +47,54 @@ def adjusted_value_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return adjust_values(prices(spark, data_dir))
 
 
-def line_series(df: DataFrame, lines=VALUE_LINES) -> DataFrame:
-    """``(code, line, date, paused, price, price_f, line_f)``: one row per bar
-    and value line."""
-    cols = [F.struct(F.lit(c).alias("line"), (nan_to_null(F.col(c)) * F.col("f_factor")).alias("line_f"))
-            for c in lines]
-    return df.select("code", "date", "paused", "price", "price_f", F.inline(F.array(*cols))) \
-        .select("code", "line", "date", "paused", "price", "price_f", "line_f")
+def value_bars(df: DataFrame, lines=VALUE_LINES) -> DataFrame:
+    """Bars with every value line on the adjusted price scale, under its own name; NaN is null."""
+    return df.select("code", "date", "paused", "price", "price_f",
+                     *[(nan_to_null(F.col(c)) * F.col("f_factor")).alias(c) for c in lines])
 
 
-def crossovers(series: DataFrame) -> DataFrame:
-    """Bars where the adjusted price crosses its line, up or down.
+def crossovers(bars: DataFrame, lines=VALUE_LINES) -> DataFrame:
+    """Bars where the adjusted price crosses a value line, up or down.
 
     ``strict`` marks crosses from strictly the other side (previous bar not
-    touching the line)."""
-    w = Window.partitionBy("code", "line").orderBy("date")
-    c, f = F.col("price_f"), F.col("line_f")
-    pc, pf = F.lag("price_f").over(w), F.lag("line_f").over(w)
-    flagged = series.select("code", "line", "date", c.alias("c"), f.alias("f"), pc.alias("pc"), pf.alias("pf"))
-    up = (F.col("c") > F.col("f")) & (F.col("pc") <= F.col("pf"))
-    down = (F.col("c") < F.col("f")) & (F.col("pc") >= F.col("pf"))
-    strict = F.when(up, F.col("pc") < F.col("pf")).otherwise(F.col("pc") > F.col("pf"))
-    return (flagged.where(F.coalesce(up | down, F.lit(False)))
-            .select("code", "line", "date", F.when(up, "up").otherwise("down").alias("direction"),
-                    strict.alias("strict")))
+    touching the line), ``next_date`` the bar after the cross."""
+    by_stock = Window.partitionBy("code").orderBy("date")
+    pairs = bars.select("code", "date", "price_f", *lines, F.lead("date").over(by_stock).alias("next_date"),
+                        *[F.lag(c).over(by_stock).alias(f"{c}_before") for c in ("price_f", *lines)])
+
+    def cross(line: str) -> Column:
+        price, value = F.col("price_f"), F.col(line)
+        price_before, value_before = F.col("price_f_before"), F.col(f"{line}_before")
+
+        def found(direction: str, strict: Column) -> Column:
+            return F.struct(F.lit(line).alias("line"), F.lit(direction).alias("direction"), strict.alias("strict"))
+
+        return (F.when((price > value) & (price_before <= value_before), found("up", price_before < value_before))
+                .when((price < value) & (price_before >= value_before), found("down", price_before > value_before)))
+
+    crosses = F.filter(F.array(*map(cross, lines)), lambda c: c.isNotNull())
+    return (pairs.select("code", "date", "next_date", F.inline(crosses))
+            .select("code", "line", "date", "next_date", "direction", "strict"))
 
 
 def line_crossovers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every crossing of the adjusted price and an adjusted value line."""
-    return crossovers(line_series(prices(spark, data_dir)))
+    return crossovers(value_bars(prices(spark, data_dir))).drop("next_date")
 
 
-def position_signals(series: DataFrame, n_slots: int = 1) -> DataFrame:
+def position_signals(bars: DataFrame, n_slots: int = 1, lines=VALUE_LINES) -> DataFrame:
     """Orders of the fair-value strategy on non-paused bars.
 
     A strict cross is acted on when its direction differs from the previous
     strict cross (start flat): up while flat buys, down while long sells.
     The order executes on the next non-paused bar.
     """
-    active = series.where(~F.col("paused"))
-    w = Window.partitionBy("code", "line").orderBy("date")
-    bars = active.select("code", "line", "date", "price_f", "line_f",
-                         F.lag("price_f").over(w).alias("pc"), F.lag("line_f").over(w).alias("pf"),
-                         F.lead("date").over(w).alias("order_date"))
-    up = (F.col("price_f") > F.col("line_f")) & (F.col("pc") < F.col("pf"))
-    down = (F.col("price_f") < F.col("line_f")) & (F.col("pc") > F.col("pf"))
-    crosses = bars.where(F.coalesce(up | down, F.lit(False))) \
-        .select("code", "line", "date", "order_date", F.when(up, "buy").otherwise("sell").alias("side"))
-    prev = F.lag("side", 1, "sell").over(w)
-    acted = crosses.withColumn("_prev", prev).where(F.col("side") != F.col("_prev"))
-    return acted.where(F.col("order_date").isNotNull()).select(
-        "code", "line", F.col("date").alias("signal_date"), "order_date", "side",
+    side = F.when(F.col("direction") == "up", "buy").otherwise("sell")
+    crosses = crossovers(bars.where(~F.col("paused")), lines).where("strict").withColumn("side", side)
+    previous = F.lag("side", 1, "sell").over(Window.partitionBy("code", "line").orderBy("date"))
+    acted = crosses.withColumn("previous", previous).where("side != previous and next_date is not null")
+    return acted.select(
+        "code", "line", F.col("date").alias("signal_date"), F.col("next_date").alias("order_date"), "side",
         F.when(F.col("side") == "buy", F.lit(1.0 / n_slots)).otherwise(F.lit(0.0)).alias("target_weight"))
 
 
@@ -106,7 +102,7 @@ def fair_value_position_signals(spark: SparkSession, data_dir: str, n_slots: int
                                 out_path: str | None = None) -> DataFrame:
     """Daily buy and sell orders for every stock and value line, written as
     the order table and read back."""
-    orders = position_signals(line_series(prices(spark, data_dir)), n_slots)
+    orders = position_signals(value_bars(prices(spark, data_dir)), n_slots)
     path = out_path or work_dir(spark, "orders")
     orders.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
@@ -135,7 +131,7 @@ def apply_commission(orders: DataFrame, order_value: float = ORDER_VALUE,
 
 def trade_commissions(spark: SparkSession, data_dir: str, order_value: float = ORDER_VALUE) -> DataFrame:
     """Commission of each strategy order under the dated fee schedule."""
-    return apply_commission(position_signals(line_series(prices(spark, data_dir))), order_value)
+    return apply_commission(position_signals(value_bars(prices(spark, data_dir))), order_value)
 
 
 # ---------------------------------------------------------------- EMA crossovers
@@ -177,7 +173,7 @@ def ema_crossovers(spark: SparkSession, data_dir: str, short: int = 1, long: int
 # ---------------------------------------------------------------- trades
 
 def matched_trades(spark: SparkSession, data_dir: str) -> DataFrame:
-    return TR.match_trades(line_series(prices(spark, data_dir)))
+    return TR.match_trades(value_bars(prices(spark, data_dir)), VALUE_LINES)
 
 
 _MATCH_COLUMNS = ["code", "line", "trade_no", "entry_date", "entry_price", "stop", "exit_date",
@@ -190,26 +186,29 @@ def trade_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     return matched_trades(spark, data_dir).select(*_MATCH_COLUMNS)
 
 
+def closed_trades(spark: SparkSession, data_dir: str) -> DataFrame:
+    return TR.closed_trade_measures(matched_trades(spark, data_dir))
+
+
 def trade_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Return, expected stop loss and annualised return per closed trade."""
-    return TR.trade_returns(matched_trades(spark, data_dir))
+    return closed_trades(spark, data_dir).select("code", "line", "trade_no", "ret", "expected_stop_loss", "cum_bars",
+                                                 "annualised")
 
 
 def trade_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """Volatility and Sharpe ratio of each closed trade."""
-    series = line_series(prices(spark, data_dir))
-    trades = TR.match_trades(series)
-    return TR.trade_risk(trades, TR.trade_returns(trades), series)
+    return closed_trades(spark, data_dir).select("code", "line", "trade_no", "volatility", "sharpe")
 
 
 def trade_win_loss(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running win rate and gain-to-loss ratio after each exit."""
-    return TR.trade_win_loss(matched_trades(spark, data_dir))
+    return closed_trades(spark, data_dir).select("code", "line", "trade_no", "win_rate", "gain_loss")
 
 
 def trade_price_range(spark: SparkSession, data_dir: str) -> DataFrame:
     """Relative gap between the tracked high and low at each exit."""
-    return TR.trade_price_range(matched_trades(spark, data_dir))
+    return closed_trades(spark, data_dir).select("code", "line", "trade_no", "price_range")
 
 
 def trade_compound_capital(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -218,12 +217,8 @@ def trade_compound_capital(spark: SparkSession, data_dir: str) -> DataFrame:
                                                   "capital_at_exit")
 
 
-def ledger(series: DataFrame, trades: DataFrame | None = None) -> DataFrame:
-    """The twelve-column ledger: one entry row per trade and one exit row per
-    closed trade (``trades`` may be passed in already matched and cached)."""
-    trades = trades if trades is not None else TR.match_trades(series)
-    measures = TR.closed_trade_measures(trades)
-    risk = TR.trade_risk(trades, measures.select("code", "line", "trade_no", "annualised"), series)
+def ledger(trades: DataFrame) -> DataFrame:
+    """The twelve-column ledger: one entry row per trade and one exit row per closed trade."""
     key = ["code", "line", "trade_no"]
     zero = F.lit(0.0)
     entries = trades.select(
@@ -233,7 +228,7 @@ def ledger(series: DataFrame, trades: DataFrame | None = None) -> DataFrame:
         zero.alias("nTradeProfit_r"), zero.alias("nTradeProfitAnaly_r"), zero.alias("nTradeProfitVolatility_r"),
         zero.alias("nSharpe_r"), zero.alias("nWin_r"), zero.alias("nGainLoss_r"), zero.alias("nMaxDrawdown_r"),
         F.col("capital_at_entry").alias("nCapital"))
-    exits = (measures.join(risk, key, "left")
+    exits = (TR.closed_trade_measures(trades)
              .select(*key, F.lit("exit").alias("side"), F.col("exit_date").alias("date"),
                      F.col("exit_type").alias("TradeType"), F.col("exit_price").alias("nTradePrice"),
                      zero.alias("nExpectedStopLoss_r"), F.col("ret").alias("nTradeProfit_r"),
@@ -248,9 +243,8 @@ def fair_value_trade_ledger(spark: SparkSession, data_dir: str, out_path: str |
     """The ledger for every stock and all seven value lines, written
     partitioned by line and read back."""
     path = out_path or work_dir(spark, "ledger")
-    series = line_series(prices(spark, data_dir))
-    trades = TR.match_trades(series).persist()
-    ledger(series, trades).write.mode("overwrite").partitionBy("line").parquet(path)
+    trades = matched_trades(spark, data_dir).persist()
+    ledger(trades).write.mode("overwrite").partitionBy("line").parquet(path)
     trades.unpersist()
     out = spark.read.parquet(path)
     return out.select("code", "line", "trade_no", "side", "date", "TradeType", "nTradePrice",

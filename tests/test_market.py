@@ -15,20 +15,18 @@ def test_adjusted_lines_and_crossovers_match_sql(spark, request, which):
     assert_same_rows(M.line_crossovers(spark, d), duck(d, M.LINE_CROSSOVERS_SQL), [0, 1, 2])
 
 
-def _golden_series(spark):
+def _golden_trades(spark):
     """The eight-bar case, made up for the test: price_f and line per bar,
     price twice price_f."""
     closes = [9, 11, 13, 12, 15, 13, 11, 12]
     lines = [10, 10, 10, 14, 14, 14, 10, 13]
     start = date(2020, 1, 1)
-    rows = [("T", "L", start + timedelta(days=i), False, 2.0 * c, float(c), float(f))
-            for i, (c, f) in enumerate(zip(closes, lines))]
-    return spark.createDataFrame(rows, "code string, line string, date date, paused boolean, price double, "
-                                       "price_f double, line_f double")
+    rows = [("T", start + timedelta(days=i), 2.0 * c, float(c), float(f)) for i, (c, f) in enumerate(zip(closes, lines))]
+    return TR.match_trades(spark.createDataFrame(rows, "code string, date date, price double, price_f double, L double"), ["L"])
 
 
 def test_golden_ledger(spark):
-    rows = M.ledger(_golden_series(spark)).orderBy("date", F.desc("side")).collect()
+    rows = M.ledger(_golden_trades(spark)).orderBy("date", F.desc("side")).collect()
     got = [(r["date"].day - 1, r["TradeType"], r["nTradePrice"], r["nExpectedStopLoss_r"], r["nTradeProfit_r"],
             r["nTradeProfitAnaly_r"], r["nTradeProfitVolatility_r"], r["nSharpe_r"], r["nWin_r"], r["nGainLoss_r"],
             r["nMaxDrawdown_r"], r["nCapital"]) for r in rows]
@@ -51,7 +49,7 @@ def test_golden_ledger(spark):
 
 
 def test_both_rules_flagged_and_counted(spark):
-    trades = TR.match_trades(_golden_series(spark)).orderBy("trade_no").collect()
+    trades = _golden_trades(spark).orderBy("trade_no").collect()
     assert [(t["win_rule"], t["loss_rule"]) for t in trades] == [(True, False), (False, True), (True, True)]
     assert [t["bars_held"] for t in trades] == [2, 2, 1]
 
