@@ -113,12 +113,22 @@ def merge_groups(wide: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- feed B
 
+# From the end of the last number: anything but numbers, whole strings included, then a number that ends a value.
+_NUMBER = (r'\G([^"\d-]*+(?:"[^"\\]*+(?:\\.[^"\\]*+)*+"[^"\d-]*+)*+)'
+           r"(-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?)(?=\s*[,\]}])")
+
+
+def quote_numbers(json: Column) -> Column:
+    """Put JSON numbers in quotes, so that parsing keeps their spelling; invalid text stays invalid."""
+    return F.regexp_replace(json, _NUMBER, '$1"$2"')
+
+
 def parse_documents(docs: DataFrame) -> DataFrame:
     """Add ``code``, ``status`` (ok, no_periods, unparsable), ``n_periods``
     and the parsed ``quarterly`` object (map of section to VARIANT)."""
     body = F.when(F.col("body").startswith(BOM), F.expr("substring(body, 2)")).otherwise(F.col("body"))
     # Inside brackets, text that follows the document is an error instead of being ignored.
-    v = F.try_parse_json(F.concat(F.lit("["), body, F.lit("]")))
+    v = F.try_parse_json(quote_numbers(F.concat(F.lit("["), body, F.lit("]"))))
     root = F.when(F.try_variant_get(v, "$[1]", "variant").isNull(), F.try_variant_get(v, "$[0]", "map<string, variant>"))
     quarterly = F.try_variant_get(v, "$[0].financials.quarterly", "map<string, variant>")
     periods = F.try_variant_get(v, "$[0].financials.quarterly['Fiscal Year']", "array<variant>")

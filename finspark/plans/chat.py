@@ -278,12 +278,14 @@ def response_filter() -> Column:
     return ~t.isin(*NON_RESPONSE_TYPES) & ~(t.isin(*ACK_TYPES) & (F.col("code") != 0))
 
 
+def latest_per_id(responses: DataFrame) -> DataFrame:
+    last = F.max_by(F.struct("seq", "type", "code", "message", "port"), "seq")
+    return responses.groupBy("id").agg(last.alias("r")).select("id", "r.seq", "r.type", "r.code", "r.message", "r.port")
+
+
 def latest_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Last response per request id (null id is one key of its own)."""
-    ev = chat_events(spark, data_dir).where(response_filter())
-    last = F.max_by(F.struct("seq", "type", "code", "message", "port"), "seq")
-    return ev.groupBy("id").agg(last.alias("r")).select(
-        "id", "r.seq", "r.type", "r.code", "r.message", "r.port")
+    return latest_per_id(chat_events(spark, data_dir).where(response_filter()))
 
 
 def message_documents(envelopes: DataFrame) -> DataFrame:

@@ -2,13 +2,17 @@
 
 The source is a folder of landed event files read with the declared
 schema.  Redelivered envelopes are identical rows with the same ``seq`` and
-event time, so ``dropDuplicatesWithinWatermark`` removes them with state
-bounded by the watermark (late rows arrive within hours; the watermark
-allows a day).  Every query keeps its progress and state in a checkpoint
-folder, so a stopped query restarts where it left off, and every sink is
-either Spark's exactly-once file sink or a changelog of update-mode rows
-written per micro-batch id (replaying a batch rewrites the same folder),
-whose latest row per key is resolved when read.
+event time.  Every query keeps its progress and state in a checkpoint folder,
+so a stopped query restarts where it left off, and replaying a micro-batch
+rewrites the same output.
+
+* The message table and the latest responses hold no state between batches and
+  take rows of any age: messages are compared with those already written, and
+  responses are resolved by ``seq`` when read.
+* Session status and dice rounds depend on counts and order, so they keep
+  state per port or group.  ``dropDuplicatesWithinWatermark`` removes
+  redelivered envelopes there and leaves out events that come more than a day
+  late.
 """
 
 from __future__ import annotations
@@ -22,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupStateTimeout
 
-from finspark.operators.tables import append_batch, read_changelog
+from finspark.operators.tables import append_batch, append_unseen, read_batches, read_changelog
 from finspark.plans import chat as C
 from finspark.session import ship_package
 from finspark.sources.tables import CHAT_EVENTS
@@ -53,10 +57,17 @@ def run_to_end(writer, checkpoint: str):
 # ---------------------------------------------------------------- ingest
 
 def ingest_messages(events: DataFrame, out_path: str, checkpoint: str):
-    """Flattened messages appended to a Parquet table by the file sink."""
-    msgs = C.flatten_messages(unique_stream(events.where(F.col("type") == 202)))
-    return run_to_end(msgs.writeStream.format("parquet").outputMode("append").option("path", out_path),
-                      checkpoint)
+    """Flattened messages appended to a Parquet table, each envelope once."""
+    def write(batch: DataFrame, batch_id: int) -> None:
+        append_unseen(C.flatten_messages(C.unique_envelopes(batch)), out_path, batch_id, "seq", "event_time")
+
+    return run_to_end(events.where(F.col("type") == 202).writeStream.foreachBatch(write), checkpoint)
+
+
+def read_messages(spark: SparkSession, path: str) -> DataFrame:
+    """The message table that ``ingest_messages`` writes."""
+    schema = C.flatten_messages(spark.createDataFrame([], CHAT_EVENTS)).schema
+    return read_batches(spark, path, schema).drop("batch")
 
 
 def chat_event_ingest_stream(spark: SparkSession, data_dir: str, out_path: str | None = None,
@@ -68,7 +79,7 @@ def chat_event_ingest_stream(spark: SparkSession, data_dir: str, out_path: str |
     out_path = out_path or os.path.join(base, "messages")
     checkpoint = checkpoint or os.path.join(base, "checkpoint")
     ingest_messages(event_stream(spark, data_dir, file_glob), out_path, checkpoint)
-    return spark.read.parquet(out_path)
+    return read_messages(spark, out_path)
 
 
 # ---------------------------------------------------------------- keyed state tables
@@ -112,11 +123,15 @@ def session_status_stream(spark: SparkSession, data_dir: str, table: str | None
 
 
 def latest_responses_query(events: DataFrame, table: str, checkpoint: str):
-    ev = unique_stream(events.where(C.response_filter()))
-    last = F.max_by(F.struct("seq", "type", "code", "message", "port"), "seq")
-    agg = ev.groupBy("id").agg(last.alias("r")).select("id", "r.seq", "r.type", "r.code", "r.message", "r.port")
-    writer = agg.writeStream.outputMode("update").foreachBatch(_keyed_sink(table, RESPONSE_SCHEMA))
-    return run_to_end(writer, checkpoint)
+    """Write each micro-batch's latest response per id; ``read_responses`` picks the latest of all."""
+    def write(batch: DataFrame, batch_id: int) -> None:
+        append_batch(C.latest_per_id(batch), table, batch_id)
+
+    return run_to_end(events.where(C.response_filter()).writeStream.foreachBatch(write), checkpoint)
+
+
+def read_responses(spark: SparkSession, table: str) -> DataFrame:
+    return read_changelog(spark, table, ["id"], RESPONSE_SCHEMA, order="seq")
 
 
 def latest_responses_stream(spark: SparkSession, data_dir: str, table: str | None = None,
@@ -128,7 +143,7 @@ def latest_responses_stream(spark: SparkSession, data_dir: str, table: str | Non
     table = table or os.path.join(base, "table")
     checkpoint = checkpoint or os.path.join(base, "checkpoint")
     latest_responses_query(event_stream(spark, data_dir, file_glob), table, checkpoint)
-    return read_changelog(spark, table, ["id"], RESPONSE_SCHEMA)
+    return read_responses(spark, table)
 
 
 # ---------------------------------------------------------------- dice game state per group

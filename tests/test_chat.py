@@ -105,15 +105,24 @@ def test_streams_equal_batch_across_batches_and_restart(spark, sf):
         if i in (0, len(files) - 1):
             run_all()  # stop after the first file, restart from the checkpoints at the end
     from finspark.operators.tables import read_changelog
-    assert_same_rows(spark.read.parquet(outs["msgs"]), C.chat_messages_flat(spark, sf).collect(), [0, 1])
+    assert_same_rows(S.read_messages(spark, outs["msgs"]), C.chat_messages_flat(spark, sf).collect(), [0, 1])
     assert_same_rows(read_changelog(spark, outs["sess"], ["port"], S.SESSION_SCHEMA),
                      C.session_status(spark, sf).collect(), [0])
-    assert_same_rows(read_changelog(spark, outs["resp"], ["id"], S.RESPONSE_SCHEMA),
-                     C.latest_responses(spark, sf).collect(), [0])
+    assert_same_rows(S.read_responses(spark, outs["resp"]), C.latest_responses(spark, sf).collect(), [0])
     assert_same_rows(spark.read.schema(S.SETTLE_SCHEMA).parquet(outs["dice"]), C.dice_rounds(spark, sf).collect(),
                      [0, 2, 3])
 
 
+def test_old_files_that_land_last_are_complete(spark, sf):
+    staged, work = tempfile.mkdtemp(prefix="stream-late-"), tempfile.mkdtemp(prefix="stream-work-")
+    for i, f in enumerate(reversed(_files(_landed_in_parts(spark, sf)))):
+        os.link(f, os.path.join(staged, f"{i:03d}.parquet"))
+        S.ingest_messages(S.event_stream(spark, staged), f"{work}/msgs", f"{work}/msgs-progress")
+        S.latest_responses_query(S.event_stream(spark, staged), f"{work}/resp", f"{work}/resp-progress")
+    assert_same_rows(S.read_messages(spark, f"{work}/msgs"), C.chat_messages_flat(spark, sf).collect(), [0, 1])
+    assert_same_rows(S.read_responses(spark, f"{work}/resp"), C.latest_responses(spark, sf).collect(), [0])
+
+
 def test_message_documents_parse_back(spark, sf):
     import json
     docs = C.message_batches_json(spark, sf)

@@ -77,6 +77,29 @@ def test_indicator_pairs_tolerate_short_and_reordered_lists(spark):
     assert r["pe_ttm"] == 12.5 and r["cfo_ttm"] is None and r["cfi_ttm"] is None
 
 
+@pytest.mark.parametrize("which", ["sf", "odd"])
+def test_statement_cells_keep_their_spelling(spark, request, which):
+    d = request.getfixturevalue(which)
+    bodies = dict(spark.read.parquet(os.path.join(d, "statement_docs.parquet")).select("file_name", "body").collect())
+    expected = []
+    for name in {r["file_name"] for r in FL.statement_docs_parse(spark, d).where("status = 'ok'").collect()}:
+        doc = json.loads(bodies[name].removeprefix(ST.BOM), parse_int=str, parse_float=str)["financials"]["quarterly"]
+        expected += [(name, section, metric, i, doc["Fiscal Year"][i], cell)
+                     for section, metrics in doc.items() if isinstance(metrics, dict)
+                     for metric, cells in metrics.items() for i, cell in enumerate(cells[:len(doc["Fiscal Year"])])]
+    got = FL.statements_long(spark, d).drop("code").distinct()
+    assert sorted(map(repr, rows_of(got))) == sorted(map(repr, expected))
+
+
+def test_numbers_are_quoted_only_where_they_are_values(spark):
+    # made-up JSON texts, valid and not
+    texts = ['[1, -2.50,1e3 ,"a, 5, \\" 6]",{"b":0}]', "[01]", "{1: 2}", "[1 2]", "[.5]", "[1.]", "[-]", '["x"5]', "[" + "7.0," * 50_000 + "8]"]
+    got = [r[0] for r in spark.createDataFrame([(t,) for t in texts], "t string").select(
+        F.try_parse_json(ST.quote_numbers(F.col("t"))).cast("array<string>")).collect()]
+    assert got[0][:4] == ["1", "-2.50", "1e3", 'a, 5, " 6]'] and got[1:-1] == [None] * 7
+    assert got[-1] == ["7.0"] * 50_000 + ["8"]
+
+
 def test_statement_metrics_missing_law(spark, sf):
     missing = FL.missing_statement_metrics(spark, sf).groupBy("code").count().collect()
     latest = ST.latest_documents(FL.parsed_documents(spark, sf))
