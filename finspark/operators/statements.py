@@ -123,12 +123,16 @@ def quote_numbers(json: Column) -> Column:
     return F.regexp_replace(json, _NUMBER, '$1"$2"')
 
 
-def parse_documents(docs: DataFrame) -> DataFrame:
+def parse_documents(docs: DataFrame, keep_spelling: bool = False) -> DataFrame:
     """Add ``code``, ``status`` (ok, no_periods, unparsable), ``n_periods``
-    and the parsed ``quarterly`` object (map of section to VARIANT)."""
+    and the parsed ``quarterly`` object (map of section to VARIANT).
+
+    ``keep_spelling`` turns numbers into text as written (``2.0``, not ``2``),
+    which costs one more pass over the text."""
     body = F.when(F.col("body").startswith(BOM), F.expr("substring(body, 2)")).otherwise(F.col("body"))
     # Inside brackets, text that follows the document is an error instead of being ignored.
-    v = F.try_parse_json(quote_numbers(F.concat(F.lit("["), body, F.lit("]"))))
+    text = F.concat(F.lit("["), body, F.lit("]"))
+    v = F.try_parse_json(quote_numbers(text) if keep_spelling else text)
     root = F.when(F.try_variant_get(v, "$[1]", "variant").isNull(), F.try_variant_get(v, "$[0]", "map<string, variant>"))
     quarterly = F.try_variant_get(v, "$[0].financials.quarterly", "map<string, variant>")
     periods = F.try_variant_get(v, "$[0].financials.quarterly['Fiscal Year']", "array<variant>")

@@ -275,7 +275,8 @@ def statement_docs_parse(spark: SparkSession, data_dir: str, quarantine: str | N
 
 def statements_long(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per document, section, metric and period position."""
-    return ST.documents_long(parsed_documents(spark, data_dir)).select(
+    docs = ST.parse_documents(spread(_t(spark, data_dir, "statement_docs")), keep_spelling=True)
+    return ST.documents_long(docs).select(
         "file_name", "code", "section", "metric", "period_index", "fiscal_period", "raw")
 
 
