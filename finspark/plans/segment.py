@@ -124,14 +124,14 @@ def _ratio(num, den):
     return F.when(F.col(den) != 0, F.try_divide(F.col(num), F.col(den)))
 
 
-def ratios(rolled: DataFrame) -> DataFrame:
-    return rolled.select("CUST_ID", _ratio("total_undisbursed", "total_amt").alias("ratio_of_totals"),
+def with_ratios(rolled: DataFrame) -> DataFrame:
+    return rolled.select("*", _ratio("total_undisbursed", "total_amt").alias("ratio_of_totals"),
                          _ratio("mean_undisbursed", "mean_amt").alias("ratio_of_means"))
 
 
 def undisbursed_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
     """Undisbursed share of each customer's borrowing, two ways."""
-    return ratios(customer_loan_rollup(spark, data_dir))
+    return with_ratios(customer_loan_rollup(spark, data_dir)).select("CUST_ID", "ratio_of_totals", "ratio_of_means")
 
 
 def customer_loan_lists(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -161,9 +161,7 @@ def min_max_scale(df: DataFrame, columns: list[str], keep: list[str]) -> DataFra
 
 
 def scaled_rollup(deduped: DataFrame) -> DataFrame:
-    rolled = rollup(deduped)
-    joined = rolled.join(ratios(rolled), "CUST_ID")
-    return min_max_scale(joined, SCALED, ["CUST_ID", *UNSCALED])
+    return min_max_scale(with_ratios(rollup(deduped)), SCALED, ["CUST_ID", *UNSCALED])
 
 
 def rollup_min_max_scale(spark: SparkSession, data_dir: str) -> DataFrame:
