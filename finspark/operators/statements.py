@@ -193,3 +193,16 @@ def statements_to_wide(long: DataFrame, keys: tuple[str, ...] = ("code",)) -> Da
     best = mapped.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1)
     values = [F.max(F.when(F.col("name") == col, _metric_value(col))).alias(col) for col in STATEMENT_COLUMNS]
     return best.groupBy(*keys, "date").agg(*values)
+
+
+def metrics_by_quarter(long: DataFrame, metrics: dict[str, str]) -> DataFrame:
+    """``code, report_date`` and a numeric column per entry of ``metrics`` (column: metric name).
+
+    Every quarter with any metric has a row.  A repeated metric is resolved as
+    in ``statements_to_wide``."""
+    def value(metric: str) -> Column:
+        cell = F.struct((-F.col("period_index")).alias("back"), "section", "raw")
+        return clean_numeric(F.min(F.when(F.trim("metric") == metric, cell))["raw"])
+
+    return (long.withColumn("report_date", quarter_end("fiscal_period")).where("report_date is not null")
+            .groupBy("code", "report_date").agg(*[value(metric).alias(name) for name, metric in metrics.items()]))

@@ -14,7 +14,7 @@ from finspark.functions.columns import exchange_symbol, utc_date
 from finspark.operators import calendar as CAL
 from finspark.operators import statements as ST
 from finspark.operators.loads import LoadState, audit_rows, simulate_queues
-from finspark.operators.tables import keyed_union, read_latest, write_version
+from finspark.operators.tables import append_new_keys, keyed_union, read_appended, read_latest, versions, write_version
 from finspark.session import spread, work_dir
 from finspark.sources.files import read_csv, write_csv
 from finspark.sources.tables import read_table
@@ -71,7 +71,7 @@ def delete_by_date(spark: SparkSession, data_dir: str, day: date | None = None,
     current = read_latest(spark, path, universe.schema)
     if current.isEmpty():
         write_version(universe, path, 0)
-    found = max(int(v) for v in [0] + [v for v in _versions(spark, path)])
+    found = max(versions(spark, path), default=0)
     write_version(delete_rows_of_day(read_latest(spark, path, universe.schema), column, day), path, found + 1)
     return read_latest(spark, path, universe.schema)
 
@@ -79,16 +79,11 @@ def delete_by_date(spark: SparkSession, data_dir: str, day: date | None = None,
 def reload_day(spark: SparkSession, table_path: str, rows: DataFrame, schema: T.StructType) -> DataFrame:
     """Put back rows of a removed date (keyed, so reloading twice is safe)."""
     current = read_latest(spark, table_path, schema)
-    found = max([0] + _versions(spark, table_path))
+    found = max(versions(spark, table_path), default=0)
     write_version(keyed_union(current, rows, ["code"]), table_path, found + 1)
     return read_latest(spark, table_path, schema)
 
 
-def _versions(spark, path):
-    from finspark.operators.tables import versions
-    return versions(spark, path)
-
-
 # ---------------------------------------------------------------- calendar and backlog
 
 def report_periods_calendar(spark: SparkSession, data_dir: str, day: date | None = None) -> DataFrame:
@@ -311,11 +306,8 @@ def keyed_append(spark: SparkSession, data_dir: str, table_path: str | None = No
     """Append the cleaned statement rows to a keyed fact table; repeating
     the append changes nothing."""
     path = table_path or work_dir(spark, "statement_facts")
-    batch = statements_wide(spark, data_dir)
-    current = read_latest(spark, path, FACTS_B)
-    found = _versions(spark, path)
-    write_version(keyed_union(current, batch, ["code", "date"]), path, (found[-1] + 1) if found else 0)
-    return read_latest(spark, path, FACTS_B)
+    append_new_keys(statements_wide(spark, data_dir), path, ["code", "date"])
+    return read_appended(spark, path, FACTS_B)
 
 
 def document_windows(parsed: DataFrame) -> DataFrame:

@@ -18,6 +18,8 @@ from pyspark.sql import types as T
 
 from finspark.functions.columns import nan_to_null
 from finspark.operators import trades as TR
+from finspark.operators.statements import metrics_by_quarter
+from finspark.plans.filings import latest_long
 from finspark.session import ship_package, work_dir
 from finspark.sources.tables import VALUE_LINES, read_table
 
@@ -253,6 +255,75 @@ def fair_value_trade_ledger(spark: SparkSession, data_dir: str, out_path: str |
                       "nCapital")
 
 
+# ---------------------------------------------------------------- lines as strategies
+
+def compare_lines(bars: DataFrame, trades: DataFrame, lines=VALUE_LINES) -> DataFrame:
+    """Trading results of each line over all stocks, beside holding each stock.
+
+    A trade that is still open is valued at the stock's last price.  Stocks
+    whose first or last price is not a positive number have no growth."""
+    def usable(price: str) -> Column:
+        return (F.col(price) > 0) & (F.col(price) < float("inf"))  # NaN lies above infinity
+
+    held = (bars.groupBy("code").agg(F.min_by("price_f", "date").alias("first"), F.max_by("price_f", "date").alias("last"))
+            .where(usable("first") & usable("last"))
+            .select("code", "last", (F.col("last") / F.col("first")).alias("hold")))
+    ret = F.col("exit_price") / F.col("entry_price")
+    closed = trades.where("exit_date is not null").groupBy("line").agg(
+        F.count("*").alias("n_trades"), F.avg((F.col("exit_price") > F.col("entry_price")).cast("double")).alias("win_rate"),
+        F.avg(ret - 1).alias("mean_return"))
+    traded = (trades.join(held, "code").groupBy("code", "line")
+              .agg(F.product(F.coalesce("exit_price", "last") / F.col("entry_price")).alias("growth")))
+    every_line = F.explode(F.array(*map(F.lit, lines))).alias("line")
+    growth = F.coalesce("growth", F.lit(1.0))
+    grown = (held.select("code", "hold", every_line).join(traded, ["code", "line"], "left").groupBy("line")
+             .agg(F.avg(growth).alias("mean_growth"), F.avg("hold").alias("mean_hold_growth"),
+                  F.avg((growth > F.col("hold")).cast("double")).alias("share_ahead")))
+    return (bars.sparkSession.createDataFrame([(line,) for line in lines], "line string")
+            .join(closed, "line", "left").join(grown, "line", "left")
+            .select("line", F.coalesce("n_trades", F.lit(0)).alias("n_trades"), "win_rate", "mean_return",
+                    "mean_growth", "mean_hold_growth", "share_ahead"))
+
+
+def value_line_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The seven value lines as trading rules over all stocks, against holding each stock."""
+    return compare_lines(prices(spark, data_dir), matched_trades(spark, data_dir))
+
+
+# ---------------------------------------------------------------- value lines from filed statements
+
+#: Value lines and the statement metrics that hold them.
+FILED_LINES = {"peter_lynch_fair_value": "Peter Lynch Fair Value", "graham_number": "Graham Number",
+               "median_ps_value": "Median PS Value", "epv": "Earnings Power Value (EPV)"}
+
+
+def attach_filed_values(bars: DataFrame, filed: DataFrame) -> DataFrame:
+    """Give each bar the values of the latest quarter disclosed by its date.
+
+    ``filed`` has one row per ``code, report_date`` with ``disclosed`` and the
+    unadjusted values.  Bars and filings of a stock are put in one order by
+    day, so a single shuffle by stock serves the whole lookup."""
+    names = list(FILED_LINES)
+    quarter = F.struct("report_date", *names)
+    days = (bars.select("code", "date", "price_f", "f_factor", F.lit(True).alias("is_bar"))
+            .unionByName(filed.where("disclosed is not null")
+                         .select("code", F.col("disclosed").alias("date"), F.lit(False).alias("is_bar"), quarter.alias("quarter")),
+                         allowMissingColumns=True))
+    so_far = Window.partitionBy("code").orderBy("date").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    return (days.withColumn("known", F.max("quarter").over(so_far)).where("is_bar")
+            .select("code", "date", "price_f", "known.report_date",
+                    *[(F.col(f"known.{name}") * F.col("f_factor")).alias(f"{name}_f") for name in names]))
+
+
+def filed_value_panel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily bars with the value lines of landed statements, none used before its disclosure."""
+    disclosed = (read_table(spark, data_dir, "disclosures").groupBy("code", "report_date")
+                 .agg(F.max_by("actual_disclosure_date", "seq").alias("disclosed")))
+    filed = metrics_by_quarter(latest_long(spark, data_dir), FILED_LINES).join(disclosed, ["code", "report_date"])
+    return attach_filed_values(prices(spark, data_dir), filed).select(
+        "code", "date", "price_f", "report_date", "peter_lynch_fair_value_f", "graham_number_f", "median_ps_value_f", "epv_f")
+
+
 # ---------------------------------------------------------------- expected results as DuckDB SQL, for tests
 
 _LINES_SQL = ", ".join(

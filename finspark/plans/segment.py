@@ -19,7 +19,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from finspark.functions.columns import nan_to_null
 from finspark.session import ship_package, work_dir
+from finspark.sources.files import any_charset, read_csv
 from finspark.sources.tables import LOANS, read_table
 
 DEDUP_KEY = ["CUST_ID", "Loan_Type", "Loan_Term", "Start_Date", "End_Date", "Loan_Amt",
@@ -45,6 +47,21 @@ def loans(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "loans")
 
 
+def load_loan_export(spark: SparkSession, export_path: str, table_path: str | None = None) -> DataFrame:
+    """Load the bank's loan export, CSV files in GB2312, into a typed Parquet table.
+
+    Empty text and NaN become null; all other text is kept as it is, line
+    breaks and outer spaces included.
+    """
+    path = table_path or work_dir(spark, "loans")
+    with any_charset(spark):
+        rows = read_csv(spark, export_path, LOANS, "GB2312", multi_line=True)
+        values = {"string": lambda c: F.nullif(F.col(c), F.lit("")), "double": nan_to_null}
+        (rows.select(*[values.get(kind, F.col)(name).alias(name) for name, kind in rows.dtypes])
+         .write.mode("overwrite").parquet(path))
+    return spark.read.schema(LOANS).parquet(path)
+
+
 def dedup_first(df: DataFrame, keys: list[str] = DEDUP_KEY, order: str = "row_id") -> DataFrame:
     """The row with the smallest ``order`` of each key (null keys equal)."""
     cols = df.columns

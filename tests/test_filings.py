@@ -1,5 +1,6 @@
 import json
 import os
+import random
 import tempfile
 from datetime import date, timedelta
 
@@ -7,7 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from finspark.operators import statements as ST
-from finspark.operators.loads import LoadState
+from finspark.operators.loads import LoadState, simulate_queues
+from finspark.operators.tables import append_new_keys, read_appended
 from finspark.plans import filings as FL
 from tests.helpers import assert_same_rows, duck, rows_of
 
@@ -210,3 +212,34 @@ def test_loads_quarantine_unusable_inputs(spark, sf):
     FL.run_feed_b(spark, sf, root_b)
     bad = spark.read.parquet(LoadState(spark, root_b).quarantine)
     assert bad.count() == FL.statement_docs_parse(spark, sf).where(F.col("status") != "ok").count()
+
+
+@pytest.mark.parametrize("cap", [3, None])
+def test_queues_match_a_day_by_day_walk(spark, cap):
+    """Made-up filings of two periods, a third of which cannot be loaded."""
+    rng, first, last = random.Random(5), date(2020, 1, 1), date(2020, 2, 15)
+    items = [(rng.choice(["0331", "0630"]), f"{n:06d}.SH", date(2019, 12, 31), seq, first + timedelta(days=rng.randrange(-5, 40)),
+              rng.random() < 0.97) for n, seq in enumerate(rng.sample(range(1000), 150))]
+    want, waiting, day = {}, set(range(len(items))), first
+    while day <= last:
+        for period in ("0331", "0630"):
+            due = sorted((items[i][3], i) for i in waiting if items[i][0] == period and items[i][4] <= day)
+            for _, i in due[:cap]:
+                if items[i][5]:
+                    want[items[i][1]] = day
+                    waiting.remove(i)
+        day += timedelta(days=1)
+    df = spark.createDataFrame(items, "period_tag string, code string, report_date date, seq long, due_day date, loadable boolean")
+    got = {r["code"]: r["load_day"] for r in simulate_queues(df, first, last, cap).collect() if r["load_day"]}
+    assert got == want and len(got) > 20
+
+
+def test_append_writes_only_new_keys(spark):
+    path = tempfile.mkdtemp(prefix="keyed-")
+    schema = "code string, date date, x double"
+    day = date(2020, 3, 31)
+    append_new_keys(spark.createDataFrame([("A", day, 1.0), (None, day, 2.0)], schema), path, ["code", "date"])
+    append_new_keys(spark.createDataFrame([("A", day, 9.0), (None, day, 9.0), ("B", day, 3.0)], schema), path, ["code", "date"])
+    assert [r["x"] for r in spark.read.parquet(f"{path}/v=1").collect()] == [3.0]
+    table = read_appended(spark, path, spark.createDataFrame([], schema).schema)
+    assert sorted(r["x"] for r in table.collect()) == [1.0, 2.0, 3.0]

@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from finspark.operators import trades as TR
+from finspark.plans import filings as FL
 from finspark.plans import market as M
 from tests.helpers import assert_same_rows, duck
 
@@ -87,3 +88,51 @@ def test_entries_and_exits_alternate(spark, sf):
 def test_ema_crosses_are_strict(spark, sf):
     rows = M.ema_crossovers(spark, sf).collect()
     assert all((r["ema_short"] > r["ema_long"]) == (r["direction"] == "up") for r in rows)
+
+
+def test_line_comparison_matches_single_trades(spark, sf):
+    trades = M.trade_matches(spark, sf).collect()
+    bars = {}
+    for r in sorted(M.prices(spark, sf).select("code", "date", "price_f").collect()):
+        bars.setdefault(r["code"], []).append(r["price_f"])
+    for row in M.value_line_comparison(spark, sf).collect():
+        own = [t for t in trades if t["line"] == row["line"]]
+        closed = [t["exit_price"] / t["entry_price"] for t in own if t["exit_date"]]
+        growth = dict.fromkeys(bars, 1.0)
+        for t in own:
+            growth[t["code"]] *= (t["exit_price"] if t["exit_date"] else bars[t["code"]][-1]) / t["entry_price"]
+        hold = {c: p[-1] / p[0] for c, p in bars.items()}
+        assert row["n_trades"] == len(closed)
+        assert row["win_rate"] == (pytest.approx(sum(r > 1 for r in closed) / len(closed)) if closed else None)
+        assert row["mean_return"] == (pytest.approx(sum(closed) / len(closed) - 1) if closed else None)
+        assert row["mean_growth"] == pytest.approx(sum(growth.values()) / len(bars))
+        assert row["mean_hold_growth"] == pytest.approx(sum(hold.values()) / len(bars))
+        assert row["share_ahead"] == pytest.approx(sum(growth[c] > hold[c] for c in bars) / len(bars))
+
+
+def test_filed_values_wait_for_their_disclosure(spark):
+    """Made-up filings: the March quarter is disclosed after the June quarter, the last one never."""
+    day = lambda d: date(2020, 7, d)
+    bars = spark.createDataFrame([("A", day(d), 10.0 + d, 2.0) for d in range(1, 7)] + [("B", day(1), 1.0, 1.0)],
+                                 "code string, date date, price_f double, f_factor double")
+    filed = spark.createDataFrame(
+        [("A", date(2019, 12, 31), day(2), 1.0), ("A", date(2020, 6, 30), day(4), None),
+         ("A", date(2020, 3, 31), day(5), 3.0), ("A", date(2020, 9, 30), None, 9.0)],
+        "code string, report_date date, disclosed date, epv double")
+    for name in list(M.FILED_LINES)[:-1]:
+        filed = filed.withColumn(name, F.col("epv") + 1)
+    got = {(r["code"], r["date"].day): (r["report_date"] and r["report_date"].month, r["epv_f"], r["graham_number_f"])
+           for r in M.attach_filed_values(bars, filed).collect()}
+    assert got == {("A", 1): (None, None, None), ("A", 2): (12, 2.0, 4.0), ("A", 3): (12, 2.0, 4.0),
+                   ("A", 4): (6, None, None), ("A", 5): (6, None, None), ("A", 6): (6, None, None), ("B", 1): (None, None, None)}
+
+
+def test_filed_panel_agrees_with_wide_statements(spark, sf):
+    panel = M.filed_value_panel(spark, sf)
+    bars = M.prices(spark, sf)
+    assert panel.count() == bars.count()
+    wide = FL.statements_wide(spark, sf).select("code", F.col("date").alias("report_date"), "peter_lynch_value", "epv_value")
+    both = panel.join(bars.select("code", "date", "f_factor"), ["code", "date"]).join(wide, ["code", "report_date"])
+    assert both.count() > 0
+    assert both.where(~F.col("epv_f").eqNullSafe(F.col("epv_value") * F.col("f_factor"))
+                      | ~F.col("peter_lynch_fair_value_f").eqNullSafe(F.col("peter_lynch_value") * F.col("f_factor"))).isEmpty()

@@ -1,8 +1,12 @@
+import tempfile
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from finspark.plans import segment as SG
+from finspark.sources.files import any_charset, write_csv
+from finspark.sources.tables import LOANS
 from tests.helpers import assert_same_rows, duck
 
 
@@ -87,3 +91,19 @@ def test_loan_lists_are_ordered_and_complete(spark, sf):
     for r in lists.limit(20).collect():
         ids = [x["row_id"] for x in r["loans"]]
         assert ids == sorted(ids) and len(ids) == r["n_loans"]
+
+
+def test_loan_export_is_read_back_exactly(spark):
+    """Made-up loans with awkward text, exported in one file and in three."""
+    texts = ["按月 付息, 到期", " 前后空格 ", 'a "quoted" word', "back\\slash\\", 'end\\"', "two\nlines", "cr\ronly", "crlf\r\n", "#", '"', None]
+    rows = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "row_id long, Repay_Way string")
+    rows = rows.select(*[F.col(f.name) if f.name in rows.columns else F.lit(None).cast(f.dataType).alias(f.name) for f in LOANS])
+    rows = rows.withColumn("Loan_Amt", F.lit(0.1) * F.col("row_id")).withColumn("Start_Date", F.lit("2019-02-28").cast("date"))
+    for files in (1, 3):
+        path = tempfile.mkdtemp(prefix="loan-export-")
+        with any_charset(spark):
+            write_csv(rows.repartition(files), path, encoding="GB2312")
+        loaded = SG.load_loan_export(spark, path)
+        assert loaded.dtypes == rows.dtypes
+        assert sorted(loaded.collect(), key=lambda r: r["row_id"]) == rows.orderBy("row_id").collect()
+    assert spark.conf.get("spark.sql.legacy.javaCharsets") == "false"
