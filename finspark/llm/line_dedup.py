@@ -10,6 +10,8 @@ from finspark.session import ensure_checkpoint_dir
 
 #: Hashes are summed over a line; this many bits leave room for 2**23 words.
 SUM_BITS = 40
+#: Anything but white space, also outside ASCII.
+NOT_BLANK = r"[^\s\p{Z}]"
 
 
 def _words(line: Column) -> Column:
@@ -21,14 +23,16 @@ def _place_hash(word: str, place: Column, salt: int) -> Column:
 
 
 def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                   min_words: int = 10) -> DataFrame:
+                   min_words: int = 5) -> DataFrame:
     """Lines that repeat an earlier one, with at most one word inserted, deleted or changed.
 
     Lines are separated by line feeds and ordered by document id and number.
-    A line of at least ``min_words`` words goes if an earlier line has the same
-    words or is one word edit away; shorter lines, blank ones included, stay,
-    for one word is too much of them.  Decisions are made on the input, so a
-    line also goes for an earlier one that itself goes.
+    A line goes if an earlier line has the same words, however few.  Of lines
+    of at least ``min_words`` words, one also goes if an earlier one is one
+    word edit away; one word is too much of shorter lines.  Blank lines stay.
+    Words are separated by spaces, so text written without them is one word.
+    Decisions are made on the input, so a line also goes for an earlier one
+    that itself goes.
 
     Near lines are found by their deletion neighbourhood.  Of two lines one
     edit apart, the first or the last half is equal, so only lines that share a
@@ -49,9 +53,9 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         for size in (n, n - 1) for half in [F.floor(size / 2).cast("int")] for end in ("first", "last")))
     docs = docs.select(F.col(id_col).alias("doc_id"), F.split(text_col, "\n").alias("lines")).where("doc_id is not null")
     lines = (docs.select("doc_id", F.posexplode(F.transform("lines", _words)).alias("line_no", "words"))
-             .where(n >= min_words)
+             .where(F.exists("words", lambda word: word.rlike(NOT_BLANK)))
              .select(F.struct("doc_id", "line_no").alias("at"), F.xxhash64("words").alias("h1"), F.xxhash64(F.lit(1), "words").alias("h2"),
-                     halves.alias("halves")))
+                     F.when(n >= min_words, halves).alias("halves")))
     distinct = (lines.groupBy("h1", "h2").agg(F.min(F.struct("at", "halves")).alias("first"))
                 .select("h1", "h2", "first.*").checkpoint())
 
@@ -109,7 +113,7 @@ def _near_lines(docs: DataFrame, candidates: DataFrame) -> DataFrame:
             .groupBy(F.greatest("a", "b").alias("later")).agg(F.min(F.least("a", "b")).alias("earlier")))
 
 
-def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_words: int = 10) -> DataFrame:
+def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_words: int = 5) -> DataFrame:
     """Documents without their repeated lines, with all their columns.
 
     A document that loses every line stays, with an empty text.

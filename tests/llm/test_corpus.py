@@ -97,11 +97,11 @@ def test_line_dedup(docs, none):
     lines = sorted(((r["doc_id"], n), tuple(w for w in line.split(" ") if w))
                    for r in docs.collect() if r["doc_id"] is not None
                    for n, line in enumerate((r["text"] or "").split("\n")))
-    lines = [(at, w) for at, w in lines if 5 <= len(w) < 1000]
+    lines = [(at, w) for at, w in lines if "".join(w).strip() and len(w) < 1000]
 
     def near(a, b):
-        if abs(len(a) - len(b)) > 1:
-            return False
+        if abs(len(a) - len(b)) > 1 or min(len(a), len(b)) < 5:
+            return a == b
         same = next((i for i, (x, y) in enumerate(zip(a, b)) if x != y), min(len(a), len(b)))
         return a[same + 1:] == b[same + 1:] or a[same + 1:] == b[same:] or a[same:] == b[same + 1:]
 
@@ -117,6 +117,16 @@ def test_line_dedup(docs, none):
     assert line_dedup.repeated_lines(none).count() == 0
 
 
+def test_short_lines_go_only_for_exact_copies(spark):
+    texts = ["Read more\n\r\n\u3000\n一行没有空格的文字", "Read  more\n\r\n\u3000\nRead less\n一行没有空格的文字", "one two three four\n",
+             "one two three five\n"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {tuple(r) for r in line_dedup.repeated_lines(docs).collect()}
+    assert got == {(1, 0, 0, 0), (1, 4, 0, 3)}
+    kept = dict(map(tuple, line_dedup.drop_repeated_lines(docs).collect()))
+    assert kept == dict(enumerate(texts)) | {1: "\r\n\u3000\nRead less"}
+
+
 def test_simhash_groups(docs, none):
     got = simhash.simhash_groups(docs).collect()
     value = {r["doc_id"]: int(r["fingerprint"], 16) for r in got if r["doc_id"] is not None}
