@@ -19,8 +19,13 @@ from finspark.session import ship_package, work_dir
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents in which no language can be told: null texts and texts without a letter."""
+    """Drop documents in which no language can be told: null texts and texts without a letter.
+
+    Where no document names its language, none is learned, and all texts with a letter stay.
+    """
     model = language.train_language_model(docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     return docs.where(language.predict_language(F.col("text"), model)["lang"] != "und")
 
 

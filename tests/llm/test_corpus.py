@@ -13,8 +13,9 @@ import pytest
 import tiktoken
 from pyspark.sql import functions as F
 
-from finspark.llm import (byte_bpe, chat_format, components, decontamination, exact_dedup, language, line_dedup, simhash,
-                          substring_dedup, toxicity, url_filter)
+import corpus_pipeline
+from finspark.llm import (byte_bpe, chat_format, components, decontamination, exact_dedup, language, line_dedup, queries,
+                          simhash, substring_dedup, toxicity, url_filter)
 
 WORDS = "ab cd ef gh ij kl mn op qr st uv wx yz é ß 漢字 Ab".split()
 ODD = [(100, None, "x"), (101, "", "x"), (102, " \t\n\v\f\r ", None), (103, "...", "x"), (104, "word " * 30_000, "x"),
@@ -176,6 +177,18 @@ def test_language_is_found_in_held_out_documents(spark, data_root):
     assert [r["p"]["lang"] == "und" for r in odd] == [True, True, True, False]
 
 
+@pytest.mark.parametrize("texts", [[], ["the cat sat on the mat", "12 !?", None, "", "一行文字"]])
+def test_documents_without_any_language_label(spark, texts, tmp_path):
+    docs = spark.createDataFrame([(i, t, None) for i, t in enumerate(texts)], "doc_id long, text string, lang string")
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([("a", "some words of an item that no document holds")], "item_id string, text string").write.parquet(
+        f"{tmp_path}/benchmark.parquet")
+    found = queries.document_languages(spark, str(tmp_path)).collect()
+    assert sorted((r["doc_id"], r["lang_pred"], r["score"]) for r in found) == [(i, "und", 0) for i in range(len(texts))]
+    tokens = corpus_pipeline.run(spark, str(tmp_path)).collect()
+    assert {r["doc_id"]: r["text"] for r in tokens} == {i: t for i, t in enumerate(texts) if i in (0, 4)}
+
+
 def test_code_lengths_do_not_depend_on_neighbours_or_blocks(monkeypatch):
     texts = ["the cat sat on the mat", "a", "", "over the hat" * 9]
     counts = language._grams(texts, 4).assign(lang="en")
