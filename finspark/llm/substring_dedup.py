@@ -16,6 +16,8 @@ from finspark.session import ensure_checkpoint_dir, ship_package
 
 #: Words that one index holds, on average.
 SHARD_WORDS = 500_000
+#: Sections under one anchor that still go to one index.
+ANCHOR_SECTIONS = 1000
 
 
 def word_list(text: str | None) -> list[bytes]:
@@ -99,6 +101,34 @@ def search_shard(rows: pd.DataFrame, window: int) -> pd.DataFrame:
                          "low": low - starts[section], "high": high - starts[section]})
 
 
+def _windows_of_crowds(docs: DataFrame, crowded: DataFrame, window: int) -> DataFrame:
+    """Repeated windows of sections whose anchor has too many for one index: ``anchor, body, low, high``.
+
+    Equal windows have the same anchor, so each window is counted by its hash
+    on its own, wherever its section lies.
+    """
+    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            rows = []
+            for text, wanted in zip(batch["text"], batch["sections"]):
+                hashes = _word_hashes(word_list(text))
+                rows += [(s["anchor"], s["body"], s["copies"], k, xxhash.xxh3_64_intdigest(hashes[s["start"] + k:s["start"] + k + window]))
+                         for s in wanted for k in range(s["n"])]
+            out = pd.DataFrame(rows, columns=["anchor", "body", "copies", "low", "words"])
+            yield out.assign(words=np.array(out["words"], np.uint64).view(np.int64))
+
+    windows = (docs.join(_by_document(crowded), "doc_id").select("text", "sections")
+               .mapInPandas(cut, "anchor long, body long, copies long, low int, words long").checkpoint())
+    twice = (windows.groupBy("anchor", "words").agg(F.sum("copies").alias("n")).where("n > 1")
+             .select("anchor", "words").checkpoint())
+    return windows.join(twice, ["anchor", "words"]).select("anchor", "body", "low", (F.col("low") + window).alias("high"))
+
+
+def _by_document(distinct: DataFrame) -> DataFrame:
+    return distinct.groupBy("at.doc_id").agg(
+        F.collect_list(F.struct("anchor", "body", "copies", "at.start", "at.n")).alias("sections"))
+
+
 def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", window: int = 35) -> DataFrame:
     """Find every passage of ``window`` words or more that also starts elsewhere.
 
@@ -107,7 +137,9 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     nothing in them can repeat.  The others are dealt by anchor to shards.
     Each shard builds a compressed index of its distinct sections and searches
     them backwards in it.  A shard therefore answers for all windows it holds,
-    and the work grows in proportion to the corpus.
+    and the work grows in proportion to the corpus.  A passage that very many
+    documents quote in different surroundings has too many sections under one
+    anchor for a shard; their windows are counted one by one.
 
     Returns one row for each document with such passages: ``doc_id, text,
     spans``, a list of ``low, high`` word places that may overlap.  Null texts
@@ -118,13 +150,12 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     ensure_checkpoint_dir(docs.sparkSession)
     docs = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text")).where("doc_id is not null")
     found = find_sections(docs, window)
-    shared = found.groupBy("anchor").agg(F.sum("times").alias("times")).where("times > 1").select("anchor")
+    shared = (found.groupBy("anchor").agg(F.sum("times").alias("times"), F.count("*").alias("n")).where("times > 1")
+              .select("anchor", (F.col("n") > ANCHOR_SECTIONS).alias("crowded")))
     held = found.join(shared, "anchor").drop("times").checkpoint()
 
-    distinct = held.groupBy("anchor", "body").agg(
+    distinct = held.groupBy("anchor", "body", "crowded").agg(
         F.count("*").alias("copies"), F.min(F.struct("doc_id", "start", "n")).alias("at"))
-    wanted = distinct.groupBy("at.doc_id").agg(
-        F.collect_list(F.struct("anchor", "body", "copies", "at.start", "at.n")).alias("sections"))
 
     def quote(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -135,12 +166,14 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
                          for s in wanted]
             yield pd.DataFrame(rows, columns=["anchor", "body", "copies", "words"])
 
-    n_words = held.agg(F.coalesce(F.sum(F.col("n") + window - 1), F.lit(0))).first()[0]
+    n_words, any_crowded = held.agg(F.coalesce(F.sum(F.col("n") + window - 1), F.lit(0)), F.bool_or("crowded")).first()
     shard = F.pmod(F.xxhash64("anchor"), F.lit(max(1, ceil(n_words / SHARD_WORDS))))
-    repeats = (docs.join(wanted, "doc_id").select("text", "sections")
+    repeats = (docs.join(_by_document(distinct.where("not crowded")), "doc_id").select("text", "sections")
                .mapInPandas(quote, "anchor long, body long, copies long, words binary")
                .groupBy(shard.alias("shard"))
                .applyInPandas(lambda rows: search_shard(rows, window), "anchor long, body long, low int, high int"))
+    if any_crowded:
+        repeats = repeats.unionByName(_windows_of_crowds(docs, distinct.where("crowded"), window))
     spans = (held.join(repeats, ["anchor", "body"])
              .groupBy("doc_id").agg(F.collect_list(F.struct((F.col("start") + F.col("low")).alias("low"),
                                                             (F.col("start") + F.col("high")).alias("high"))).alias("spans")))

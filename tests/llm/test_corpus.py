@@ -94,6 +94,23 @@ def test_substring_dedup(docs, none, window):
     assert substring_dedup.repeated_passages(none).count() == 0
 
 
+def test_passage_in_many_surroundings_is_spread(spark, monkeypatch):
+    rng = random.Random(3)
+    passage = words(rng, 15)
+    texts = [f"{words(rng, 20)} {passage} {words(rng, 20)}" for _ in range(60)]
+    docs = spark.createDataFrame(list(enumerate(texts + texts[:5])), "doc_id long, text string")
+    search = substring_dedup.search_shard
+
+    def search_few(rows, window):
+        assert rows.groupby("anchor").size().max() <= 10
+        return search(rows, window)
+
+    monkeypatch.setattr(substring_dedup, "ANCHOR_SECTIONS", 10, raising=False)
+    monkeypatch.setattr(substring_dedup, "search_shard", search_few)
+    cut = substring_dedup.remove_spans(substring_dedup.repeated_passages(docs, window=12)).collect()
+    assert {r["doc_id"]: r["text"] for r in cut} == repeated_words(list(enumerate(texts + texts[:5])), 12)
+
+
 def test_line_dedup(docs, none):
     lines = sorted(((r["doc_id"], n), tuple(w for w in line.split(" ") if w))
                    for r in docs.collect() if r["doc_id"] is not None
