@@ -9,8 +9,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from finspark.llm import (byte_bpe, decontamination, exact_dedup, language, line_dedup, simhash, substring_dedup,
-                          toxicity, url_filter)
+from finspark.llm import (byte_bpe, decontamination, exact_dedup, language, line_dedup, quality, simhash,
+                          substring_dedup, toxicity, url_filter)
 from finspark.session import ship_package
 
 #: Host, path and action of each rule.
@@ -112,3 +112,8 @@ def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents whose SimHash differs in at most three bits: ``doc_id, fingerprint, component_id``."""
     return simhash.simhash_groups(_table(spark, data_dir, "documents"))
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality measures and verdicts of every document; ``kept`` is false for junk."""
+    return quality.quality_rules(_table(spark, data_dir, "documents"))
