@@ -19,14 +19,19 @@ from finspark.session import ship_package, work_dir
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents in which no language can be told: null texts and texts without a letter.
+    """Drop documents in which no language can be told, and name the language of those that lack it.
 
-    Where no document names its language, none is learned, and all texts with a letter stay.
+    Null texts and texts without a letter go.  Where no document names its
+    language, none is learned, and all texts with a letter stay as they are.
     """
     model = language.train_language_model(docs)
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    return docs.where(language.predict_language(F.col("text"), model)["lang"] != "und")
+    # Spark does not move a filter below an exploded column, so each text is judged once.
+    lang = F.explode(F.array(language.predict_language(F.col("text"), model)["lang"]))
+    told = docs.select(F.struct(*docs.columns).alias("doc"), lang.alias("told"))
+    return told.where("told != 'und'").select(
+        *(F.coalesce("doc.lang", "told").alias(c) if c == "lang" else F.col("doc")[c].alias(c) for c in docs.columns))
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -54,19 +54,15 @@ def parse_turns(formatted: str) -> list[tuple[str, str]]:
 def format_turn(role: str | None, text: str | None) -> tuple[str, int, int]:
     """A turn in the template, and where its text starts and ends.
 
-    The text is written as it is if the parser then returns it unchanged, and
-    escaped otherwise.
+    Control strings in the text are always escaped, so no text can pose as
+    another turn.  The parser must return the turn unchanged.
     """
     role, text = role or "", text or ""
-    head = HEAD + role.replace("%", "%25").replace("\n", "%0A") + ":\n"
-    for body in (text, escape(text)):
-        formatted = f"{head}{body}{CLOSE}\n"
-        try:
-            if parse_turns(formatted) == [(role, text)]:
-                return formatted, len(head), len(head) + len(body)
-        except ValueError:
-            pass
-    raise ValueError(f"a turn of {len(text)} characters can't be written so that it reads back the same")
+    head, body = HEAD + role.replace("%", "%25").replace("\n", "%0A") + ":\n", escape(text)
+    formatted = f"{head}{body}{CLOSE}\n"
+    if parse_turns(formatted) != [(role, text)]:
+        raise ValueError(f"a turn of {len(text)} characters can't be written so that it reads back the same")
+    return formatted, len(head), len(head) + len(body)
 
 
 def format_conversations(turns: DataFrame, conv_col: str = "conv_id", turn_col: str = "turn",

@@ -70,5 +70,5 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Documents that hold no benchmark passage, with all their columns."""
-    found = benchmark_overlaps(docs, benchmark, id_col, text_col).select(F.col("doc_id").alias("_leaked_id")).distinct()
-    return docs.join(found, docs[id_col] == F.col("_leaked_id"), "left_anti")
+    found = benchmark_overlaps(docs, benchmark, id_col, text_col).select(F.col("doc_id").alias("id")).distinct()
+    return docs.select(F.struct("*").alias("doc")).join(found, F.col("doc")[id_col] == F.col("id"), "left_anti").select("doc.*")

@@ -10,6 +10,8 @@ from finspark.session import ensure_checkpoint_dir
 
 #: Hashes are summed over a line; this many bits leave room for 2**23 words.
 SUM_BITS = 40
+#: Size of the filter that picks candidate lines out of a scan: 4,096 bitmaps of 4 KB, however many lines there are.
+FILTER_BITS = 1 << 27
 #: Anything but white space, also outside ASCII.
 NOT_BLANK = r"[^\s\p{Z}]"
 
@@ -71,13 +73,26 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
             .select("at.*", F.col("first.doc_id").alias("first_doc_id"), F.col("first.line_no").alias("first_line_no")))
 
 
+def _marked_lines(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The lines whose ``at`` is in ``wanted``, and a few others: ``at, line``.
+
+    The places are marked in a filter of fixed size, which every task of the
+    scan looks up, so that only these lines are shuffled afterwards.
+    """
+    bit = F.pmod(F.xxhash64("at"), F.lit(FILTER_BITS))
+    marks = (wanted.select(F.bitmap_bucket_number(bit).alias("bucket"), F.bitmap_bit_position(bit).alias("place"))
+             .groupBy("bucket").agg(F.bitmap_construct_agg("place").alias("marks")))
+    marked = F.expr("getbit(cast(conv(hex(substring(marks, cast(place div 8 + 1 as int), 1)), 16, 10) as int), cast(place % 8 as int)) = 1")
+    return (docs.select("doc_id", F.posexplode("lines").alias("line_no", "line"))
+            .select(F.struct("doc_id", "line_no").alias("at"), "line")
+            .select("at", "line", F.bitmap_bucket_number(bit).alias("bucket"), F.bitmap_bit_position(bit).alias("place"))
+            .join(F.broadcast(marks), "bucket").where(marked).select("at", "line"))
+
+
 def _near_lines(docs: DataFrame, candidates: DataFrame) -> DataFrame:
     """Earliest line one word edit away from each candidate, where it is earlier: ``later, earlier``."""
-    wanted = candidates.groupBy("at.doc_id").agg(
-        F.collect_list(F.struct("at.line_no", "same_first", "same_last")).alias("wanted"))
-    lines = (docs.join(wanted, "doc_id").select("doc_id", "lines", F.explode("wanted").alias("w"))
-             .select(F.struct("doc_id", "w.line_no").alias("at"), "w.same_first", "w.same_last",
-                     _words(F.get("lines", F.col("w.line_no"))).alias("words"))
+    lines = (_marked_lines(docs, candidates).join(candidates, "at")
+             .select("at", "same_first", "same_last", _words(F.col("line")).alias("words"))
              .dropDuplicates(["at"]).checkpoint())
     line = Window.partitionBy("at")
     upto = line.orderBy("gap")
@@ -119,10 +134,10 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     A document that loses every line stays, with an empty text.
     """
     gone = (repeated_lines(docs, id_col, text_col, min_words)
-            .groupBy(F.col("doc_id").alias("_id")).agg(F.collect_set("line_no").alias("_gone")))
-    lines = F.split(text_col, "\n")
-    kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "_gone")
-    text = F.array_join(F.transform(kept, lambda i: F.get(lines, i)), "\n")
-    return (docs.join(gone, docs[id_col] == F.col("_id"), "left")
-            .withColumn(text_col, F.when(F.col("_gone").isNull(), F.col(text_col)).otherwise(text))
-            .select(*docs.columns))
+            .groupBy(F.col("doc_id").alias("id")).agg(F.collect_set("line_no").alias("gone")))
+    own_text = F.col("doc")[text_col]
+    lines = F.split(own_text, "\n")
+    kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "gone")
+    text = F.when(F.col("gone").isNull(), own_text).otherwise(F.array_join(F.transform(kept, lambda i: F.get(lines, i)), "\n"))
+    return (docs.select(F.struct("*").alias("doc")).join(gone, F.col("doc")[id_col] == F.col("id"), "left")
+            .select(*((text if c == text_col else F.col("doc")[c]).alias(c) for c in docs.columns)))

@@ -150,5 +150,5 @@ def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
                          shingle_words: int = 3, distance: int = 3) -> DataFrame:
     """The document with the smallest id of each group, with all its columns; rows without an id stay."""
     groups = simhash_groups(docs, id_col, text_col, shingle_words, distance)
-    gone = groups.where("doc_id != component_id").select(F.col("doc_id").alias("_gone_id")).distinct()
-    return docs.join(gone, docs[id_col] == F.col("_gone_id"), "left_anti")
+    gone = groups.where("doc_id != component_id").select(F.col("doc_id").alias("id")).distinct()
+    return docs.select(F.struct("*").alias("doc")).join(gone, F.col("doc")[id_col] == F.col("id"), "left_anti").select("doc.*")

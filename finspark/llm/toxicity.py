@@ -19,12 +19,12 @@ BLOCK_ROWS = 64
 
 
 def term_counts(text: str | None) -> Counter:
-    """First four, five and six letters of a text's lower-cased words, and how often each occurs.
+    """Short words and the first four, five and six letters of longer ones, lower-cased, and how often each occurs.
 
     Beginnings stand for the many forms that inflected languages give a word.
     """
     words = WORD.findall((text or "").lower())
-    counts = Counter()
+    counts = Counter(w for w in words if len(w) < 4)
     for length in (4, 5, 6):
         counts.update([w[:length] for w in words if len(w) >= length])
     return counts
@@ -92,16 +92,16 @@ class NearestExamples:
 
 
 def train_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                   label_col: str = "toxic", max_examples: int = 20_000, min_examples: int = 4, min_share: float = 0.001,
-                   min_association: float = 30.0, max_terms: int = 5_000, neighbours: int = 15) -> NearestExamples:
+                   label_col: str = "toxic", max_examples: int = 20_000, min_examples: int = 4,
+                   min_association: float = 30.0, neighbours: int = 15) -> NearestExamples:
     """Index about ``max_examples`` labelled documents, chosen by a hash of the id.
 
     In long documents a few telling words drown among hundreds of others.
     Vectors therefore hold only terms whose presence is tied to the label: a
     chi-squared statistic of at least ``min_association`` and ``min_examples``
-    documents, or ``min_share`` of all if that is more; at most ``max_terms``
-    of them.  Labels without
-    a document and null labels are ignored; copies of a text count once.
+    documents.  The sample bounds their number.  Labels without a document and
+    null labels are ignored; copies of a text count once, and as toxic if one
+    of them is.
     """
     ship_package(docs.sparkSession)
     marked = (labels.where(F.col(label_col).isNotNull() & F.col(id_col).isNotNull())
@@ -117,17 +117,16 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", t
                 yield pd.DataFrame({"id": id_, "label": label, "term": list(found), "n": list(found.values())})
 
     # The sample is bounded by its parameter, so its ids can be sent to every task.
-    postings = (texts.join(F.broadcast(marked), "id").dropDuplicates(["text"])
+    postings = (texts.join(F.broadcast(marked), "id").groupBy("text").agg(F.min("id").alias("id"), F.max("label").alias("label"))
                 .mapInPandas(count, "id long, label int, term string, n long").checkpoint())
     n, positive = postings.groupBy("id").agg(F.max("label").alias("label")).agg(
         F.count("*"), F.coalesce(F.sum("label"), F.lit(0))).first()
     a, d = F.sum("label"), F.count("*")
     expected = d * F.lit(positive / max(n, 1))
-    chi = F.pow(a - expected, F.lit(2)) * n / (expected * F.lit(1 - positive / max(n, 1)) * (n - d))
+    chi = F.pow(a - expected, F.lit(2)) * n / (expected * F.lit(1 - positive / max(n, 1)) * F.nullif(n - d, F.lit(0)))
     terms = (postings.where("term != ''").groupBy("term").agg(d.alias("d"), chi.alias("chi") if 0 < positive < n else F.lit(None).cast("double").alias("chi"))
-             .where((F.col("d") >= max(min_examples, min_share * n)) & (F.col("chi") >= min_association))
-             .orderBy(F.desc("chi"), "term").limit(max_terms).select("term"))
-    return NearestExamples(postings.join(F.broadcast(terms), "term").toArrow().to_pandas(), n, positive / max(n, 1), neighbours)
+             .where((F.col("d") >= min_examples) & (F.col("chi") >= min_association)).select("term"))
+    return NearestExamples(postings.join(terms, "term").toArrow().to_pandas(), n, positive / max(n, 1), neighbours)
 
 
 def toxicity(text: Column, examples: NearestExamples) -> Column:
