@@ -15,11 +15,12 @@ import numpy as np
 import pandas as pd
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from finspark.functions.columns import nan_to_null
+from finspark.operators.ranking import running_counts
 from finspark.session import ship_package, work_dir
 from finspark.sources.files import any_charset, read_csv
 from finspark.sources.tables import LOANS, read_table
@@ -93,23 +94,48 @@ def loans_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean(loans_dedup_first(spark, data_dir))
 
 
+QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
+
+
+def exact_quantiles(long: DataFrame, shares: dict[str, float]) -> DataFrame:
+    """Quantiles of ``v`` by ``column_name``, interpolated between neighbouring values.
+
+    Equal values are counted first.  Running counts over range partitions then
+    tell which values stand at the wanted ranks, so no task holds all values of
+    a column."""
+    counts = long.where(F.col("v").isNotNull()).groupBy("column_name", "v").agg(F.count("*").alias("n"))
+    total = counts.groupBy("column_name").agg(F.sum("n").alias("total"))
+    ranked = running_counts(counts, "column_name", "v", ["n"]).join(F.broadcast(total), "column_name")
+
+    def quantile(share: float) -> Column:
+        rank = (F.col("total") - 1) * F.lit(share)
+
+        def value_at(place: Column) -> Column:
+            return F.max(F.when((F.col("cum_n") > place) & (F.col("cum_n") - F.col("n") <= place), F.col("v")))
+
+        low, high = value_at(F.floor(rank)), value_at(F.ceil(rank))
+        part = F.max(rank - F.floor(rank))
+        return F.when(low == high, low).otherwise((1 - part) * low + part * high)
+
+    return ranked.groupBy("column_name").agg(*(quantile(share).alias(name) for name, share in shares.items()))
+
+
 def profile(df: DataFrame, columns: list[str], exact: bool = True, accuracy: int = 10000) -> DataFrame:
     """Per numeric column: type, counts, mean, sample deviation, min,
     quartiles (exact, or approximate within ``1/accuracy`` in rank) and max."""
     types = {f.name: f.dataType.simpleString() for f in df.schema.fields}
     long = df.select(*[F.col(c).cast("double").alias(c) for c in columns]) \
         .unpivot([], columns, "column_name", "v")
+    stats = [F.count(F.lit(1)).alias("n_rows"), F.count("v").alias("non_null"), F.avg("v").alias("mean"),
+             F.stddev_samp("v").alias("stddev"), F.min("v").alias("min"), F.max("v").alias("max")]
     if exact:
-        quart = F.percentile("v", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)))
+        found = long.groupBy("column_name").agg(*stats).join(exact_quantiles(long, QUARTILES), "column_name", "left")
     else:
-        quart = F.percentile_approx("v", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)), accuracy)
-    stats = long.groupBy("column_name").agg(
-        F.count(F.lit(1)).alias("n_rows"), F.count("v").alias("non_null"), F.avg("v").alias("mean"),
-        F.stddev_samp("v").alias("stddev"), F.min("v").alias("min"), quart.alias("q"), F.max("v").alias("max"))
+        found = long.groupBy("column_name").agg(
+            *stats, *(F.percentile_approx("v", share, accuracy).alias(name) for name, share in QUARTILES.items()))
     dtype = F.create_map(*[x for c in columns for x in (F.lit(c), F.lit(types[c]))])
-    return stats.select("column_name", dtype[F.col("column_name")].alias("data_type"), "n_rows", "non_null",
-                        "mean", "stddev", "min", F.col("q")[0].alias("p25"), F.col("q")[1].alias("p50"),
-                        F.col("q")[2].alias("p75"), "max")
+    return found.select("column_name", dtype[F.col("column_name")].alias("data_type"), "n_rows", "non_null",
+                        "mean", "stddev", "min", *QUARTILES, "max")
 
 
 def loan_profile(spark: SparkSession, data_dir: str) -> DataFrame:

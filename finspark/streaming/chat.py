@@ -6,34 +6,25 @@ event time.  Every query keeps its progress and state in a checkpoint folder,
 so a stopped query restarts where it left off, and replaying a micro-batch
 rewrites the same output.
 
-* The message table and the latest responses hold no state between batches and
-  take rows of any age: messages are compared with those already written, and
-  responses are resolved by ``seq`` when read.
-* Session status and dice rounds depend on counts and order, so they keep
-  state per port or group.  ``dropDuplicatesWithinWatermark`` removes
-  redelivered envelopes there and leaves out events that come more than a day
-  late.
+Files may land in any order and at any age.  Each query stores the few envelopes
+it needs, keyed by ``seq``, and leaves out those already stored; nothing else
+is kept between micro-batches.  Results that depend on order are derived from
+the stored rows: session status when read, dice rounds anew for every group
+that gets new events.
 """
 
 from __future__ import annotations
 
-import json
 import os
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from finspark.operators.tables import append_batch, append_unseen, read_batches, read_changelog
 from finspark.plans import chat as C
-from finspark.session import ship_package
 from finspark.sources.tables import CHAT_EVENTS
 
-DEDUP_WATERMARK = "1 day"
-
-
 def event_stream(spark: SparkSession, source_dir: str, file_glob: str = "*.parquet",
                  max_files_per_trigger: int | None = None) -> DataFrame:
     reader = spark.readStream.schema(CHAT_EVENTS).option("pathGlobFilter", file_glob)
@@ -42,11 +33,6 @@ def event_stream(spark: SparkSession, source_dir: str, file_glob: str = "*.parqu
     return reader.parquet(source_dir)
 
 
-def unique_stream(events: DataFrame) -> DataFrame:
-    """Drop redelivered envelopes across micro-batches."""
-    return events.withWatermark("event_time", DEDUP_WATERMARK).dropDuplicatesWithinWatermark(["seq"])
-
-
 def run_to_end(writer, checkpoint: str):
     """Process everything available now, then stop."""
     query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
@@ -82,20 +68,9 @@ def chat_event_ingest_stream(spark: SparkSession, data_dir: str, out_path: str |
     return read_messages(spark, out_path)
 
 
-# ---------------------------------------------------------------- keyed state tables
-
-def _keyed_sink(path: str, schema: T.StructType):
-    """Update-mode rows appended per micro-batch; readers take the latest
-    row per key (``read_changelog``)."""
-    def write(batch: DataFrame, batch_id: int) -> None:
-        append_batch(batch.select(*schema.fieldNames()), path, batch_id)
-    return write
+# ---------------------------------------------------------------- latest state per key
 
-
-SESSION_SCHEMA = T.StructType([
-    T.StructField("port", T.IntegerType()), T.StructField("pid", T.IntegerType()),
-    T.StructField("logged_in", T.IntegerType()), T.StructField("n_disconnects", T.LongType()),
-    T.StructField("last_seq", T.LongType())])
+SESSION_EVENT_SCHEMA = T.StructType([f for f in CHAT_EVENTS.fields if f.name in ("seq", "event_time", "type", "pid", "port")])
 
 RESPONSE_SCHEMA = T.StructType([
     T.StructField("id", T.StringType()), T.StructField("seq", T.LongType()),
@@ -104,10 +79,17 @@ RESPONSE_SCHEMA = T.StructType([
 
 
 def session_status_query(events: DataFrame, table: str, checkpoint: str):
-    ev = unique_stream(events.where(F.col("type").isin(*C.SESSION_TYPES)))
-    agg = ev.groupBy("port").agg(*C.session_aggregates(ev))
-    writer = agg.writeStream.outputMode("update").foreachBatch(_keyed_sink(table, SESSION_SCHEMA))
-    return run_to_end(writer, checkpoint)
+    """Store each session envelope once; ``read_sessions`` derives the state of each port."""
+    def write(batch: DataFrame, batch_id: int) -> None:
+        append_unseen(C.unique_envelopes(batch), table, batch_id, "seq", "event_time")
+
+    rows = events.where(F.col("type").isin(*C.SESSION_TYPES)).select(*SESSION_EVENT_SCHEMA.fieldNames())
+    return run_to_end(rows.writeStream.foreachBatch(write), checkpoint)
+
+
+def read_sessions(spark: SparkSession, table: str) -> DataFrame:
+    stored = read_batches(spark, table, SESSION_EVENT_SCHEMA)
+    return stored.groupBy("port").agg(*C.session_aggregates(stored))
 
 
 def session_status_stream(spark: SparkSession, data_dir: str, table: str | None = None,
@@ -119,7 +101,7 @@ def session_status_stream(spark: SparkSession, data_dir: str, table: str | None
     table = table or os.path.join(base, "table")
     checkpoint = checkpoint or os.path.join(base, "checkpoint")
     session_status_query(event_stream(spark, data_dir, file_glob), table, checkpoint)
-    return read_changelog(spark, table, ["port"], SESSION_SCHEMA)
+    return read_sessions(spark, table)
 
 
 def latest_responses_query(events: DataFrame, table: str, checkpoint: str):
@@ -146,69 +128,55 @@ def latest_responses_stream(spark: SparkSession, data_dir: str, table: str | Non
     return read_responses(spark, table)
 
 
-# ---------------------------------------------------------------- dice game state per group
+# ---------------------------------------------------------------- dice rounds per group
+
+GAME_SCHEMA = T.StructType([
+    T.StructField("group_id", T.StringType()), T.StructField("seq", T.LongType()), T.StructField("event_time", T.TimestampType()),
+    T.StructField("msg_index", T.IntegerType()), T.StructField("member", T.StringType()),
+    T.StructField("event", T.StringType()), T.StructField("player", T.StringType()), T.StructField("value", T.IntegerType())])
 
 SETTLE_SCHEMA = T.StructType([
     T.StructField("group_id", T.StringType()), T.StructField("round_no", T.IntegerType()),
     T.StructField("settle_seq", T.LongType()), T.StructField("player", T.StringType()),
     T.StructField("value", T.IntegerType()), T.StructField("role", T.StringType())])
 
-GAME_STATE = T.StructType([
-    T.StructField("admin", T.StringType()), T.StructField("round_no", T.IntegerType()),
-    T.StructField("rolls", T.StringType())])
-
-
-def _play(key, batches, state):
-    """Advance one group's game over its new events, in (seq, msg_index) order.
-
-    State: the admin (null until the first trigger), the open round, and the
-    first roll of each player in that round as JSON."""
-    (group_id,) = key
-    if state.exists:
-        admin, round_no, rolls_json = state.get
-        rolls = json.loads(rolls_json)
-    else:
-        admin, round_no, rolls = None, 0, {}
-    events = pd.concat(list(batches), ignore_index=True).sort_values(["seq", "msg_index"], kind="mergesort")
-    out = []
-    for ev in events.itertuples(index=False):
-        if admin is None:
-            if ev.event == "trigger":
-                admin, round_no, rolls = ev.member, 0, {}
-            continue
-        if ev.event == "start" and ev.member == admin:
-            round_no, rolls = round_no + 1, {}
-        elif ev.event == "roll" and ev.player is not None and not pd.isna(ev.value):
-            rolls.setdefault(ev.player, int(ev.value))
-        elif ev.event == "settle" and ev.member == admin and rolls:
-            hi, lo = max(rolls.values()), min(rolls.values())
-            for player, value in rolls.items():
-                if value == hi:
-                    out.append((group_id, round_no, int(ev.seq), player, value, "highest"))
-                elif value == lo and hi != lo:
-                    out.append((group_id, round_no, int(ev.seq), player, value, "lowest"))
-    if admin is not None:
-        state.update((admin, round_no, json.dumps(rolls)))
-    yield pd.DataFrame(out, columns=SETTLE_SCHEMA.fieldNames())
-
-
-def dice_rounds_query(events: DataFrame, out_path: str, checkpoint: str):
-    ship_package(events.sparkSession)
-    msgs = C.flatten_messages(unique_stream(events.where(F.col("type") == 202)))
-    game = C.game_events(msgs).select("group_id", "seq", "msg_index", "member", "event", "player", "value")
-    settled = game.groupBy("group_id").applyInPandasWithState(
-        _play, SETTLE_SCHEMA, GAME_STATE, "append", GroupStateTimeout.NoTimeout)
-    return run_to_end(settled.writeStream.format("parquet").outputMode("append").option("path", out_path),
-                      checkpoint)
-
-
-def dice_rounds_stream(spark: SparkSession, data_dir: str, out_path: str | None = None,
+
+def dice_rounds_query(events: DataFrame, table: str, checkpoint: str):
+    """Store game events and settle every group that gets new ones again.
+
+    A late roll or start command can change rounds that were settled before, so
+    a micro-batch writes all settlements of the groups it touches, in place of
+    their earlier ones.  Other groups are neither read nor written."""
+    spark, played, settled = events.sparkSession, os.path.join(table, "events"), os.path.join(table, "settlements")
+
+    def settle(batch: DataFrame, batch_id: int) -> None:
+        messages = C.flatten_messages(C.unique_envelopes(batch))
+        times = messages.select("seq", "event_time").distinct()
+        game = C.game_events(messages).join(times, "seq").select(*GAME_SCHEMA.fieldNames())
+        append_unseen(game, played, batch_id, "seq", "event_time")
+        stored = read_batches(spark, played, GAME_SCHEMA)
+        touched = stored.where(F.col("batch") == batch_id).select("group_id").distinct()
+        rounds = C.settle_rounds(stored.join(touched, "group_id", "left_semi").drop("batch", "event_time"))
+        # A group without settlements leaves one empty row, which replaces what it had.
+        append_batch(touched.join(rounds, "group_id", "left").select(*SETTLE_SCHEMA.fieldNames()), settled, batch_id)
+
+    return run_to_end(events.where(F.col("type") == 202).writeStream.foreachBatch(settle), checkpoint)
+
+
+def read_dice_rounds(spark: SparkSession, table: str) -> DataFrame:
+    """The settlements that the latest micro-batch of each group wrote."""
+    rows = read_batches(spark, os.path.join(table, "settlements"), SETTLE_SCHEMA)
+    latest = rows.groupBy("group_id").agg(F.max("batch").alias("batch"))
+    return rows.join(latest, ["group_id", "batch"]).where(F.col("settle_seq").isNotNull()).select(*SETTLE_SCHEMA.fieldNames())
+
+
+def dice_rounds_stream(spark: SparkSession, data_dir: str, table: str | None = None,
                        checkpoint: str | None = None, file_glob: str = "chat_events.parquet") -> DataFrame:
-    """Dice-game settlements computed continuously, state kept per group."""
+    """Dice-game settlements kept up to date over the event stream."""
     from finspark.session import work_dir
 
     base = work_dir(spark, "dice_rounds")
-    out_path = out_path or os.path.join(base, "settles")
+    table = table or os.path.join(base, "table")
     checkpoint = checkpoint or os.path.join(base, "checkpoint")
-    dice_rounds_query(event_stream(spark, data_dir, file_glob), out_path, checkpoint)
-    return spark.read.schema(SETTLE_SCHEMA).parquet(out_path)
+    dice_rounds_query(event_stream(spark, data_dir, file_glob), table, checkpoint)
+    return read_dice_rounds(spark, table)

@@ -104,13 +104,10 @@ def test_streams_equal_batch_across_batches_and_restart(spark, sf):
         os.link(f, os.path.join(staged, f"{i:03d}.parquet"))
         if i in (0, len(files) - 1):
             run_all()  # stop after the first file, restart from the checkpoints at the end
-    from finspark.operators.tables import read_changelog
     assert_same_rows(S.read_messages(spark, outs["msgs"]), C.chat_messages_flat(spark, sf).collect(), [0, 1])
-    assert_same_rows(read_changelog(spark, outs["sess"], ["port"], S.SESSION_SCHEMA),
-                     C.session_status(spark, sf).collect(), [0])
+    assert_same_rows(S.read_sessions(spark, outs["sess"]), C.session_status(spark, sf).collect(), [0])
     assert_same_rows(S.read_responses(spark, outs["resp"]), C.latest_responses(spark, sf).collect(), [0])
-    assert_same_rows(spark.read.schema(S.SETTLE_SCHEMA).parquet(outs["dice"]), C.dice_rounds(spark, sf).collect(),
-                     [0, 2, 3])
+    assert_same_rows(S.read_dice_rounds(spark, outs["dice"]), C.dice_rounds(spark, sf).collect(), [0, 2, 3])
 
 
 def test_old_files_that_land_last_are_complete(spark, sf):
@@ -119,6 +116,12 @@ def test_old_files_that_land_last_are_complete(spark, sf):
         os.link(f, os.path.join(staged, f"{i:03d}.parquet"))
         S.ingest_messages(S.event_stream(spark, staged), f"{work}/msgs", f"{work}/msgs-progress")
         S.latest_responses_query(S.event_stream(spark, staged), f"{work}/resp", f"{work}/resp-progress")
+        S.session_status_query(S.event_stream(spark, staged), f"{work}/sess", f"{work}/sess-progress")
+        S.dice_rounds_query(S.event_stream(spark, staged), f"{work}/dice", f"{work}/dice-progress")
+    assert_same_rows(S.read_sessions(spark, f"{work}/sess"), C.session_status(spark, sf).collect(), [0])
+    settled = C.dice_rounds(spark, sf).collect()
+    assert settled
+    assert_same_rows(S.read_dice_rounds(spark, f"{work}/dice"), settled, [0, 2, 3])
     assert_same_rows(S.read_messages(spark, f"{work}/msgs"), C.chat_messages_flat(spark, sf).collect(), [0, 1])
     assert_same_rows(S.read_responses(spark, f"{work}/resp"), C.latest_responses(spark, sf).collect(), [0])
 

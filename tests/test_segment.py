@@ -41,6 +41,17 @@ def test_profile_quartiles_match_numpy(spark, sf):
     assert prof["Loan_Term"]["data_type"] == "int"
 
 
+@pytest.mark.parametrize("size", [0, 1, 2, 5, 400])
+def test_exact_quantiles_of_ties_and_nulls(spark, size):
+    rng = np.random.default_rng(size)
+    values = {"a": rng.integers(0, 9, size).astype(float), "b": rng.random(size)}
+    rows = [(c, float(v)) for c, column in values.items() for v in column] + [("a", None), ("none", None)]
+    got = SG.exact_quantiles(spark.createDataFrame(rows, "column_name string, v double"), {"low": 0.25, "mid": 0.5, "top": 1.0}).collect()
+    assert {r["column_name"] for r in got} == ({"a", "b"} if size else set())
+    for r in got:
+        assert list(r)[1:] == pytest.approx(list(np.quantile(values[r["column_name"]], [0.25, 0.5, 1])))
+
+
 def test_multi_hot_rows_are_uniform(spark, sf):
     mh = SG.customer_multi_hot(spark, sf)
     per_customer = mh.groupBy("CUST_ID").count().select("count").distinct().collect()
