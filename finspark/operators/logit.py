@@ -6,17 +6,20 @@ the estimate and its standard errors are those of the full table, while
 each pass scans only distinct rows (for binned WOE features, a number
 bounded by the product of the bin counts).
 
-The fit is Newton-Raphson with step halving.  Every step is one Spark job:
-each task adds up the log-likelihood, gradient and Hessian of its rows in
-NumPy and returns one row, and the driver sums those rows and solves the
-``p x p`` system.  The code of the job does not change between steps (the
-coefficients travel as data), so nothing is recompiled per step.  Standard errors come from the inverse observed information and
-p-values from the normal distribution (two-sided).
+The fit is Newton-Raphson with step halving.  Several models advance
+together: every Spark job evaluates the next point of each unfinished model in
+one pass over the rows.  Each task adds up the log-likelihoods, gradients and
+Hessians of its rows in NumPy and returns one row per model, and the driver
+sums those rows and solves the ``p x p`` systems.  The code of the job does not
+change between steps (the coefficients travel as data), so nothing is
+recompiled per step.  Standard errors come from the inverse observed
+information and p-values from the normal distribution (two-sided).
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Generator, Iterator
 
 import numpy as np
 import pandas as pd
@@ -45,69 +48,80 @@ def compress(df: DataFrame, features: list[str], label: str = "label") -> DataFr
     return df.groupBy(*features, label).agg(F.count(F.lit(1)).cast("double").alias("_w"))
 
 
-_MOMENT_SCHEMA = "ll double, g array<double>, h array<double>"
+_MOMENT_SCHEMA = "model int, ll double, g array<double>, h array<double>"
 
 
-def _sums(pdf: pd.DataFrame, cols: list[str], label: str, beta: np.ndarray):
-    p = len(cols)
-    x = np.column_stack([np.ones(len(pdf)) if c == "_one" else pdf[c].to_numpy(dtype="float64")
-                         for c in cols]) if p else np.zeros((len(pdf), 0))
-    y = pdf[label].to_numpy(dtype="float64")
-    w = pdf["_w"].to_numpy(dtype="float64")
+def _sums(x: np.ndarray, y: np.ndarray, w: np.ndarray, beta: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
     eta = x @ beta
     mu = 1.0 / (1.0 + np.exp(-eta))
     ll = float(np.sum(w * (y * eta - (np.maximum(eta, 0) + np.log1p(np.exp(-np.abs(eta)))))))
     return ll, x.T @ (w * (y - mu)), x.T @ (x * (w * mu * (1 - mu))[:, None])
 
 
-def _partial(cols: list[str], label: str, beta: np.ndarray):
-    def run(batches):
-        p = len(cols)
-        ll, g, h = 0.0, np.zeros(p), np.zeros((p, p))
-        for pdf in batches:
-            a, b, c = _sums(pdf, cols, label, beta)
-            ll, g, h = ll + a, g + b, h + c
-        yield pd.DataFrame({"ll": [ll], "g": [g.tolist()], "h": [h.ravel().tolist()]})
-    return run
-
-
-def _moments(data, cols: list[str], label: str, beta: np.ndarray):
-    """Log-likelihood, gradient and Hessian at ``beta``: each task sums its
-    rows in NumPy and returns one row, and the driver adds those."""
+def _moments(data: DataFrame, label: str, points: dict[int, tuple[list[str], np.ndarray]]) -> dict[int, tuple]:
+    """Log-likelihood, gradient and Hessian of each model at its point, given as terms and coefficients."""
     ship_package(data.sparkSession)
-    feats = [c for c in cols if c != "_one"]
-    parts = data.select(*feats, label, "_w").mapInPandas(_partial(cols, label, beta), _MOMENT_SCHEMA).collect()
-    p = len(cols)
-    ll = sum(r["ll"] for r in parts)
-    grad = np.sum([np.array(r["g"]) for r in parts], axis=0) if parts else np.zeros(p)
-    hess = np.sum([np.array(r["h"]).reshape(p, p) for r in parts], axis=0) if parts else np.zeros((p, p))
-    return ll, grad, hess
+    features = sorted({t for terms, _ in points.values() for t in terms} - {"intercept"})
+    place = {"intercept": 0} | {f: i for i, f in enumerate(features, 1)}
+    asked = {m: ([place[t] for t in terms], beta) for m, (terms, beta) in points.items()}
+
+    def add_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        total = {m: (0.0, np.zeros(len(at)), np.zeros((len(at), len(at)))) for m, (at, _) in asked.items()}
+        for rows in batches:
+            x = np.column_stack([np.ones(len(rows)), rows[features].to_numpy(dtype="float64")])
+            y, w = (rows[c].to_numpy(dtype="float64") for c in (label, "_w"))
+            for m, (at, beta) in asked.items():
+                total[m] = tuple(a + b for a, b in zip(total[m], _sums(x[:, at], y, w, beta)))
+        yield pd.DataFrame([(m, ll, g.tolist(), h.ravel().tolist()) for m, (ll, g, h) in total.items()],
+                           columns=["model", "ll", "g", "h"])
+
+    out = {m: [0.0, np.zeros(len(at)), np.zeros(len(at) ** 2)] for m, (at, _) in asked.items()}
+    for r in data.select(*features, label, "_w").mapInPandas(add_up, _MOMENT_SCHEMA).collect():
+        for k, part in enumerate((r["ll"], np.array(r["g"]), np.array(r["h"]))):
+            out[r["model"]][k] = out[r["model"]][k] + part
+    return {m: (ll, g, h.reshape(len(g), len(g))) for m, (ll, g, h) in out.items()}
+
+
+def fit_logits(weighted: DataFrame, models: list[list[str]], label: str = "label", intercept: bool = True,
+               start: dict[str, float] | None = None) -> list[list[dict] | None]:
+    """Fit a model on each list of features, all in the same passes over ``weighted`` (rows from ``compress``).
+
+    Each result is as from ``fit_logit``."""
+    terms = [(["intercept"] if intercept else []) + list(features) for features in models]
+    runs = {m: _newton(names, np.array([float((start or {}).get(n, 0.0)) for n in names]))
+            for m, names in enumerate(terms) if names}
+    fitted: list[list[dict] | None] = [None if names else [] for names in terms]
+    points = {m: next(run) for m, run in runs.items()}
+    while points:
+        moments = _moments(weighted, label, {m: (terms[m], beta) for m, beta in points.items()})
+        for m, found in moments.items():
+            try:
+                points[m] = runs[m].send(found)
+            except StopIteration as done:
+                fitted[m] = done.value
+                del points[m]
+    return fitted
 
 
 def fit_logit(df: DataFrame, features: list[str], label: str = "label", intercept: bool = True,
-              weighted=None, start: dict[str, float] | None = None) -> list[dict] | None:
+              weighted: DataFrame | None = None, start: dict[str, float] | None = None) -> list[dict] | None:
     """Fit and return one dict per term (``intercept`` first), or ``None``
     when the maximum does not exist or the information is singular.
     ``weighted`` may be rows from ``compress``, stored by the caller for
     several fits; ``start`` gives starting coefficients by term (others start
     at 0).  Every Newton step is one pass over the weighted rows."""
-    cols = (["_one"] if intercept else []) + list(features)
-    names = (["intercept"] if intercept else []) + list(features)
-    if not cols:
-        return []
-    beta0 = np.array([float((start or {}).get(n, 0.0)) for n in names])
     if weighted is not None:
-        return _newton(weighted, cols, names, label, beta0)
+        return fit_logits(weighted, [list(features)], label, intercept, start)[0]
     data = compress(df, list(features), label).persist()
     try:
-        return _newton(data, cols, names, label, beta0)
+        return fit_logits(data, [list(features)], label, intercept, start)[0]
     finally:
         data.unpersist()
 
 
-def _newton(data, cols: list[str], names: list[str], label: str,
-            beta: np.ndarray) -> list[dict] | None:
-    ll, grad, hess = _moments(data, cols, label, beta)
+def _newton(names: list[str], beta: np.ndarray) -> Generator[np.ndarray, tuple, list[dict] | None]:
+    """Yield the next coefficients to evaluate, take their moments, and return the fitted terms."""
+    ll, grad, hess = yield beta
     for _ in range(MAX_ITER):
         try:
             step = np.linalg.solve(hess, grad)
@@ -116,7 +130,7 @@ def _newton(data, cols: list[str], names: list[str], label: str,
         scale = 1.0
         while True:
             trial = beta + scale * step
-            t_ll, t_grad, t_hess = _moments(data, cols, label, trial)
+            t_ll, t_grad, t_hess = yield trial
             if t_ll >= ll - 1e-12 or scale < 1e-8:
                 break
             scale /= 2

@@ -20,6 +20,9 @@ from pyspark.sql import types as T
 
 from finspark.session import ship_package
 
+#: Share of the sum of squares up to which a variance counts as rounding.
+CONSTANT = 1e-11
+
 _MOMENT_SCHEMA = T.StructType([
     T.StructField("i", T.IntegerType()), T.StructField("j", T.IntegerType()),
     T.StructField("n", T.LongType()), T.StructField("sa", T.DoubleType()),
@@ -81,7 +84,9 @@ def pearson(df: DataFrame, names: list[str]) -> DataFrame:
     cov = F.col("sab") - F.col("sa") * F.col("sb") / n
     va = F.col("saa") - F.col("sa") * F.col("sa") / n
     vb = F.col("sbb") - F.col("sb") * F.col("sb") / n
-    corr = F.when((F.col("n") >= 2) & (va > 0) & (vb > 0),
+    # Rounding leaves a constant column a variance that is tiny beside its sum of squares.
+    varies = (va > CONSTANT * F.col("saa")) & (vb > CONSTANT * F.col("sbb"))
+    corr = F.when((F.col("n") >= 2) & varies,
                   F.greatest(F.lit(-1.0), F.least(F.lit(1.0), cov / F.sqrt(va * vb))))
     return mom.select(F.element_at(lookup, F.col("i") + 1).alias("feature_a"),
                       F.element_at(lookup, F.col("j") + 1).alias("feature_b"),

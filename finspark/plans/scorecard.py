@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from finspark.operators import behaviour as B
 from finspark.operators import chimerge as CM
 from finspark.operators.binning import bin_counts, rule_bins, unpivot_features, woe_iv
-from finspark.operators.logit import compress, fit_logit, terms_frame
+from finspark.operators.logit import compress, fit_logit, fit_logits, terms_frame
 from finspark.operators.moments import gram_matrix, pearson
 from finspark.operators.ranking import ks_ar, running_counts
 from finspark.plans import credit as C
@@ -29,6 +29,8 @@ CORRELATION_LIMIT = 0.7
 VIF_LIMIT = 10.0
 P_VALUE_LIMIT = 0.1
 START_FEATURES = 5
+#: Candidates that forward selection fits in the same passes.
+LOOK_AHEAD = 8
 BASE_POINTS = 500.0
 PDO = 50.0
 PASS_LEVEL = 0.30
@@ -127,13 +129,12 @@ def logit_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sign_check(encoded: DataFrame, full: list[dict] | None) -> list[tuple]:
-    rows = []
-    for r in full or []:
-        if r["term"] != "intercept" and r["coefficient"] > 0:
-            alone = fit_logit(encoded, [r["term"]], intercept=False)
-            if alone:
-                rows.append((r["term"], alone[0]["coefficient"], alone[0]["p_value"], alone[0]["coefficient"] < 0))
-    return rows
+    """Refit each feature with a positive coefficient alone; all in the same passes."""
+    positive = [r["term"] for r in full or [] if r["term"] != "intercept" and r["coefficient"] > 0]
+    if not positive:
+        return []
+    alone = fit_logits(compress(encoded, positive), [[t] for t in positive], intercept=False)
+    return [(t, fit[0]["coefficient"], fit[0]["p_value"], fit[0]["coefficient"] < 0) for t, fit in zip(positive, alone) if fit]
 
 
 def single_feature_sign_check(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -147,21 +148,22 @@ def single_feature_sign_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forward_select(encoded: DataFrame, ranked: list[str], start: int = START_FEATURES) -> tuple[list[str], list[dict] | None]:
     """Keep each further candidate only if every coefficient (intercept
-    included) is negative; returns the accepted columns and their final fit."""
-    weighted = compress(encoded, ranked).persist()
+    included) is negative; returns the accepted columns and their final fit.
 
-    def fit(cols, warm=None):
-        return fit_logit(encoded, cols, weighted=weighted, start=warm)
-
-    accepted = list(ranked[:start])
-    base = fit(accepted)
-    warm = {r["term"]: r["coefficient"] for r in base or []}
-    for cand in ranked[start:]:
-        trial = fit(accepted + [cand], warm)
-        if trial and all(r["coefficient"] < 0 for r in trial):
-            accepted.append(cand)
-            base, warm = trial, {r["term"]: r["coefficient"] for r in trial}
-    final = base if base is not None else fit(accepted)
+    The next few candidates are fitted together, each added to the columns
+    accepted so far.  The first that passes is kept, which settles those before
+    it; those after it are fitted again beside it."""
+    weighted = compress(encoded, ranked).persist()
+    accepted, rest = list(ranked[:start]), list(ranked[start:])
+    final = fit_logit(encoded, accepted, weighted=weighted)
+    while rest:
+        warm = {r["term"]: r["coefficient"] for r in final or []}
+        trials = fit_logits(weighted, [accepted + [c] for c in rest[:LOOK_AHEAD]], start=warm)
+        passed = next((i for i, trial in enumerate(trials) if trial and all(r["coefficient"] < 0 for r in trial)), None)
+        if passed is not None:
+            accepted.append(rest[passed])
+            final = trials[passed]
+        rest = rest[len(trials) if passed is None else passed + 1:]
     weighted.unpersist()
     return accepted, final
 
@@ -394,10 +396,9 @@ def scorecard_development(spark: SparkSession, data_dir: str, out_dir: str | Non
     report = report if report is not None else {}
     split = C.account_split(spark, data_dir, seed, out_path=os.path.join(out, "split"))
     feats = C.features(spark, data_dir).join(split, "account_id")
-    feats.where(F.col("split") == "train").drop("split").write.mode("overwrite").parquet(os.path.join(out, "train"))
-    feats.where(F.col("split") == "test").drop("split").write.mode("overwrite").parquet(os.path.join(out, "test"))
-    train = spark.read.parquet(os.path.join(out, "train"))
-    test = spark.read.parquet(os.path.join(out, "test"))
+    feats.write.mode("overwrite").partitionBy("split").parquet(os.path.join(out, "accounts"))
+    accounts = spark.read.parquet(os.path.join(out, "accounts"))
+    train, test = (accounts.where(F.col("split") == part).drop("split") for part in ("train", "test"))
     card = develop(train, report)
     model_path = os.path.join(out, "model")
     card.save(spark, model_path)
@@ -431,7 +432,7 @@ def scorecard_cutoffs(spark: SparkSession, data_dir: str, out_dir: str | None =
     """Acceptance and bad rates of every possible cut-off on the held-out accounts of a new scorecard."""
     out = out_dir or work_dir(spark, "scorecard")
     scored = scorecard_development(spark, data_dir, out_dir=out)
-    labels = spark.read.parquet(os.path.join(out, "test")).select("account_id", "label")
+    labels = spark.read.parquet(os.path.join(out, "accounts")).select("account_id", "label")
     return cutoffs(scored.join(labels, "account_id"))
 
 

@@ -154,6 +154,17 @@ def test_correlations_match_numpy(spark, sf):
     assert got[key]["corr"] == pytest.approx(np.corrcoef(both[a], both[b])[0, 1], rel=1e-9)
 
 
+def test_constant_columns_have_no_correlation(spark):
+    from finspark.operators.moments import pearson
+
+    constants = {f"c{i}": v for i, v in enumerate([0.0, 0.1, 1 / 3, 0.7, 1e-9, 123456.789, -2.3, 1e12 / 7])}
+    df = spark.range(1000).select(F.rand(1).alias("x"), (1e6 + F.rand(2)).alias("y"), *(F.lit(v).alias(n) for n, v in constants.items()),
+                                  F.when(F.col("id") < 500, 0.1).otherwise(F.lit(None)).alias("half"), F.when(F.col("id") < 500, 5.5).otherwise(F.rand(3)).alias("z"))
+    got = {(r["feature_a"], r["feature_b"]): r["corr"] for r in pearson(df, df.columns).collect()}
+    varied = {pair for pair in got if set(pair) <= {"x", "y", "z"}}
+    assert len(varied) == 3 and {pair for pair, corr in got.items() if corr is not None} == varied
+
+
 def test_features_by_month_agree_at_the_latest_month(spark, sf):
     by_month = C.behaviour_features_by_month(spark, sf)
     latest = by_month.where(F.col("month") == 12).drop("month")

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from finspark.operators import chimerge as CM
-from finspark.operators.logit import fit_logit
+from finspark.operators.logit import compress, fit_logit, fit_logits
 from finspark.plans import credit as C
 from finspark.plans import scorecard as SC
 
@@ -42,9 +42,71 @@ def test_separation_gives_no_fit(spark):
     assert fit_logit(df, ["a"]) is None
 
 
-def test_points():
-    assert SC.BASE_POINTS - SC.PDO / math.log(2) * 0 == 500
-    assert SC.BASE_POINTS - SC.PDO / math.log(2) * -math.log(2) == pytest.approx(550)
+def test_models_fitted_together_are_those_fitted_alone(spark):
+    rng = np.random.default_rng(3)
+    x = rng.integers(0, 3, (600, 4)).astype(float)
+    y = (rng.random(600) < 1 / (1 + np.exp(1 - x @ [0.9, -0.5, 0.2, 0.0]))).astype(int)
+    df = spark.createDataFrame([(*map(float, r), int(c)) for r, c in zip(x, y)], "a double, b double, c double, d double, label int")
+    df = df.withColumn("sure", F.col("label").cast("double"))
+    models = [["a"], ["b", "c"], ["sure"], ["d", "a", "b"], []]
+    together = fit_logits(compress(df, ["a", "b", "c", "d", "sure"]), models)
+    assert together[2] is None
+    for features, fit in zip(models, together):
+        alone = fit_logit(df, features)
+        assert (fit is None) == (alone is None)
+        for r, s in zip(fit or [], alone or [], strict=True):
+            assert r["term"] == s["term"] and r["coefficient"] == pytest.approx(s["coefficient"], rel=1e-8, abs=1e-9)
+
+
+def test_forward_selection_accepts_only_negative_coefficients(spark, monkeypatch):
+    """The same choice as trying one candidate after the other."""
+    rng = np.random.default_rng(5)
+    x = rng.integers(0, 3, (900, 6)).astype(float)
+    x[:, 4] = np.where(rng.random(900) < 0.7, x[:, 0], x[:, 4])
+    y = (rng.random(900) < 1 / (1 + np.exp(0.2 + x @ [0.8, 0.5, -0.4, 0.3, 0.1, 0.4]))).astype(int)
+    names = [f"f{i}" for i in range(6)]
+    df = spark.createDataFrame([(*map(float, r), int(c)) for r, c in zip(x, y)], ", ".join(f"{n} double" for n in names) + ", label int")
+    accepted = names[:1]
+    for candidate in names[1:]:
+        fit = fit_logit(df, accepted + [candidate])
+        if all(r["coefficient"] < 0 for r in fit):
+            accepted.append(candidate)
+    assert 2 < len(accepted) < 6
+    for ahead in (1, 2, 8):
+        monkeypatch.setattr(SC, "LOOK_AHEAD", ahead)
+        chosen, final = SC.forward_select(df, names, start=1)
+        assert chosen == accepted and [r["term"] for r in final] == ["intercept", *accepted]
+
+
+def test_points(spark):
+    odds = [0.0, -math.log(2), math.log(4)]
+    got = spark.createDataFrame([(o,) for o in odds], "o double").select(SC.to_points(F.col("o"))).collect()
+    assert [r[0] for r in got] == pytest.approx([500, 550, 400])
+
+
+def test_log_odds_add_up(spark):
+    row = spark.createDataFrame([(2.0, 3.0)], "a double, b double").select(SC.log_odds({"intercept": -1.0, "a": 0.5, "b": -2.0})).first()
+    assert row[0] == pytest.approx(-1 + 1 - 6)
+
+
+def test_vif_matches_least_squares(spark):
+    rng = np.random.default_rng(8)
+    x = rng.random((200, 3))
+    x[:, 2] += x[:, 0]
+    got = SC.vif(spark.createDataFrame([tuple(map(float, r)) for r in x], "a double, b double, c double"), ["a", "b", "c"])
+    for i, (name, value, _) in enumerate(got):
+        rest = np.delete(x, i, axis=1)
+        left = x[:, i] - rest @ np.linalg.lstsq(rest, x[:, i], rcond=None)[0]
+        assert name == "abc"[i] and value == pytest.approx((x[:, i] ** 2).sum() / (left ** 2).sum())
+
+
+def test_the_weaker_of_two_correlated_features_goes(spark):
+    rng = np.random.default_rng(9)
+    a, b = rng.random(300), rng.random(300)
+    rows = [(float(p), float(p + 0.1 * q), float(q)) for p, q in zip(a, b)]
+    pruned = SC.prune_correlated(spark.createDataFrame(rows, "weak_WOE double, strong_WOE double, other_WOE double"),
+                                 {"weak": 0.2, "strong": 0.5, "other": 0.1})
+    assert pruned == [("strong", 1, 0.5, True, None), ("weak", 2, 0.2, False, "strong"), ("other", 3, 0.1, True, None)]
 
 
 def test_chi_merge_respects_constraints():
