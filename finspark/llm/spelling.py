@@ -18,7 +18,7 @@ from finspark.session import ensure_checkpoint_dir, ship_package
 LETTERS = "A-Za-zÀ-ÿ"
 WORD, GAP = re.compile(f"[{LETTERS}]+"), re.compile(f"[^{LETTERS}]")
 #: Characters read at once, and distinct words a task holds before it passes their counts on.
-PIECE_CHARS, HELD_WORDS = 1 << 20, 500_000
+PIECE_CHARS, HELD_WORDS = 1 << 20, 200_000
 #: Words searched in one task call, on average.
 CELL_WORDS = 20_000
 LAST = "\U0010ffff"
