@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import hashlib
 import os
 
 import pandas as pd
@@ -34,20 +33,9 @@ def corpus_without_repeated_passages(spark: SparkSession, data_dir: str) -> Data
     One row per document: ``doc_id, n_words, n_removed`` and ``kept_sha256``,
     the digest of the kept words joined by single spaces.
     """
-    ship_package(spark)
-    docs = _table(spark, data_dir, "documents")
-
-    @F.pandas_udf("n_words long, sha256 string")
-    def whole(texts: pd.Series) -> pd.DataFrame:
-        words = texts.map(substring_dedup.word_list)
-        return pd.DataFrame({"n_words": words.map(len),
-                             "sha256": [hashlib.sha256(b" ".join(w)).hexdigest() for w in words]})
-
-    cut = substring_dedup.remove_spans(substring_dedup.repeated_passages(docs)).select(
-        "doc_id", "n_removed", F.sha2("text", 256).alias("left_sha256"))
-    return (docs.select("doc_id", whole("text").alias("whole")).join(cut, "doc_id", "left")
-            .select("doc_id", "whole.n_words", F.coalesce("n_removed", F.lit(0)).alias("n_removed"),
-                    F.coalesce("left_sha256", "whole.sha256").alias("kept_sha256")))
+    passages = substring_dedup.repeated_passages(_table(spark, data_dir, "documents"))
+    return substring_dedup.remove_spans(passages).select(
+        "doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:

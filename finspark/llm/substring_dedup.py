@@ -16,8 +16,10 @@ from finspark.session import ensure_checkpoint_dir, ship_package
 
 #: Words that one index holds, on average.
 SHARD_WORDS = 500_000
-#: Sections under one anchor that still go to one index.
-ANCHOR_SECTIONS = 1000
+#: Sections under one anchor that still go to one index, about half of what it holds.
+ANCHOR_SECTIONS = 5000
+#: Tell rows apart, also those that share an id; rows equal in both are copies and have equal passages.
+ROW = ["doc_id", "own"]
 
 
 def word_list(text: str | None) -> list[bytes]:
@@ -65,22 +67,22 @@ def sections(hashes: np.ndarray, window: int) -> tuple[np.ndarray, ...]:
 
 
 def find_sections(docs: DataFrame, window: int) -> DataFrame:
-    """``doc_id, start, n, anchor, body, times`` of every section; ``body`` is a hash of its words."""
+    """``doc_id, own, start, n, anchor, body, times`` of every section; ``body`` is a hash of its words."""
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             columns = []
-            for doc_id, text in zip(batch["doc_id"], batch["text"]):
+            for doc_id, own, text in zip(batch["doc_id"], batch["own"], batch["text"]):
                 hashes = _word_hashes(word_list(text))
                 if len(hashes) >= window:
                     start, n, anchor, times = sections(hashes, window)
                     body = [xxhash.xxh3_64_intdigest(hashes[s:e]) for s, e in zip(start.tolist(), (start + n + window - 1).tolist())]
-                    columns.append((np.full(len(start), doc_id), start, n, anchor.view(np.int64),
+                    columns.append((np.full(len(start), doc_id), np.full(len(start), own), start, n, anchor.view(np.int64),
                                     np.array(body, np.uint64).view(np.int64), times))
             if columns:
-                yield pd.DataFrame(dict(zip(("doc_id", "start", "n", "anchor", "body", "times"),
+                yield pd.DataFrame(dict(zip((*ROW, "start", "n", "anchor", "body", "times"),
                                             map(np.concatenate, zip(*columns)))))
 
-    return docs.mapInPandas(cut, "doc_id long, start int, n int, anchor long, body long, times int")
+    return docs.mapInPandas(cut, "doc_id long, own int, start int, n int, anchor long, body long, times int")
 
 
 def search_shard(rows: pd.DataFrame, window: int) -> pd.DataFrame:
@@ -105,7 +107,8 @@ def _windows_of_crowds(docs: DataFrame, crowded: DataFrame, window: int) -> Data
     """Repeated windows of sections whose anchor has too many for one index: ``anchor, body, low, high``.
 
     Equal windows have the same anchor, so each window is counted by its hash
-    on its own, wherever its section lies.
+    on its own, wherever its section lies.  Neighbouring windows are then put
+    together, so a section comes back as few spans.
     """
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -117,15 +120,19 @@ def _windows_of_crowds(docs: DataFrame, crowded: DataFrame, window: int) -> Data
             out = pd.DataFrame(rows, columns=["anchor", "body", "copies", "low", "words"])
             yield out.assign(words=np.array(out["words"], np.uint64).view(np.int64))
 
-    windows = (docs.join(_by_document(crowded), "doc_id").select("text", "sections")
+    windows = (docs.join(_by_document(crowded), ROW).select("text", "sections")
                .mapInPandas(cut, "anchor long, body long, copies long, low int, words long").checkpoint())
     twice = (windows.groupBy("anchor", "words").agg(F.sum("copies").alias("n")).where("n > 1")
              .select("anchor", "words").checkpoint())
-    return windows.join(twice, ["anchor", "words"]).select("anchor", "body", "low", (F.col("low") + window).alias("high"))
+    places = windows.join(twice, ["anchor", "words"]).groupBy("anchor", "body").agg(F.collect_set("low").alias("at"))
+    first = F.array_sort(F.filter("at", lambda low: ~F.array_contains("at", low - 1)))
+    last = F.array_sort(F.filter("at", lambda low: ~F.array_contains("at", low + 1)))
+    return places.select("anchor", "body", F.inline(F.zip_with(
+        first, last, lambda low, high: F.struct(low.alias("low"), (high + window).alias("high")))))
 
 
 def _by_document(distinct: DataFrame) -> DataFrame:
-    return distinct.groupBy("at.doc_id").agg(
+    return distinct.groupBy("at.doc_id", "at.own").agg(
         F.collect_list(F.struct("anchor", "body", "copies", "at.start", "at.n")).alias("sections"))
 
 
@@ -141,21 +148,22 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     documents quote in different surroundings has too many sections under one
     anchor for a shard; their windows are counted one by one.
 
-    Returns one row for each document with such passages: ``doc_id, text,
-    spans``, a list of ``low, high`` word places that may overlap.  Null texts
-    have no words.  Rows without an id are left out; rows that share one are
-    taken for one document.
+    Returns ``doc_id, text, spans`` for every row; ``spans`` lists ``low, high``
+    word places that may overlap, and is null where nothing repeats.  Null texts
+    have no words.  Rows may lack an id or share one: each is judged by its own
+    text, and repeated rows are copies of each other.
     """
     ship_package(docs.sparkSession)
     ensure_checkpoint_dir(docs.sparkSession)
-    docs = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text")).where("doc_id is not null")
+    given = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
+    docs = given.select("id", F.coalesce("id", F.xxhash64("text")).alias("doc_id"), F.hash("text").alias("own"), "text")
     found = find_sections(docs, window)
     shared = (found.groupBy("anchor").agg(F.sum("times").alias("times"), F.count("*").alias("n")).where("times > 1")
-              .select("anchor", (F.col("n") > ANCHOR_SECTIONS).alias("crowded")))
+              .select("anchor", (F.col("n") > ANCHOR_SECTIONS).alias("crowded")).checkpoint())
     held = found.join(shared, "anchor").drop("times").checkpoint()
 
     distinct = held.groupBy("anchor", "body", "crowded").agg(
-        F.count("*").alias("copies"), F.min(F.struct("doc_id", "start", "n")).alias("at"))
+        F.count("*").alias("copies"), F.min(F.struct(*ROW, "start", "n")).alias("at"))
 
     def quote(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -168,30 +176,33 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
 
     n_words, any_crowded = held.agg(F.coalesce(F.sum(F.col("n") + window - 1), F.lit(0)), F.bool_or("crowded")).first()
     shard = F.pmod(F.xxhash64("anchor"), F.lit(max(1, ceil(n_words / SHARD_WORDS))))
-    repeats = (docs.join(_by_document(distinct.where("not crowded")), "doc_id").select("text", "sections")
+    repeats = (docs.join(_by_document(distinct.where("not crowded")), ROW).select("text", "sections")
                .mapInPandas(quote, "anchor long, body long, copies long, words binary")
                .groupBy(shard.alias("shard"))
                .applyInPandas(lambda rows: search_shard(rows, window), "anchor long, body long, low int, high int"))
     if any_crowded:
         repeats = repeats.unionByName(_windows_of_crowds(docs, distinct.where("crowded"), window))
     spans = (held.join(repeats, ["anchor", "body"])
-             .groupBy("doc_id").agg(F.collect_list(F.struct((F.col("start") + F.col("low")).alias("low"),
+             .groupBy(*ROW).agg(F.collect_list(F.struct((F.col("start") + F.col("low")).alias("low"),
                                                             (F.col("start") + F.col("high")).alias("high"))).alias("spans")))
-    return docs.join(spans, "doc_id")
+    return docs.join(spans, ROW, "left").select(F.col("id").alias("doc_id"), "text", "spans")
 
 
 def remove_spans(passages: DataFrame) -> DataFrame:
-    """Texts without the words in their spans: ``doc_id, text, n_removed``; single spaces join what is left."""
-    @F.pandas_udf("text string, n_removed long")
+    """Texts without the words in their spans: ``doc_id, text, n_words, n_removed``.
+
+    Single spaces join what is left; ``n_words`` counts the words before.
+    """
+    @F.pandas_udf("text string, n_words long, n_removed long")
     def cut(texts: pd.Series, spans: pd.Series) -> pd.DataFrame:
         rows = []
         for text, own in zip(texts, spans):
             words = word_list(text)
             keep = np.ones(len(words), bool)
-            for span in own:
+            for span in own if own is not None else ():
                 keep[span["low"]:span["high"]] = False
             left = b" ".join(words[i] for i in np.flatnonzero(keep))
-            rows.append((left.decode("utf-8", "surrogatepass"), len(words) - int(keep.sum())))
-        return pd.DataFrame(rows, columns=["text", "n_removed"])
+            rows.append((left.decode("utf-8", "surrogatepass"), len(words), len(words) - int(keep.sum())))
+        return pd.DataFrame(rows, columns=["text", "n_words", "n_removed"])
 
     return passages.select("doc_id", cut("text", "spans").alias("cut")).select("doc_id", "cut.*")

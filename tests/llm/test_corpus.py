@@ -72,26 +72,39 @@ def test_exact_duplicates_also_when_digests_collide(docs, none, digest):
     assert exact_dedup.exact_duplicates(none, digest=digest).count() == 0
 
 
-def repeated_words(texts, window):
-    split = {i: (t or "").encode().split() for i, t in texts}
-    count = Counter(tuple(w[k:k + window]) for w in split.values() for k in range(len(w) - window + 1))
-    out = {}
-    for i, w in split.items():
+def without_repeats(rows, window):
+    """Id, kept text, number of words and number of removed words of each row, by counting all windows."""
+    split = [(i, (t or "").encode().split()) for i, t in rows]
+    count = Counter(tuple(w[k:k + window]) for _, w in split for k in range(len(w) - window + 1))
+    out = []
+    for i, w in split:
         keep = [True] * len(w)
         for k in range(len(w) - window + 1):
             if count[tuple(w[k:k + window])] > 1:
                 keep[k:k + window] = [False] * window
-        if not all(keep):
-            out[i] = b" ".join(a for a, b in zip(w, keep) if b).decode()
-    return out
+        out.append((i, b" ".join(a for a, b in zip(w, keep) if b).decode(), len(w), len(w) - sum(keep)))
+    return sorted(out, key=repr)
+
+
+def cut_passages(docs, window):
+    cut = substring_dedup.remove_spans(substring_dedup.repeated_passages(docs, window=window))
+    return sorted(map(tuple, cut.collect()), key=repr)
 
 
 @pytest.mark.parametrize("window", [1, 5, 12])
 def test_substring_dedup(docs, none, window):
-    cut = substring_dedup.remove_spans(substring_dedup.repeated_passages(docs, window=window)).collect()
-    expected = repeated_words([(r["doc_id"], r["text"]) for r in docs.collect() if r["doc_id"] is not None], window)
-    assert {r["doc_id"]: r["text"] for r in cut} == expected
-    assert substring_dedup.repeated_passages(none).count() == 0
+    assert cut_passages(docs, window) == without_repeats([(r["doc_id"], r["text"]) for r in docs.collect()], window)
+    assert cut_passages(none, window) == []
+
+
+def test_passages_of_repeated_rows_and_shared_ids(spark, tmp_path):
+    rng = random.Random(8)
+    once, twice, nameless = (words(rng, 60) for _ in range(3))
+    rows = [(1, twice), (1, twice), (1, once), (2, None), (2, None), (None, nameless), (None, words(rng, 50)), (None, nameless)]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(str(tmp_path / "documents.parquet"))
+    got = queries.corpus_without_repeated_passages(spark, str(tmp_path)).collect()
+    assert sorted(map(tuple, got), key=repr) == sorted(
+        ((i, n, gone, hashlib.sha256(text.encode()).hexdigest()) for i, text, n, gone in without_repeats(rows, 35)), key=repr)
 
 
 def test_passage_in_many_surroundings_is_spread(spark, monkeypatch):
@@ -107,8 +120,7 @@ def test_passage_in_many_surroundings_is_spread(spark, monkeypatch):
 
     monkeypatch.setattr(substring_dedup, "ANCHOR_SECTIONS", 10, raising=False)
     monkeypatch.setattr(substring_dedup, "search_shard", search_few)
-    cut = substring_dedup.remove_spans(substring_dedup.repeated_passages(docs, window=12)).collect()
-    assert {r["doc_id"]: r["text"] for r in cut} == repeated_words(list(enumerate(texts + texts[:5])), 12)
+    assert cut_passages(docs, 12) == without_repeats(list(enumerate(texts + texts[:5])), 12)
 
 
 def test_line_dedup(docs, none):
