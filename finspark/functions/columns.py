@@ -32,7 +32,7 @@ def clean_numeric(col) -> Column:
 
 def parse_date(col) -> Column:
     """ISO ``yyyy-MM-dd`` text to a date; bad text gives null."""
-    return F.try_to_date(_c(col), F.lit("yyyy-MM-dd"))
+    return F.try_to_date(_c(col), "yyyy-MM-dd")
 
 
 def quarter_end(fiscal_period) -> Column:

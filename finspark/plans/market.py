@@ -16,12 +16,14 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from finspark.functions.columns import nan_to_null
+from finspark.functions.columns import nan_to_null, parse_date
 from finspark.operators import trades as TR
 from finspark.operators.statements import metrics_by_quarter
+from finspark.operators.tables import read_latest, versions, write_version
 from finspark.plans.filings import latest_long
 from finspark.session import ship_package, work_dir
-from finspark.sources.tables import VALUE_LINES, read_table
+from finspark.sources.files import read_csv_by_header
+from finspark.sources.tables import PRICES, VALUE_LINES, read_table
 
 # Dated commission schedule: (valid from, buy rate, sell rate), newest first.
 COMMISSION_SCHEDULE = [
@@ -33,11 +35,40 @@ COMMISSION_SCHEDULE = [
 MIN_COMMISSION = 5.0
 ORDER_VALUE = 100000.0
 
+# Columns of the strategy's price files, one file per stock, and their headers there.
+PRICE_FILE_HEADERS = {
+    "date": "date", "paused": "paused", "price": "price", "price_f": "price_f", "f_factor": "f_factor",
+    "bps_stock": "bps_stock", "dividend_stock": "dividend_stock",
+    "iv_projected_fcf": "Intrinsic Value: Projected FCF", "median_ps_value": "Median PS Value",
+    "peter_lynch_fair_value": "Peter Lynch Fair Value", "graham_number": "Graham Number",
+    "epv": "Earnings Power Value (EPV)",
+}
+
 
 def prices(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "prices")
 
 
+def load_price_files(spark: SparkSession, folder: str, table_path: str | None = None) -> DataFrame:
+    """Load a folder of price histories, one ``<code>.csv`` per stock, into one typed table.
+
+    Text that is no day, number or flag gives null.  Each import replaces the
+    table with the rows of all files, so repeating one changes nothing."""
+    texts = read_csv_by_header(spark, folder, PRICE_FILE_HEADERS)
+
+    def typed(field: T.StructField) -> Column:
+        if field.name == "code":
+            return F.regexp_replace("file_name", r"\.csv$", "").alias("code")
+        if field.name == "date":
+            return parse_date("date").alias("date")
+        value = F.col(field.name).try_cast(field.dataType)
+        return (nan_to_null(value) if field.dataType == T.DoubleType() else value).alias(field.name)
+
+    path = table_path or work_dir(spark, "prices")
+    write_version(texts.select(*map(typed, PRICES)), path, max(versions(spark, path), default=-1) + 1)
+    return read_latest(spark, path, PRICES)
+
+
 def adjust_values(df: DataFrame, lines=VALUE_LINES, factor: str = "f_factor") -> DataFrame:
     """Each value line times the adjustment factor, as ``<line>_f``; NaN is null."""
     return df.select("code", "date", "paused", "price_f",
