@@ -14,7 +14,7 @@ different as-of month is wanted.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from finspark.functions.columns import nan_to_null
@@ -159,6 +159,27 @@ def months_to_long(panel: DataFrame) -> DataFrame:
                     "loan_amount", "label"))
 
 
+def stage_moves(panel: DataFrame) -> DataFrame:
+    """How many accounts move between delinquency stages, per month 2..12.
+
+    An account's stage is the highest of its flags that is 1, else 0.  Each task
+    counts the moves of its accounts before anything is shuffled.  All 16 moves
+    of a month have a row, also those that no account makes."""
+    def stage(m: int) -> Column:
+        return (F.when(F.col(f"Delq3_{m}") == 1, 3).when(F.col(f"Delq2_{m}") == 1, 2)
+                .when(F.col(f"Delq1_{m}") == 1, 1).otherwise(0))
+
+    months, stages, move = range(2, LATEST_MONTH + 1), range(4), ["month", "from_stage", "to_stage"]
+    moves = panel.select("label", F.inline(F.array(*[
+        F.struct(F.lit(m).alias("month"), stage(m - 1).alias("from_stage"), stage(m).alias("to_stage")) for m in months])))
+    counts = moves.groupBy(*move).agg(F.count("*").alias("n"), F.count_if(F.col("label") == 1).alias("n_bad"))
+    grid = panel.sparkSession.createDataFrame([(m, a, b) for m in months for a in stages for b in stages],
+                                              "month int, from_stage int, to_stage int")
+    before = F.sum("n").over(Window.partitionBy("month", "from_stage"))
+    return grid.join(counts, move, "left").fillna(0, ["n", "n_bad"]).select(
+        *move, "n", "n_bad", F.try_divide("n", before).alias("share"))
+
+
 def features_by_month(long: DataFrame, windows=WINDOWS) -> DataFrame:
     """The 39 features as of every month 1..12, from the long panel.
 

@@ -273,6 +273,35 @@ def session_status(spark: SparkSession, data_dir: str) -> DataFrame:
     return ev.groupBy("port").agg(*session_aggregates(ev))
 
 
+def client_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every session of each client port: how it began and ended, its logins and messages.
+
+    A session runs from a connect through the first disconnect after it, or up
+    to the port's next connect.  Connects and disconnects are counted along
+    each port over range partitions, so a busy port is spread over many tasks:
+    envelopes of a session share both counts."""
+    kind = F.col("type")
+    ev = unique_envelopes(chat_events(spark, data_dir).select(
+        "port", "seq", "pid", "event_time", "type", F.coalesce(F.size("messages"), F.lit(0)).alias("n_messages")))
+    marked = ev.withColumns({"connects": (kind == 100).cast("long"), "disconnects": (kind == 102).cast("long")})
+    counted = running_counts(marked, "port", "seq", ["connects", "disconnects"])
+    end = F.when(kind == 102, F.col("event_time"))
+    parts = counted.where("cum_connects > 0").groupBy(
+        "port", F.col("cum_connects").alias("session"), (F.col("cum_disconnects") - F.col("disconnects")).alias("closed")).agg(
+        F.min("seq").alias("connect_seq"), F.min_by("pid", "seq").alias("pid"), F.min_by("event_time", "seq").alias("started_at"),
+        F.max(end).alias("disconnected_at"), F.count_if(kind == 102).alias("n_ends"), F.count_if(kind == 200).alias("n_logins"),
+        F.coalesce(F.sum(F.when((kind == 202) & (F.col("n_messages") > 0), F.col("n_messages"))), F.lit(0)).alias("n_messages"))
+    # Envelopes between a disconnect and the next connect have a higher count and belong to no session.
+    values = [c for c in parts.columns if c not in ("port", "session", "closed")]
+    sessions = parts.groupBy("port", "session").agg(F.min_by(F.struct(*values), "closed").alias("own")).select("port", "session", "own.*")
+    following = sessions.select("port", (F.col("session") - 1).alias("session"), F.col("started_at").alias("next_at"), F.lit(True).alias("again"))
+    closed = F.col("n_ends") > 0
+    return sessions.join(following, ["port", "session"], "left").select(
+        "port", "connect_seq", "pid", "started_at",
+        F.when(closed, F.col("disconnected_at")).otherwise(F.col("next_at")).alias("ended_at"),
+        F.when(closed, "disconnect").when(F.col("again"), "reconnect").alias("ended_by"), "n_logins", "n_messages")
+
+
 def response_filter() -> Column:
     t = F.col("type")
     return ~t.isin(*NON_RESPONSE_TYPES) & ~(t.isin(*ACK_TYPES) & (F.col("code") != 0))
@@ -411,6 +440,21 @@ SELECT port,
 FROM e GROUP BY port
 """
 
+CLIENT_SESSIONS_SQL = """
+WITH e AS (SELECT DISTINCT ON (seq) * FROM chat_events),
+c AS (SELECT *, lead(seq) OVER w AS next_seq, lead(event_time) OVER w AS next_at
+      FROM e WHERE type = 100 WINDOW w AS (PARTITION BY port ORDER BY seq)),
+s AS (SELECT c.*, (SELECT min(d.seq) FROM e d WHERE d.type = 102 AND d.port = c.port AND d.seq > c.seq
+                   AND (c.next_seq IS NULL OR d.seq < c.next_seq)) AS end_seq FROM c)
+SELECT s.port, s.seq AS connect_seq, s.pid, s.event_time AS started_at,
+       CASE WHEN end_seq IS NOT NULL THEN (SELECT event_time FROM e WHERE e.seq = end_seq) ELSE next_at END AS ended_at,
+       CASE WHEN end_seq IS NOT NULL THEN 'disconnect' WHEN next_seq IS NOT NULL THEN 'reconnect' END AS ended_by,
+       count(*) FILTER (WHERE i.type = 200) AS n_logins,
+       CAST(coalesce(sum(len(i.messages)) FILTER (WHERE i.type = 202), 0) AS BIGINT) AS n_messages
+FROM s JOIN e i ON i.port = s.port AND i.seq >= s.seq AND (next_seq IS NULL OR i.seq < next_seq) AND (end_seq IS NULL OR i.seq <= end_seq)
+GROUP BY ALL
+"""
+
 LATEST_RESPONSES_SQL = """
 WITH e AS (SELECT * FROM chat_events
            WHERE type NOT IN (100, 101, 102, 200, 201, 202)

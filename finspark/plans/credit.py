@@ -354,3 +354,21 @@ def behaviour_features_by_month(spark: SparkSession, data_dir: str) -> DataFrame
     """All 39 features as of every month 1..12, for tracking how accounts'
     risk profiles move over the year (trailing windows over the long panel)."""
     return B.features_by_month(B.months_to_long(behaviour(spark, data_dir)))
+
+
+def delinquency_roll_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of accounts that move from each delinquency stage to each other, month by month."""
+    return B.stage_moves(behaviour(spark, data_dir))
+
+
+DELINQUENCY_ROLL_RATES_SQL = f"""
+WITH stages AS (SELECT account_id, month, label, CASE WHEN delq3 = 1 THEN 3 WHEN delq2 = 1 THEN 2 WHEN delq1 = 1 THEN 1 ELSE 0 END AS stage
+                FROM ({BEHAVIOUR_MONTHS_LONG_SQL}) WHERE month >= 1),
+moves AS (SELECT month, label, lag(stage) OVER (PARTITION BY account_id ORDER BY month) AS a, stage AS b FROM stages)
+SELECT CAST(m AS INTEGER) AS month, CAST(f AS INTEGER) AS from_stage, CAST(t AS INTEGER) AS to_stage,
+       count(a) AS n, count(*) FILTER (WHERE label = 1) AS n_bad,
+       count(a) / nullif((SELECT count(*) FROM stages WHERE stage = f AND stages.month = m - 1), 0) AS share
+FROM range(2, 13) months(m) CROSS JOIN range(4) x(f) CROSS JOIN range(4) y(t)
+LEFT JOIN moves ON moves.month = m AND a = f AND b = t
+GROUP BY m, f, t
+"""

@@ -297,6 +297,34 @@ def missing_statement_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return required.join(present, ["code", "metric"], "left_anti")
 
 
+def filing_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Disclosed filings of listed companies that lack an indicator group or statement figures.
+
+    ``missing_groups`` have no usable response, ``failed_groups`` are those of
+    them that were requested.  ``statement_gap`` tells whether the company has
+    no document, only unusable ones, or none that covers the quarter."""
+    filing = ["code", "report_date"]
+    disclosed = (_t(spark, data_dir, "disclosures").groupBy(*filing)
+                 .agg(F.max_by("actual_disclosure_date", "seq").alias("actual_disclosure_date"))
+                 .where("actual_disclosure_date is not null")
+                 .join(_t(spark, data_dir, "stock_universe").select("code"), "code", "left_semi"))
+    responses = ST.split_responses(_t(spark, data_dir, "indicator_responses"))
+    groups = responses.groupBy("code", F.col("date").alias("report_date")).agg(
+        F.collect_set("group_no").alias("requested"), F.collect_set(F.when(F.col("status") == "ok", F.col("group_no"))).alias("usable"))
+    parsed = parsed_documents(spark, data_dir)
+    companies = parsed.groupBy("code").agg(F.bool_or(F.col("status") == "ok").alias("any_ok"))
+    quarters = ST.statements_to_wide(ST.documents_long(ST.latest_documents(parsed))).select(
+        "code", F.col("date").alias("report_date"), F.lit(True).alias("covered"))
+    none = F.array().cast("array<int>")
+    missing = F.array_except(F.array(*map(F.lit, ST.INDICATOR_GROUPS)), F.coalesce("usable", none))
+    gap = (F.when(F.col("covered"), None).when(F.col("any_ok").isNull(), "no_document")
+           .when(~F.col("any_ok"), "unusable").otherwise("quarter_absent"))
+    return (disclosed.join(groups, filing, "left").join(quarters, filing, "left").join(companies, "code", "left")
+            .select(*filing, "actual_disclosure_date", missing.alias("missing_groups"),
+                    F.array_intersect(missing, F.coalesce("requested", none)).alias("failed_groups"), gap.alias("statement_gap"))
+            .where((F.size("missing_groups") > 0) | F.col("statement_gap").isNotNull()))
+
+
 FACTS_B = T.StructType([T.StructField("code", T.StringType()), T.StructField("date", T.DateType())]
                        + [T.StructField(c, T.DoubleType()) for c in ST.STATEMENT_COLUMNS])
 TARGET_B = T.StructType(FACTS_B.fields + [T.StructField("load_date", T.DateType())])

@@ -327,6 +327,23 @@ class Scorecard:
         lo = log_odds(self.coefficients)
         return self.encode(feats, keep).select(*keep, lo.alias("log_odds"), to_points(lo).alias("score"))
 
+    def reasons(self, feats: DataFrame) -> DataFrame:
+        """Points that each feature costs an account against the feature's best bin, costliest first.
+
+        One row per account and feature; ties go by name.  Ranks are taken
+        inside the account's row, so nothing is shuffled."""
+        def cost(feature: str) -> Column:
+            weight = -PDO / math.log(2) * self.coefficients[f"{feature}_WOE"]
+            best = max(weight * woe for woe in self.woe[feature].values())
+            lost = F.lit(best) - F.lit(weight) * F.col(f"{feature}_WOE")
+            return F.struct((F.lit(0.0) - lost).alias("gain"), F.lit(feature).alias("feature"), F.col(f"{feature}_WOE").alias("woe"))
+
+        costs = F.array(*map(cost, self.features)) if self.features else F.array().cast(
+            "array<struct<gain: double, feature: string, woe: double>>")
+        return self.encode(feats).select("account_id", F.posexplode(F.array_sort(costs)).alias("place", "cost")).select(
+            "account_id", "cost.feature", "cost.woe", (F.lit(0.0) - F.col("cost.gain")).alias("points_lost"),
+            (F.col("place") + 1).alias("reason_rank"))
+
     def to_json(self) -> str:
         woe = {f: {str(k): v for k, v in m.items()} for f, m in self.woe.items()}
         return json.dumps({"bins": self.bins, "woe": woe, "coefficients": self.coefficients}, sort_keys=True)
@@ -436,15 +453,25 @@ def scorecard_cutoffs(spark: SparkSession, data_dir: str, out_dir: str | None =
     return cutoffs(scored.join(labels, "account_id"))
 
 
-def scorecard_scoring(spark: SparkSession, data_dir: str, model_path: str | None = None,
-                      out_path: str | None = None) -> DataFrame:
-    """Score every account with a saved scorecard (developed first when no
-    model path is given) and write the scored table."""
+def saved_scorecard(spark: SparkSession, data_dir: str, model_path: str | None = None) -> Scorecard:
+    """Load a saved scorecard, developed first when no path is given."""
     if model_path is None:
         base = work_dir(spark, "scorecard")
         scorecard_development(spark, data_dir, out_dir=base)
         model_path = os.path.join(base, "model")
-    card = Scorecard.load(spark, model_path)
+    return Scorecard.load(spark, model_path)
+
+
+def score_reasons(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+    """What lowers each account's score: the points lost per feature of a saved scorecard."""
+    return saved_scorecard(spark, data_dir, model_path).reasons(C.features(spark, data_dir))
+
+
+def scorecard_scoring(spark: SparkSession, data_dir: str, model_path: str | None = None,
+                      out_path: str | None = None) -> DataFrame:
+    """Score every account with a saved scorecard (developed first when no
+    model path is given) and write the scored table."""
+    card = saved_scorecard(spark, data_dir, model_path)
     path = out_path or work_dir(spark, "scored")
     card.transform(C.features(spark, data_dir)).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)

@@ -13,6 +13,7 @@ from tests.helpers import assert_same_rows, duck, rows_of
 @pytest.mark.parametrize("job, sql, key", [
     (C.event_kinds, C.EVENT_KINDS_SQL, [0]),
     (C.session_status, C.SESSION_STATUS_SQL, [0]),
+    (C.client_sessions, C.CLIENT_SESSIONS_SQL, [0, 1]),
     (C.latest_responses, C.LATEST_RESPONSES_SQL, [0]),
     (C.account_profiles, C.ACCOUNT_PROFILES_SQL, [0]),
     (C.membership_changes, C.MEMBERSHIP_CHANGES_SQL, [0, 1, 2]),

@@ -18,6 +18,7 @@ from tests.helpers import assert_same_rows, duck
     (C.utilization_window_features, C.UTILIZATION_WINDOW_FEATURES_SQL, [0]),
     (C.payment_window_features, C.PAYMENT_WINDOW_FEATURES_SQL, [0]),
     (C.behaviour_months_long, C.BEHAVIOUR_MONTHS_LONG_SQL, [0, 1]),
+    (C.delinquency_roll_rates, C.DELINQUENCY_ROLL_RATES_SQL, [0, 1, 2]),
 ])
 @pytest.mark.parametrize("which", ["sf", "odd"])
 def test_matches_reference_sql(spark, request, which, job, sql, key):

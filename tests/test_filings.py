@@ -243,3 +243,28 @@ def test_append_writes_only_new_keys(spark):
     assert [r["x"] for r in spark.read.parquet(f"{path}/v=1").collect()] == [3.0]
     table = read_appended(spark, path, spark.createDataFrame([], schema).schema)
     assert sorted(r["x"] for r in table.collect()) == [1.0, 2.0, 3.0]
+
+
+@pytest.mark.parametrize("which", ["sf", "odd"])
+def test_filing_gaps(spark, request, which):
+    data = request.getfixturevalue(which)
+    universe = {code for code, in duck(data, "SELECT code FROM stock_universe")}
+    latest = {}
+    for _, code, day, actual in sorted(duck(data, "SELECT seq, code, report_date, actual_disclosure_date FROM disclosures")):
+        latest[code, day] = actual
+    responses = {}
+    for r in FL.indicator_response_split(spark, data).collect():
+        responses.setdefault((r["code"], r["date"]), {}).setdefault(r["group_no"], set()).add(r["status"])
+    covered = {(r["code"], r["date"]) for r in FL.statements_wide(spark, data).collect()}
+    documents = {}
+    for r in FL.statement_docs_parse(spark, data).collect():
+        documents.setdefault(r["code"], set()).add(r["status"])
+    want = []
+    for (code, day), actual in latest.items():
+        seen = responses.get((code, day), {})
+        missing = [g for g in (1, 2, 3) if "ok" not in seen.get(g, ())]
+        gap = (None if (code, day) in covered else "no_document" if code not in documents
+               else "quarter_absent" if "ok" in documents[code] else "unusable")
+        if code in universe and actual and (missing or gap):
+            want.append((code, day, actual, missing, [g for g in missing if g in seen], gap))
+    assert want and sorted(map(tuple, FL.filing_gaps(spark, data).collect()), key=repr) == sorted(want, key=repr)

@@ -56,7 +56,7 @@ def test_price_files_are_read_by_header(spark, tmp_path):
     (folder / "600123.SH.csv").write_text(
         "date,price,Graham Number,paused\n2020-02-28,1.5,NaN,false\n2020-02-30,2,,true\n\n")
     (folder / "000001.SZ.csv").write_text(
-        '﻿"Graham Number","Earnings Power Value (EPV)",date,unknown\r\n7,-1e3,2020-03-02,x\r\n', newline="")
+        '\ufeff"Graham Number","Earnings Power Value (EPV)",date,unknown\r\n7,-1e3,2020-03-02,x\r\n', newline="")
     (folder / "000002.SZ.csv").write_text("date,price\n")
     for _ in range(2):
         rows = market.load_price_files(spark, str(folder), table).select("code", "date", "paused", "price", "graham_number", "epv")

@@ -170,3 +170,31 @@ def test_development_report_has_screens_and_both_evaluations(spark, sf):
     SC.scorecard_development(spark, sf, out_dir=out, report=report).count()
     assert set(report) >= {"iv", "correlation", "vif", "terms", "ks_ar_train", "ks_ar_test"}
     assert report["ks_ar_train"]["n"] + report["ks_ar_test"]["n"] == 500
+
+
+def test_score_reasons_explain_the_score(spark, sf, tmp_path):
+    # Made-up model: two features share all their weights, and bins beyond those known count as 0.
+    rules = {"kind": "cuts", "cuts": [0.2, 0.6]}
+    woe = {"avgUrateL1M": {0: -1.0, 1: 0.5, 2: 1.5}, "maxUrateL3M": {0: 0.25, 1: -0.5}, "avgUrateL12M": {0: -1.0, 1: 0.5, 2: 1.5}}
+    card = SC.Scorecard({f: rules for f in woe}, woe, {"intercept": -1.0, "maxUrateL3M_WOE": -0.75, "avgUrateL12M_WOE": -0.5, "avgUrateL1M_WOE": -0.5})
+    card.save(spark, str(tmp_path))
+    scores = {r["account_id"]: r["score"] for r in SC.scorecard_scoring(spark, sf, str(tmp_path)).collect()}
+    reasons = {}
+    for r in SC.score_reasons(spark, sf, str(tmp_path)).collect():
+        reasons.setdefault(r["account_id"], []).append(r)
+    assert reasons.keys() == scores.keys()
+    sums = []
+    for account, rows in reasons.items():
+        rows.sort(key=lambda r: r["reason_rank"])
+        assert [r["reason_rank"] for r in rows] == [1, 2, 3]
+        assert rows == sorted(rows, key=lambda r: (-r["points_lost"], r["feature"]))
+        sums.append(scores[account] + sum(r["points_lost"] for r in rows))
+        for r in rows:
+            points = {w: -50 / math.log(2) * card.coefficients[r["feature"] + "_WOE"] * w for w in [r["woe"], *woe[r["feature"]].values()]}
+            best = max(points[w] for w in woe[r["feature"]].values())
+            assert r["points_lost"] == pytest.approx(best - points[r["woe"]])
+    assert max(sums) == pytest.approx(min(sums))
+
+
+def test_model_without_features_gives_no_reasons(spark, sf):
+    assert SC.Scorecard({}, {}, {"intercept": 1.0}).reasons(C.features(spark, sf)).count() == 0
