@@ -3,12 +3,15 @@ import tempfile
 
 import numpy as np
 import pytest
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.feature import SQLTransformer
 from pyspark.sql import functions as F
 
 from finspark.operators import chimerge as CM
 from finspark.operators.logit import compress, fit_logit, fit_logits
 from finspark.plans import credit as C
 from finspark.plans import scorecard as SC
+from finspark.plans.scorecard_stage import ScorecardEstimator
 
 
 def _newton(x, y, intercept=True):
@@ -198,3 +201,17 @@ def test_score_reasons_explain_the_score(spark, sf, tmp_path):
 
 def test_model_without_features_gives_no_reasons(spark, sf):
     assert SC.Scorecard({}, {}, {"intercept": 1.0}).reasons(C.features(spark, sf)).count() == 0
+
+
+def test_scorecard_in_a_pipeline(spark, sf, tmp_path):
+    named = SQLTransformer(statement="SELECT * FROM __THIS__ WHERE account_id IS NOT NULL")
+    accounts = C.features(spark, sf).withColumn("branch", F.lit("kept"))
+    path = str(tmp_path / "pipeline")
+    Pipeline(stages=[named, ScorecardEstimator()]).save(path)
+    fitted = Pipeline.load(path).fit(accounts)
+    fitted.save(str(tmp_path / "model"))
+    card = fitted.stages[-1].scorecard
+    assert card.features
+    scored = PipelineModel.load(str(tmp_path / "model")).transform(accounts)
+    assert scored.columns == accounts.columns + ["log_odds", "score"]
+    assert sorted(scored.select("account_id", "log_odds", "score").collect()) == sorted(card.transform(accounts).collect())
