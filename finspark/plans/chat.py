@@ -236,16 +236,20 @@ def group_activity_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return talk.join(moves, ["group_id", "day"], "full").fillna(zero)
 
 
-def member_nicknames(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The latest roster nickname of each group message's speaker."""
-    msgs = messages(spark, data_dir).where(F.col("sender").endswith(GROUP_SUFFIX)
-                                           & F.col("member").isNotNull() & (F.col("member") != ""))
-    names = roster(chat_events(spark, data_dir)).select("group_id", "member", "nickname")
-    return msgs.select("seq", "msg_index", F.col("sender").alias("group_id"), "member") \
+def with_nicknames(msgs: DataFrame, events: DataFrame) -> DataFrame:
+    """Speakers of group messages with their nickname in the latest roster of ``events``."""
+    spoken = msgs.where(F.col("sender").endswith(GROUP_SUFFIX) & F.col("member").isNotNull() & (F.col("member") != ""))
+    names = roster(events).select("group_id", "member", "nickname")
+    return spoken.select("seq", "msg_index", F.col("sender").alias("group_id"), "member") \
         .join(names, ["group_id", "member"], "left") \
         .select("seq", "msg_index", "group_id", "member", "nickname")
 
 
+def member_nicknames(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The latest roster nickname of each group message's speaker."""
+    return with_nicknames(messages(spark, data_dir), chat_events(spark, data_dir))
+
+
 # ---------------------------------------------------------------- sessions and responses
 
 SESSION_TYPES = [100, 102, 200, 201]

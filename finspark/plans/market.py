@@ -321,6 +321,37 @@ def value_line_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     return compare_lines(prices(spark, data_dir), matched_trades(spark, data_dir))
 
 
+def follow_orders(bars: DataFrame, orders: DataFrame, lines=VALUE_LINES) -> DataFrame:
+    """Daily value and drawdown of equal-weighted portfolios, one per line, that hold stocks from buy to sell.
+
+    A stock counts on its bars after a buy's day through the next sell's.  The
+    panel is read in stock order once for all lines, then averaged by day; only
+    one row per line and day is left for the running values."""
+    sides = orders.groupBy("code", F.col("order_date").alias("date")).pivot("line", lines).agg(F.bool_or(F.col("side") == "buy"))
+    by_stock = Window.partitionBy("code").orderBy("date")
+    before = by_stock.rowsBetween(Window.unboundedPreceding, -1)
+    price = nan_to_null("price_f")
+    last = F.lag(price).over(by_stock)
+    moves = bars.select("code", "date", "price_f").join(sides, ["code", "date"], "left").select(
+        "date", F.when((price > 0) & (last > 0), price / last - 1).alias("move"),
+        *[F.last(line, ignorenulls=True).over(before).alias(line) for line in lines])
+    held = {line: F.when(F.col(line), F.col("move")) for line in lines}
+    days = moves.groupBy("date").agg(*[F.struct(F.count(move).alias("n"), F.avg(move).alias("mean")).alias(line)
+                                       for line, move in held.items()])
+    so_far = Window.partitionBy("line").orderBy("date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    returns = days.select("date", F.inline(F.array(*[F.struct(
+        F.lit(line).alias("line"), F.col(line)["n"].alias("n_held"), F.coalesce(F.col(line)["mean"], F.lit(0.0)).alias("daily_return"))
+        for line in lines])))
+    return (returns.withColumn("value", F.product(F.col("daily_return") + 1).over(so_far))
+            .withColumn("drawdown", 1 - F.col("value") / F.greatest(F.lit(1.0), F.max("value").over(so_far)))
+            .select("line", "date", "n_held", "daily_return", "value", "drawdown"))
+
+
+def value_line_portfolio(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How a portfolio that follows each value line's orders over all stocks develops day by day."""
+    return follow_orders(prices(spark, data_dir), fair_value_position_signals(spark, data_dir))
+
+
 # ---------------------------------------------------------------- value lines from filed statements
 
 #: Value lines and the statement metrics that hold them.

@@ -68,6 +68,41 @@ def chat_event_ingest_stream(spark: SparkSession, data_dir: str, out_path: str |
     return read_messages(spark, out_path)
 
 
+# ---------------------------------------------------------------- nicknames of speakers
+
+SNAPSHOT_SCHEMA = T.StructType([f for f in CHAT_EVENTS.fields if f.name in ("seq", "type", "member_details")])
+
+
+def member_nicknames_query(events: DataFrame, table: str, checkpoint: str):
+    """Store messages once, and the member lists that groups report.
+
+    Members may be renamed after they spoke, so ``read_nicknames`` looks names
+    up in the latest lists instead of writing them beside the messages."""
+    def write(batch: DataFrame, batch_id: int) -> None:
+        sent = C.flatten_messages(C.unique_envelopes(batch.where("type = 202")))
+        append_unseen(sent, os.path.join(table, "messages"), batch_id, "seq", "event_time")
+        append_batch(batch.where("type = 203").select(*SNAPSHOT_SCHEMA.fieldNames()), os.path.join(table, "rosters"), batch_id)
+
+    return run_to_end(events.where("type in (202, 203)").writeStream.foreachBatch(write), checkpoint)
+
+
+def read_nicknames(spark: SparkSession, table: str) -> DataFrame:
+    return C.with_nicknames(read_messages(spark, os.path.join(table, "messages")),
+                            read_batches(spark, os.path.join(table, "rosters"), SNAPSHOT_SCHEMA).drop("batch"))
+
+
+def member_nicknames_stream(spark: SparkSession, data_dir: str, table: str | None = None,
+                            checkpoint: str | None = None, file_glob: str = "chat_events.parquet") -> DataFrame:
+    """Speakers of group messages with their latest nickname, kept up to date over the event stream."""
+    from finspark.session import work_dir
+
+    base = work_dir(spark, "member_nicknames")
+    table = table or os.path.join(base, "table")
+    checkpoint = checkpoint or os.path.join(base, "checkpoint")
+    member_nicknames_query(event_stream(spark, data_dir, file_glob), table, checkpoint)
+    return read_nicknames(spark, table)
+
+
 # ---------------------------------------------------------------- latest state per key
 
 SESSION_EVENT_SCHEMA = T.StructType([f for f in CHAT_EVENTS.fields if f.name in ("seq", "event_time", "type", "pid", "port")])

@@ -91,7 +91,7 @@ def test_streams_equal_batch_across_batches_and_restart(spark, sf):
     staged = tempfile.mkdtemp(prefix="stream-src-")
     files = _files(folder)
     work = tempfile.mkdtemp(prefix="stream-work-")
-    outs = {n: os.path.join(work, n) for n in ("msgs", "sess", "resp", "dice")}
+    outs = {n: os.path.join(work, n) for n in ("msgs", "sess", "resp", "dice", "names")}
     ckpt = {n: os.path.join(work, "ckpt-" + n) for n in outs}
 
     def run_all():
@@ -100,12 +100,14 @@ def test_streams_equal_batch_across_batches_and_restart(spark, sf):
         S.session_status_query(ev(), outs["sess"], ckpt["sess"])
         S.latest_responses_query(ev(), outs["resp"], ckpt["resp"])
         S.dice_rounds_query(ev(), outs["dice"], ckpt["dice"])
+        S.member_nicknames_query(ev(), outs["names"], ckpt["names"])
 
     for i, f in enumerate(files):
         os.link(f, os.path.join(staged, f"{i:03d}.parquet"))
         if i in (0, len(files) - 1):
             run_all()  # stop after the first file, restart from the checkpoints at the end
     assert_same_rows(S.read_messages(spark, outs["msgs"]), C.chat_messages_flat(spark, sf).collect(), [0, 1])
+    assert_same_rows(S.read_nicknames(spark, outs["names"]), C.member_nicknames(spark, sf).collect(), [0, 1])
     assert_same_rows(S.read_sessions(spark, outs["sess"]), C.session_status(spark, sf).collect(), [0])
     assert_same_rows(S.read_responses(spark, outs["resp"]), C.latest_responses(spark, sf).collect(), [0])
     assert_same_rows(S.read_dice_rounds(spark, outs["dice"]), C.dice_rounds(spark, sf).collect(), [0, 2, 3])

@@ -136,3 +136,32 @@ def test_filed_panel_agrees_with_wide_statements(spark, sf):
     assert both.count() > 0
     assert both.where(~F.col("epv_f").eqNullSafe(F.col("epv_value") * F.col("f_factor"))
                       | ~F.col("peter_lynch_fair_value_f").eqNullSafe(F.col("peter_lynch_value") * F.col("f_factor"))).isEmpty()
+
+
+@pytest.mark.parametrize("which", ["sf", "odd"])
+def test_value_line_portfolio(spark, request, which):
+    data = request.getfixturevalue(which)
+    bars, orders = {}, {}
+    for code, day, price in sorted(duck(data, "SELECT code, date, price_f FROM prices")):
+        bars.setdefault(code, []).append((day, price))
+    for o in M.fair_value_position_signals(spark, data).collect():
+        orders.setdefault((o["line"], o["code"]), {})[o["order_date"]] = o["side"]
+    got = {(r["line"], r["date"]): r for r in M.value_line_portfolio(spark, data).collect()}
+    days = sorted({day for series in bars.values() for day, _ in series})
+    assert len(got) == len(M.VALUE_LINES) * len(days)
+    for line in M.VALUE_LINES:
+        moves = {day: [] for day in days}
+        for code, series in bars.items():
+            side = None
+            for (before, old), (day, new) in zip(series, series[1:]):
+                side = orders.get((line, code), {}).get(before, side)
+                if side == "buy" and old and new and old > 0 and new > 0:
+                    moves[day].append(new / old - 1)
+        value = top = 1.0
+        for day in days:
+            mean = sum(moves[day]) / len(moves[day]) if moves[day] else 0.0
+            value *= 1 + mean
+            top = max(top, value)
+            row = got[line, day]
+            assert row["n_held"] == len(moves[day])
+            assert (row["daily_return"], row["value"], row["drawdown"]) == pytest.approx((mean, value, 1 - value / top), abs=1e-9)
