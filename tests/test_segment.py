@@ -95,6 +95,11 @@ def test_segments_are_a_kmeans_fixed_point_and_silhouette_exact(spark, sf):
     assert got["n_customers"] == len(x) and got["n_clusters"] == 3
 
 
+def test_clustering_stops_at_rounding_noise(spark):
+    """K-means would go on for a thousand rounds if centres had to stand still to the last digit."""
+    assert 0 < SG._kmeans(3).getTol() <= 1e-9
+
+
 def test_loan_lists_are_ordered_and_complete(spark, sf):
     lists = SG.customer_loan_lists(spark, sf)
     deduped = SG.loans_dedup_first(spark, sf)
