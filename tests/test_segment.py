@@ -100,6 +100,12 @@ def test_clustering_stops_at_rounding_noise(spark):
     assert 0 < SG._kmeans(3).getTol() <= 1e-9
 
 
+def test_clustering_reports_from_few_tasks(spark):
+    rows = spark.range(0, 3000, numPartitions=64).select(
+        F.col("id").cast("string").alias("CUST_ID"), F.array(F.rand(1), F.rand(2)).alias("features"))
+    assert SG._points(rows).rdd.getNumPartitions() <= 2 * spark.sparkContext.defaultParallelism
+
+
 def test_loan_lists_are_ordered_and_complete(spark, sf):
     lists = SG.customer_loan_lists(spark, sf)
     deduped = SG.loans_dedup_first(spark, sf)
