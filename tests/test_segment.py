@@ -106,6 +106,16 @@ def test_clustering_reports_from_few_tasks(spark):
     assert SG._points(rows).rdd.getNumPartitions() <= 2 * spark.sparkContext.defaultParallelism
 
 
+def test_reference_sample_has_the_smallest_hashes_and_sends_few_others(spark):
+    rows = spark.range(0, 20_000, numPartitions=8).select(
+        F.col("id").cast("string").alias("CUST_ID"), F.array(F.lit(0.5)).alias("features"), F.lit(0).alias("cluster"))
+    first = [r[0] for r in rows.orderBy(F.xxhash64("CUST_ID"), "CUST_ID").limit(500).collect()]
+    found = SG.reference_sample(rows, 20_000, 500)
+    assert [r["CUST_ID"] for r in found.collect()] == first
+    assert "_h#" in (plan := found._jdf.queryExecution().optimizedPlan().toString()) and "Filter" in plan
+    assert SG.reference_sample(rows.limit(300), 300, 500).count() == 300
+
+
 def test_loan_lists_are_ordered_and_complete(spark, sf):
     lists = SG.customer_loan_lists(spark, sf)
     deduped = SG.loans_dedup_first(spark, sf)
