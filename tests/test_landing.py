@@ -2,11 +2,13 @@
 
 import os
 import random
+import re
 from datetime import date
 
 import duckdb
 
 from finspark.plans import filings, market
+from finspark.sources.files import read_csv_by_header
 from finspark.streaming import filings as landing
 from tests.helpers import assert_same_rows
 
@@ -64,3 +66,10 @@ def test_price_files_are_read_by_header(spark, tmp_path):
             ("000001.SZ", date(2020, 3, 2), None, None, 7.0, -1000.0),
             ("600123.SH", None, True, 2.0, None, None),
             ("600123.SH", date(2020, 2, 28), False, 1.5, None, None)]
+
+
+def test_lines_of_a_csv_file_do_not_carry_the_file_along(spark, tmp_path):
+    (tmp_path / "600123.SH.csv").write_text("date,price\n2020-02-28,1.5\n")
+    plan = read_csv_by_header(spark, str(tmp_path), {"date": "date"})._jdf.queryExecution().optimizedPlan().toString()
+    unneeded, = re.findall(r"Generate explode\((\w+#\d+)\)", plan)
+    assert unneeded.startswith("lines#")
