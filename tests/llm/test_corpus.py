@@ -9,6 +9,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pandas as pd
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
@@ -27,6 +28,17 @@ def words(rng, n):
     return " ".join(rng.choice(WORDS) for _ in range(n))
 
 
+def test_long_texts_reach_workers_in_small_batches(spark):
+    @F.pandas_udf("long")
+    def batch_chars(texts: pd.Series) -> pd.Series:
+        return pd.Series([texts.str.len().sum()] * len(texts))
+
+    language.predict_language(F.col("text"), language.LanguageModel(pd.DataFrame(
+        {"lang": ["en"], "size": [1], "gram": [97], "n": [1]}), 1))
+    texts = spark.range(0, 300, numPartitions=1).select(F.repeat(F.lit("x"), 100_000).alias("text"))
+    assert texts.select(batch_chars("text").alias("n")).agg(F.max("n")).first()[0] <= 5_000_000
+
+
 @pytest.fixture(scope="module")
 def rows():
     rng = random.Random(5)
