@@ -13,6 +13,8 @@ import regex
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
+from finspark.session import bound_batches
+
 #: Words, numbers and other signs with one leading space at most, and runs of white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: A space between two other signs. Matches never reach across it, except that it belongs to the next one.
@@ -121,7 +123,9 @@ def encode_and_decode(ranks: dict[bytes, int]) -> tuple:
     Each match of the split pattern is encoded by itself, and the text of a
     special token is ordinary text.  Null counts as empty.
     """
-    shared = SparkSession.active().sparkContext.broadcast(BytePairs(ranks))
+    spark = SparkSession.active()
+    bound_batches(spark)
+    shared = spark.sparkContext.broadcast(BytePairs(ranks))
 
     @F.pandas_udf("binary")
     def encode(texts: pd.Series) -> pd.Series:
